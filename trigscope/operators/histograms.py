@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ..functions.axes import Axis
 from ..functions.objects import let
+from ..session import checkpoint_root
 from ..sources.tables import EVENT_KEY, distinct_events
 
 VALUES = T.ArrayType(T.DoubleType())
@@ -110,12 +111,14 @@ def _names(values: list[str | None], index: Column) -> Column:
 
 def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hist], *,
          group: tuple[str, ...] = ("dataset",), key: tuple[str, ...] | None = EVENT_KEY,
-         cutflow: bool = False) -> Filled:
+         cutflow: bool = False, materialize: bool = False) -> Filled:
     """Fill ``hists`` under every selection in one pass over ``events``.
 
     An event counts under each selection it passes.  ``key`` names the event
     identity used to count copies once (None when rows are already distinct).
     Output columns: group columns, trigger, hist, object, bin_x, bin_y, n.
+    ``materialize`` checkpoints the (small) per-mask counts, so writing both the
+    histograms and the cutflow scans the events once.
     """
     labels = [label for label, _ in selections]
     if len(set(labels)) != len(labels):
@@ -139,6 +142,9 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
         derived = distinct_events(derived, tuple(key_cols))
     per_mask = (derived.select(*group, "_sel", F.inline("_fills"))
                 .groupBy(*group, "_sel", "h", "bx", "by").agg(F.count(F.lit(1)).alias("n")))
+    if materialize:
+        checkpoint_root(per_mask.sparkSession)
+        per_mask = per_mask.checkpoint()
     return expand(per_mask, labels, hists, group, cutflow)
 
 
