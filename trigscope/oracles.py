@@ -1,0 +1,10 @@
+"""DuckDB statements that state independently what some jobs return.
+
+They run over the input tables registered as views under their own names and
+work on flat rows, while the Spark jobs work on nested arrays, so agreement is
+a real check.  Each statement lives beside its job; this module only gathers them.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
