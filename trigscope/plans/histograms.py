@@ -15,6 +15,7 @@ from ..sources.candidates import candidates
 from ..sources.tables import EVENT_KEY, distinct_events
 from .common import DEFAULT_TRIGGERS, scouting, stored_selections
 from .request import Request, hists_1d, hists_2d
+from .sql_text import DISTINCT_SCOUTING, bin_sql, bit, cut_sql
 
 HT = Axis("ht", 200, 0.0, 4000.0)
 
@@ -164,3 +165,70 @@ def bin_custom(spark: SparkSession, root: str) -> DataFrame:
     rows = distinct_events(ev.select(*EVENT_KEY, fills.alias("_f")))
     return (rows.select(F.inline("_f")).filter(F.col("bin").isNotNull())
             .groupBy("axis", "bin").agg(F.count(F.lit(1)).alias("n")))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+_TRIGGER_ROWS = " UNION ALL ".join(
+    f"SELECT dataset, '{t}' AS trigger, run, luminosityBlock, event FROM ev WHERE {bit(t)}" for t in DEFAULT_TRIGGERS)
+
+L1JET_HT_BY_TRIGGER_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+jets AS (SELECT run, luminosityBlock, event, unnest(L1Jet_pt) AS pt, unnest(L1Jet_eta) AS eta,
+                unnest(L1Jet_bx) AS bx FROM ev),
+ht AS (SELECT run, luminosityBlock, event, sum(CAST(pt AS DOUBLE)) AS ht FROM jets
+       WHERE bx = 0 AND {cut_sql('', 0.1, 10.0)} GROUP BY run, luminosityBlock, event),
+sel AS ({_TRIGGER_ROWS})
+SELECT sel.dataset, sel.trigger, {bin_sql('coalesce(ht.ht, 0)', 200, 0.0, 4000.0)} AS bin_x, count(*) AS n
+FROM sel LEFT JOIN ht USING (run, luminosityBlock, event)
+GROUP BY ALL
+"""
+
+def _object_fills(coll: str) -> str:
+    fields = f"unnest({coll}_pt) AS pt, unnest({coll}_eta) AS eta, unnest({coll}_phi) AS phi, unnest({coll}_bx) AS bx"
+    return f"""
+{coll}_obj AS (SELECT run, luminosityBlock, event, {fields} FROM ev),
+{coll}_kept AS (SELECT * FROM {coll}_obj WHERE bx = 0 AND {cut_sql('', 0.1, 10.0)}),
+{coll}_sums AS (SELECT ev.run, ev.luminosityBlock, ev.event, coalesce(sum(CAST(k.pt AS DOUBLE)), 0) AS ht,
+                       count(k.pt) AS mult
+                FROM ev LEFT JOIN {coll}_kept k USING (run, luminosityBlock, event) GROUP BY ALL)"""
+
+
+def _hist_1d_sql() -> str:
+    parts = [f"""
+l1_obj AS (SELECT run, luminosityBlock, event, unnest(L1Jet_pt) AS pt, unnest(L1Jet_bx) AS bx FROM ev
+           UNION ALL SELECT run, luminosityBlock, event, unnest(L1EG_pt), unnest(L1EG_bx) FROM ev
+           UNION ALL SELECT run, luminosityBlock, event, unnest(L1Mu_pt), unnest(L1Mu_bx) FROM ev),
+l1_sums AS (SELECT ev.run, ev.luminosityBlock, ev.event, count(o.pt) AS mult,
+                   coalesce(sum(CAST(o.pt AS DOUBLE)), 0) AS pt
+            FROM ev LEFT JOIN (SELECT * FROM l1_obj WHERE bx = 0) o USING (run, luminosityBlock, event) GROUP BY ALL),
+etsum AS (SELECT run, luminosityBlock, event, unnest(L1EtSum_pt) AS pt, unnest(L1EtSum_etSumType) AS typ,
+                 unnest(L1EtSum_bx) AS bx FROM ev)"""]
+    parts += [_object_fills("L1Jet"), _object_fills("L1EG")]
+    fills = [
+        f"SELECT run, luminosityBlock, event, 'axo_score_v4' AS hist, {bin_sql('axol1tl_score_v4', 1000, 0.0, 4000.0)} AS b FROM ev WHERE axol1tl_score_v4 IS NOT NULL",
+        f"SELECT run, luminosityBlock, event, 'l1_ht', {bin_sql('pt', 200, 0.0, 4000.0)} FROM etsum WHERE bx = 0 AND typ = 1",
+        f"SELECT run, luminosityBlock, event, 'l1_met', {bin_sql('pt', 100, 0.0, 1000.0)} FROM etsum WHERE bx = 0 AND typ = 2",
+        f"SELECT run, luminosityBlock, event, 'l1_mult', {bin_sql('mult', 200, 0.0, 201.0)} FROM l1_sums",
+        f"SELECT run, luminosityBlock, event, 'l1_pt', {bin_sql('pt', 500, 0.0, 5000.0)} FROM l1_sums",
+    ]
+    for c in ("L1Jet", "L1EG"):
+        fills += [
+            f"SELECT run, luminosityBlock, event, '{c}_ht', {bin_sql('ht', 200, 0.0, 4000.0)} FROM {c}_sums",
+            f"SELECT run, luminosityBlock, event, '{c}_mult', {bin_sql('mult', 200, 0.0, 201.0)} FROM {c}_sums",
+            f"SELECT run, luminosityBlock, event, '{c}_pt', {bin_sql('pt', 500, 0.0, 5000.0)} FROM {c}_kept",
+            f"SELECT run, luminosityBlock, event, '{c}_eta', {bin_sql('eta', 50, -5.0, 5.0)} FROM {c}_kept",
+            f"SELECT run, luminosityBlock, event, '{c}_phi', {bin_sql('phi', 30, -4.0, 4.0)} FROM {c}_kept",
+        ]
+    return (f"WITH ev AS ({DISTINCT_SCOUTING}),\n" + ",\n".join(p.strip() for p in parts)
+            + ",\nfills AS (" + "\nUNION ALL ".join(fills) + f"),\nsel AS ({_TRIGGER_ROWS})\n"
+            + "SELECT sel.dataset, sel.trigger, fills.hist, fills.b AS bin_x, count(*) AS n\n"
+              "FROM sel JOIN fills USING (run, luminosityBlock, event) GROUP BY ALL")
+
+
+HIST_1D_SQL = _hist_1d_sql()
+
+BIN_REGULAR_SQL = f"""
+SELECT run, luminosityBlock, event, {bin_sql('ScoutingMET_pt', 100, 0.0, 1000.0)} AS bin
+FROM ({DISTINCT_SCOUTING})
+"""
