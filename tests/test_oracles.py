@@ -1,20 +1,58 @@
-"""Jobs against their DuckDB restatements on the sf0.01 tables."""
+"""Jobs against their DuckDB restatements over the same tables."""
 
 import os
 
 import pytest
 
 from compare import assert_same, duckdb_frame
-from trigscope.plans import histograms
+from trigscope.plans import events, files, histograms, saved, scan, selections
 
-CASES = [
+EVENT_CASES = [
     ("l1jet_ht_by_trigger", histograms.l1jet_ht_by_trigger, histograms.L1JET_HT_BY_TRIGGER_SQL),
     ("hist_1d", histograms.hist_1d, histograms.HIST_1D_SQL),
     ("bin_regular", histograms.bin_regular, histograms.BIN_REGULAR_SQL),
+    ("event_ht", events.event_ht, events.EVENT_HT_SQL),
+    ("event_met", events.event_met, events.EVENT_MET_SQL),
+    ("event_mult", events.event_mult, events.EVENT_MULT_SQL),
+    ("event_sum_pt", events.event_sum_pt, events.EVENT_SUM_PT_SQL),
+    ("axo_score", events.axo_score, events.AXO_SCORE_SQL),
+    ("cicada_score", events.cicada_score, events.CICADA_SCORE_SQL),
+    ("l1_energy_sums", events.l1_energy_sums, events.L1_ENERGY_SUMS_SQL),
+    ("collection_ht", events.collection_ht, events.COLLECTION_HT_SQL),
+    ("collection_mult", events.collection_mult, events.COLLECTION_MULT_SQL),
+    ("scan_events", events.scan_events, events.SCAN_EVENTS_SQL),
+    ("select_trigger", selections.select_trigger, selections.SELECT_TRIGGER_SQL),
+    ("select_any_l1", selections.select_any_l1, selections.SELECT_ANY_L1_SQL),
+    ("select_pure", selections.select_pure, selections.SELECT_PURE_SQL),
+    ("select_orthogonal", selections.select_orthogonal, selections.SELECT_ORTHOGONAL_SQL),
+    ("emulate_axo_trigger", selections.emulate_axo_trigger, selections.EMULATE_AXO_TRIGGER_SQL),
+    ("emulate_cicada_trigger", selections.emulate_cicada_trigger, selections.EMULATE_CICADA_TRIGGER_SQL),
+    ("cutflow", selections.cutflow, selections.CUTFLOW_SQL),
+    ("threshold_table", selections.threshold_table, selections.THRESHOLD_TABLE_SQL),
+    ("count_above", scan.count_above, scan.COUNT_ABOVE_SQL),
+    ("mass_spectrum", scan.mass_spectrum, scan.MASS_SPECTRUM_SQL),
+    ("manifest_build", files.manifest_build, files.MANIFEST_BUILD_SQL),
+]
+
+SAVED_CASES = [
+    ("hist_slice", saved.hist_slice, saved.HIST_SLICE_SQL),
+    ("hist_project", saved.hist_project, saved.HIST_PROJECT_SQL),
+    ("load_latest_results", saved.load_latest_results, saved.LOAD_LATEST_RESULTS_SQL),
+    ("cutflow_merge", saved.cutflow_merge, saved.CUTFLOW_MERGE_SQL),
+    ("mean_purity", saved.mean_purity, saved.MEAN_PURITY_SQL),
+    ("efficiency_curve", saved.efficiency_curve, saved.EFFICIENCY_CURVE_SQL),
+    ("purity_curve", saved.purity_curve, saved.PURITY_CURVE_SQL),
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_oracle(spark, data_root, name, job, sql):
+@pytest.mark.parametrize("name,job,sql", EVENT_CASES, ids=[c[0] for c in EVENT_CASES])
+def test_event_job_matches_oracle(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
     assert_same(job(spark, folder), duckdb_frame(folder, sql))
+
+
+@pytest.mark.parametrize("name,job,sql", SAVED_CASES, ids=[c[0] for c in SAVED_CASES])
+def test_saved_job_matches_oracle(spark, data_root, name, job, sql):
+    # The larger tables hold several saved runs of each module.
+    folder = os.path.join(data_root, "sf0.1")
+    assert_same(job(spark, folder), duckdb_frame(folder, sql))

@@ -17,6 +17,7 @@ from ..operators import observables as V
 from ..sources.events import nest, scan_events as _scan_events
 from ..sources.tables import EVENT_KEY, distinct_events
 from .common import l1nano, scouting
+from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, cut_sql
 
 ID = ("dataset", *EVENT_KEY)
 
@@ -157,3 +158,85 @@ def four_vector(spark: SparkSession, root: str) -> DataFrame:
     rows = distinct_events(ev.select(*ID, F.concat(vectors("L1Jet", None), vectors("ScoutingPFJet", "m")).alias("_v")))
     flat = rows.select(*ID, F.inline("_v"))
     return flat.select(*ID, "collection", "pos", "v.x", "v.y", "v.z", "v.t")
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+def _sum_sql(cols: list[str], pt_filter: str = "") -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT run, luminosityBlock, event, unnest({c}_pt) AS pt{', unnest(' + c + '_bx) AS bx' if pt_filter else ''} FROM ev"
+        for c in cols)
+    where = f"WHERE {pt_filter}" if pt_filter else ""
+    return f"(SELECT run, luminosityBlock, event, count(pt) AS m, sum(CAST(pt AS DOUBLE)) AS s FROM ({parts}) {where} GROUP BY ALL)"
+
+
+EVENT_HT_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+j AS (SELECT run, luminosityBlock, event, unnest(ScoutingPFJet_pt) AS pt FROM ev)
+SELECT ev.dataset, ev.run, ev.luminosityBlock, ev.event, coalesce(sum(CAST(j.pt AS DOUBLE)), 0) AS ht
+FROM ev LEFT JOIN j USING (run, luminosityBlock, event) GROUP BY ALL
+"""
+
+EVENT_MET_SQL = f"""
+SELECT dataset, run, luminosityBlock, event, 'scouting' AS source, CAST(ScoutingMET_pt AS DOUBLE) AS met
+FROM ({DISTINCT_SCOUTING})
+UNION ALL
+SELECT dataset, run, luminosityBlock, event, 'l1nano', CAST(MET_pt AS DOUBLE) FROM ({DISTINCT_L1NANO})
+"""
+
+EVENT_MULT_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+l1 AS {_sum_sql(["L1Jet", "L1EG", "L1Mu"], "bx = 0")},
+sc AS {_sum_sql(["ScoutingPFJet", "ScoutingElectron", "ScoutingPhoton", "ScoutingMuonNoVtx"])}
+SELECT ev.dataset, ev.run, ev.luminosityBlock, ev.event, CAST(coalesce(l1.m, 0) AS INTEGER) AS l1_mult,
+       CAST(coalesce(sc.m, 0) AS INTEGER) AS scouting_mult
+FROM ev LEFT JOIN l1 USING (run, luminosityBlock, event) LEFT JOIN sc USING (run, luminosityBlock, event)
+"""
+
+EVENT_SUM_PT_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+l1 AS {_sum_sql(["L1Jet", "L1EG", "L1Mu"], "bx = 0")},
+sc AS {_sum_sql(["ScoutingPFJet", "ScoutingElectron", "ScoutingPhoton", "ScoutingMuonNoVtx"])}
+SELECT ev.dataset, ev.run, ev.luminosityBlock, ev.event, coalesce(l1.s, 0) AS l1_pt, coalesce(sc.s, 0) AS scouting_pt
+FROM ev LEFT JOIN l1 USING (run, luminosityBlock, event) LEFT JOIN sc USING (run, luminosityBlock, event)
+"""
+
+AXO_SCORE_SQL = f"""
+SELECT dataset, run, luminosityBlock, event, 'scouting' AS source, CAST(axol1tl_score_v4 AS DOUBLE) AS score
+FROM ({DISTINCT_SCOUTING})
+UNION ALL
+SELECT dataset, run, luminosityBlock, event, 'l1nano', CAST(axol1tl_v4_AXOScore AS DOUBLE) / 16 FROM ({DISTINCT_L1NANO})
+"""
+
+CICADA_SCORE_SQL = f"""
+SELECT dataset, run, luminosityBlock, event, CAST(CICADA2024_CICADAScore AS DOUBLE) AS score FROM ({DISTINCT_L1NANO})
+"""
+
+L1_ENERGY_SUMS_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+s AS (SELECT dataset, run, luminosityBlock, event, unnest(L1EtSum_pt) AS pt, unnest(L1EtSum_etSumType) AS typ,
+             unnest(L1EtSum_bx) AS bx, unnest(range(len(L1EtSum_pt))) AS pos FROM ev)
+SELECT dataset, run, luminosityBlock, event, CASE typ WHEN 1 THEN 'ht' ELSE 'met' END AS kind,
+       CAST(pos AS INTEGER) AS pos, CAST(pt AS DOUBLE) AS value
+FROM s WHERE bx = 0 AND typ IN (1, 2)
+"""
+
+
+def _collection_sql(value: str) -> str:
+    blocks = []
+    for name in O.SCOUTING_CLEANED:
+        lo, hi = O.CLEANING[name]["pt"][0], O.CLEANING[name]["eta"][1]
+        bx = f", unnest({name}_bx) AS bx" if O.is_l1(name) else ", 0 AS bx"
+        blocks.append(f"""SELECT ev.dataset, ev.run, ev.luminosityBlock, ev.event, '{name}' AS collection, {value}
+FROM ev LEFT JOIN (SELECT run, luminosityBlock, event, pt FROM (
+    SELECT run, luminosityBlock, event, unnest({name}_pt) AS pt, unnest({name}_eta) AS eta{bx} FROM ev)
+  WHERE bx = 0 AND {cut_sql('', lo, hi)}) k USING (run, luminosityBlock, event) GROUP BY ALL""")
+    return f"WITH ev AS ({DISTINCT_SCOUTING})\n" + "\nUNION ALL\n".join(blocks)
+
+
+COLLECTION_HT_SQL = _collection_sql("coalesce(sum(CAST(k.pt AS DOUBLE)), 0) AS ht")
+COLLECTION_MULT_SQL = _collection_sql("CAST(count(k.pt) AS INTEGER) AS mult")
+
+SCAN_EVENTS_SQL = f"""
+SELECT dataset, run, luminosityBlock, event, source_file FROM ({DISTINCT_SCOUTING})
+"""

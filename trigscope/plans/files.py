@@ -79,3 +79,13 @@ def limit_files(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
             .groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events")))
     return n_files.join(n_ev, "dataset", "left").select(
         "dataset", F.col("n_files").cast("bigint"), F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+MANIFEST_BUILD_SQL = """
+SELECT split_part(path, '/', -3) AS dataset,
+       CAST(row_number() OVER (PARTITION BY split_part(path, '/', -3) ORDER BY path) - 1 AS INTEGER) AS file_pos,
+       path, 'Events' AS object_path
+FROM file_listing WHERE ends_with(path, '.root')
+"""

@@ -212,3 +212,66 @@ def baseline_comparison(spark: SparkSession, root: str, hist: str = "axo_score_v
     """Zero-bias score density of every dataset whose newest run has it."""
     d = _latest_density(spark, root, hist).filter(F.col("trigger") == "DST_PFScouting_ZeroBias")
     return d.select("dataset", "bin_x", "density", "err")
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+_CONTENTS_SQL = """SELECT run_id, trigger, hist, object, bin_x, bin_y, sum(sumw) AS sumw, sum(sumw2) AS sumw2
+                   FROM saved_hists GROUP BY ALL"""
+_NEWEST_SQL = """SELECT dataset, arg_max(run_id, (started_at, run_id)) AS run_id FROM hist_runs GROUP BY dataset"""
+
+HIST_SLICE_SQL = f"""
+SELECT run_id, hist, bin_x, bin_y, sumw, sumw2 FROM ({_CONTENTS_SQL})
+WHERE trigger = 'DST_PFScouting_AXONominal' AND object IS NULL
+"""
+
+HIST_PROJECT_SQL = f"""
+SELECT r.dataset, c.hist, c.bin_x, c.bin_y, sum(c.sumw) AS sumw, sum(c.sumw2) AS sumw2
+FROM ({_CONTENTS_SQL}) c JOIN hist_runs r USING (run_id)
+WHERE c.trigger = 'DST_PFScouting_ZeroBias' GROUP BY ALL
+"""
+
+LOAD_LATEST_RESULTS_SQL = f"""
+SELECT n.dataset, c.run_id, c.trigger, c.hist, c.object, c.bin_x, c.bin_y, c.sumw, c.sumw2
+FROM ({_CONTENTS_SQL}) c JOIN ({_NEWEST_SQL}) n USING (run_id)
+"""
+
+CUTFLOW_MERGE_SQL = f"""
+SELECT n.dataset, f.run_id, f.selection, f.n_events
+FROM (SELECT DISTINCT ON (run_id, selection) * FROM saved_cutflows) f JOIN ({_NEWEST_SQL}) n USING (run_id)
+"""
+
+MEAN_PURITY_SQL = """
+WITH f AS (SELECT DISTINCT ON (run_id, selection) * FROM saved_cutflows)
+SELECT b.run_id, b.selection AS trigger,
+       CASE WHEN b.n_events = 0 THEN NULL ELSE 100.0 * p.n_events / b.n_events END AS purity
+FROM f b JOIN f p ON p.run_id = b.run_id AND p.selection = 'pure_L1_' || b.selection
+"""
+
+
+def _curve_sql(module: str, base_sql: str, label_sql: str, name: str) -> str:
+    return f"""
+WITH c AS (SELECT * FROM ({_CONTENTS_SQL}) WHERE bin_y IS NULL
+           AND run_id IN (SELECT run_id FROM hist_runs WHERE module = '{module}')),
+probes AS ({label_sql}),
+den AS (SELECT c.run_id, p.probe, p.label, c.hist, c.object, c.bin_x, c.sumw AS n
+        FROM c JOIN probes p ON c.run_id = p.run_id AND {base_sql}),
+j AS (SELECT den.*, coalesce(num.sumw, 0) AS k FROM den LEFT JOIN c num
+      ON num.run_id = den.run_id AND num.trigger = den.label AND num.hist = den.hist
+      AND num.object IS NOT DISTINCT FROM den.object AND num.bin_x = den.bin_x)
+SELECT run_id, probe AS {name}, hist, object, bin_x, n, k,
+       CASE WHEN n = 0 THEN NULL ELSE 100.0 * k / n END AS v,
+       CASE WHEN n = 0 THEN NULL ELSE least(100.0 * sqrt((k / n) * (1 - k / n) / n), 100.0 * k / n) END AS err_lo,
+       CASE WHEN n = 0 THEN NULL ELSE least(100.0 * sqrt((k / n) * (1 - k / n) / n), 100.0 - 100.0 * k / n) END AS err_hi
+FROM j
+"""
+
+
+EFFICIENCY_CURVE_SQL = _curve_sql(
+    "efficiency", "c.trigger = 'L1_ZeroBias'",
+    "SELECT DISTINCT run_id, substr(trigger, 13) AS probe, trigger AS label FROM c WHERE starts_with(trigger, 'L1_ZeroBias_')",
+    "probe").replace(" AS v,", " AS eff,")
+PURITY_CURVE_SQL = _curve_sql(
+    "purity", "c.trigger = p.probe",
+    "SELECT DISTINCT run_id, substr(trigger, 9) AS probe, trigger AS label FROM c WHERE starts_with(trigger, 'pure_L1_')",
+    "trigger").replace(" AS v,", " AS purity,")

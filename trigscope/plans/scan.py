@@ -216,3 +216,29 @@ def emu_scan_from_events(spark: SparkSession, root: str) -> DataFrame:
     back = spark.read.parquet(out)
     return back.select("dataset", "trigger", "hyp", "mass", "n", "s", "s_err", "b", "b_err", "nll_b", "nll_sb", "z",
                        "status")
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+_CANDIDATES_SQL = " UNION ALL ".join(
+    f"""SELECT dataset, '{t}' AS trigger, unnest(e_mu_mass_{t}) AS m
+        FROM (SELECT DISTINCT ON (chunk_id) * FROM candidate_chunks)"""
+    for t in ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOTight", "DST_PFScouting_AXOVTight",
+              "DST_PFScouting_ZeroBias"))
+_PRESENT_SQL = """SELECT DISTINCT dataset, t.trigger FROM candidate_chunks, (VALUES ('DST_PFScouting_AXONominal'),
+    ('DST_PFScouting_AXOTight'), ('DST_PFScouting_AXOVTight'), ('DST_PFScouting_ZeroBias')) t(trigger)"""
+
+COUNT_ABOVE_SQL = f"""
+WITH c AS ({_CANDIDATES_SQL}), p AS ({_PRESENT_SQL})
+SELECT p.dataset, p.trigger, count(c.m) FILTER (WHERE NOT isnan(c.m) AND c.m > 50) AS n
+FROM p LEFT JOIN c USING (dataset, trigger) GROUP BY ALL
+"""
+
+MASS_SPECTRUM_SQL = f"""
+WITH c AS ({_CANDIDATES_SQL}), p AS ({_PRESENT_SQL}),
+b AS (SELECT dataset, trigger, CAST(least(floor(m), 99) AS INTEGER) AS bin FROM c
+      WHERE NOT isnan(m) AND m >= 0 AND m <= 100),
+grid AS (SELECT dataset, trigger, CAST(unnest(range(100)) AS INTEGER) AS bin FROM p)
+SELECT grid.dataset, grid.trigger, grid.bin, count(b.bin) AS n
+FROM grid LEFT JOIN b USING (dataset, trigger, bin) GROUP BY ALL
+"""

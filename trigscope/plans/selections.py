@@ -12,6 +12,7 @@ from ..sources.tables import EVENT_KEY, distinct_events, read_table
 from ..sources.thresholds import threshold_table as _threshold_table
 from ..sources.thresholds import working_point
 from .common import DEFAULT_TRIGGERS, l1nano, scouting, stored_selections
+from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, bit
 
 ID = ("dataset", *EVENT_KEY)
 THRESHOLDS = "score_thresholds"
@@ -86,3 +87,40 @@ def cutflow(spark: SparkSession, root: str, paths: tuple[str, ...] = DEFAULT_TRI
 def threshold_table(spark: SparkSession, root: str, is_l1nano: bool = False,
                     versions: list[str] | None = None) -> DataFrame:
     return _threshold_table(read_table(spark, root, THRESHOLDS), is_l1nano, versions)
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+# Conventional L1 bits of the online-format tables.
+CONVENTIONAL_L1_SQL = ("L1_SingleMu22", "L1_DoubleMu_15_7", "L1_HTT280er", "L1_SingleJet180", "L1_SingleEG36er",
+                       "L1_ETMHF90")
+_ANY_L1 = " OR ".join(bit(b) for b in CONVENTIONAL_L1_SQL)
+
+
+def _passing_sql(cond: str, table: str = DISTINCT_SCOUTING, extra: str = "") -> str:
+    return f"SELECT dataset, run, luminosityBlock, event{extra} FROM ({table}) WHERE {cond}"
+
+
+SELECT_TRIGGER_SQL = _passing_sql(bit("DST_PFScouting_AXONominal"))
+SELECT_ANY_L1_SQL = _passing_sql(f"({_ANY_L1})")
+SELECT_PURE_SQL = _passing_sql(f"{bit('DST_PFScouting_AXONominal')} AND NOT ({_ANY_L1})",
+                               extra=", 'pure_L1_DST_PFScouting_AXONominal' AS label")
+SELECT_ORTHOGONAL_SQL = _passing_sql(f"{bit('L1_ZeroBias')} AND {bit('DST_PFScouting_AXONominal')}",
+                                     extra=", 'L1_ZeroBias_DST_PFScouting_AXONominal' AS label")
+EMULATE_AXO_TRIGGER_SQL = _passing_sql(
+    "NOT isnan(CAST(axol1tl_score_v4 AS DOUBLE)) AND CAST(axol1tl_score_v4 AS DOUBLE) > "
+    "(SELECT threshold FROM score_thresholds WHERE detector = 'AXO' AND seed = 'AXONominal' AND version = 'v4')")
+EMULATE_CICADA_TRIGGER_SQL = _passing_sql(
+    "NOT isnan(CAST(CICADA2024_CICADAScore AS DOUBLE)) AND CAST(CICADA2024_CICADAScore AS DOUBLE) > "
+    "(SELECT threshold FROM score_thresholds WHERE detector = 'CICADA' AND seed = 'CICADAMedium' AND version = '2024')",
+    table=DISTINCT_L1NANO)
+
+CUTFLOW_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING})
+SELECT dataset, 'start' AS selection, count(*) AS n_events FROM ev GROUP BY dataset
+""" + "".join(f"UNION ALL SELECT dataset, '{p}', count(*) FILTER (WHERE {bit(p)}) FROM ev GROUP BY dataset\n"
+              for p in DEFAULT_TRIGGERS)
+
+THRESHOLD_TABLE_SQL = """
+SELECT detector, CAST(version AS VARCHAR) AS version, seed, CAST(threshold AS DOUBLE) AS cut FROM score_thresholds
+"""
