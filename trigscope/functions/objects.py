@@ -136,6 +136,9 @@ def object_passes(o: Column, name: str, types: dict[str, T.DataType], in_time: b
     for field, (lo, hi) in cuts.items():
         if field not in types:
             continue
+        if isinstance(types[field], (T.FloatType, T.DoubleType)):
+            # NaN compares above every number in Spark, so it would pass a lower bound.
+            cond = cond & ~F.isnan(o[field])
         if lo is not None:
             cond = cond & (o[field] > _cut_literal(lo, types[field]))
         if hi is not None:

@@ -23,5 +23,6 @@ def bit(path: str) -> str:
 
 def cut_sql(prefix: str, lo_pt: float, eta: float) -> str:
     """Strict cleaning cuts on unnested fields ``{prefix}pt`` and ``{prefix}eta``, bounds in float32."""
-    return (f"{prefix}pt > CAST({lo_pt!r} AS FLOAT) AND {prefix}eta > CAST({-eta!r} AS FLOAT) "
+    return (f"NOT isnan({prefix}pt) AND NOT isnan({prefix}eta) "
+            f"AND {prefix}pt > CAST({lo_pt!r} AS FLOAT) AND {prefix}eta > CAST({-eta!r} AS FLOAT) "
             f"AND {prefix}eta < CAST({eta!r} AS FLOAT)")
