@@ -11,6 +11,15 @@ EVENT_CASES = [
     ("l1jet_ht_by_trigger", histograms.l1jet_ht_by_trigger, histograms.L1JET_HT_BY_TRIGGER_SQL),
     ("hist_1d", histograms.hist_1d, histograms.HIST_1D_SQL),
     ("bin_regular", histograms.bin_regular, histograms.BIN_REGULAR_SQL),
+    ("hist_by_object", histograms.hist_by_object, histograms.HIST_BY_OBJECT_SQL),
+    ("hist_2d", histograms.hist_2d, histograms.HIST_2D_SQL),
+    ("hist_2d_collection_collection", histograms.hist_2d_collection_collection, histograms.HIST_2D_COLLECTION_COLLECTION_SQL),
+    ("hist_2d_event_collection", histograms.hist_2d_event_collection, histograms.HIST_2D_EVENT_COLLECTION_SQL),
+    ("hist_2d_event_rank", histograms.hist_2d_event_rank, histograms.HIST_2D_EVENT_RANK_SQL),
+    ("hist_2d_rank_rank", histograms.hist_2d_rank_rank, histograms.HIST_2D_RANK_RANK_SQL),
+    ("hist_2d_event_event", histograms.hist_2d_event_event, histograms.HIST_2D_EVENT_EVENT_SQL),
+    ("hist_2d_score_pair", histograms.hist_2d_score_pair, histograms.HIST_2D_SCORE_PAIR_SQL),
+    ("hist_2d_pair_pair", histograms.hist_2d_pair_pair, histograms.HIST_2D_PAIR_PAIR_SQL),
     ("event_ht", events.event_ht, events.EVENT_HT_SQL),
     ("event_met", events.event_met, events.EVENT_MET_SQL),
     ("event_mult", events.event_mult, events.EVENT_MULT_SQL),
@@ -42,6 +51,14 @@ SAVED_CASES = [
     ("mean_purity", saved.mean_purity, saved.MEAN_PURITY_SQL),
     ("efficiency_curve", saved.efficiency_curve, saved.EFFICIENCY_CURVE_SQL),
     ("purity_curve", saved.purity_curve, saved.PURITY_CURVE_SQL),
+    ("hist_rebin", saved.hist_rebin, saved.HIST_REBIN_SQL),
+    ("hist_points", saved.hist_points, saved.HIST_POINTS_SQL),
+    ("hist_density", saved.hist_density, saved.HIST_DENSITY_SQL),
+    ("hist_2d_grid", saved.hist_2d_grid, saved.HIST_2D_GRID_SQL),
+    ("hist_occupied_range", saved.hist_occupied_range, saved.HIST_OCCUPIED_RANGE_SQL),
+    ("efficiency_ratio", saved.efficiency_ratio, saved.EFFICIENCY_RATIO_SQL),
+    ("baseline_comparison", saved.baseline_comparison, saved.BASELINE_COMPARISON_SQL),
+    ("dataset_overlay", saved.dataset_overlay, saved.DATASET_OVERLAY_SQL),
 ]
 
 

@@ -15,7 +15,7 @@ from ..sources.candidates import candidates
 from ..sources.tables import EVENT_KEY, distinct_events
 from .common import DEFAULT_TRIGGERS, scouting, stored_selections
 from .request import Request, hists_1d, hists_2d
-from .sql_text import DISTINCT_SCOUTING, bin_sql, bit, cut_sql
+from .sql_text import DISTINCT_SCOUTING, KEY, bin_sql, bit, cut_sql, kept_sql, pair_sql
 
 HT = Axis("ht", 200, 0.0, 4000.0)
 
@@ -232,3 +232,94 @@ BIN_REGULAR_SQL = f"""
 SELECT run, luminosityBlock, event, {bin_sql('ScoutingMET_pt', 100, 0.0, 1000.0)} AS bin
 FROM ({DISTINCT_SCOUTING})
 """
+
+_L1_KEPT = {c: kept_sql(c, 0.1, 10.0, in_time=True) for c in ("L1Jet", "L1EG", "L1Mu")}
+_AX = {"score": (1000, 0.0, 4000.0), "ht": (200, 0.0, 4000.0), "met": (100, 0.0, 1000.0), "mult": (200, 0.0, 201.0),
+       "pt": (500, 0.0, 5000.0), "eta": (50, -5.0, 5.0), "phi": (30, -4.0, 4.0), "mass": (300, 0.0, 3000.0),
+       "deltaR": (300, 0.0, 6.5)}
+
+
+def _b(x: str, axis: str) -> str:
+    return bin_sql(x, *_AX[axis])
+
+
+def _fills_2d_sql(ctes: str, fills: list[str]) -> str:
+    """Count (hist, b1, b2) fills of each event under every trigger it passes."""
+    return (f"WITH ev AS ({DISTINCT_SCOUTING}),\nsel AS ({_TRIGGER_ROWS}),\n{ctes},\n"
+            f"f AS ({' UNION ALL '.join(fills)})\n"
+            f"SELECT sel.dataset, sel.trigger, f.hist, f.b1 AS bin_x, f.b2 AS bin_y, count(*) AS n\n"
+            f"FROM sel JOIN f USING ({KEY}) GROUP BY ALL")
+
+
+_JET_SUMS = f"""jet AS (SELECT {KEY}, sum(CAST(pt AS DOUBLE)) AS ht, count(*) AS mult FROM {_L1_KEPT['L1Jet']} GROUP BY ALL),
+eg AS (SELECT {KEY}, sum(CAST(pt AS DOUBLE)) AS ht, count(*) AS mult FROM {_L1_KEPT['L1EG']} GROUP BY ALL),
+sums AS (SELECT ev.run, ev.luminosityBlock, ev.event, ev.axol1tl_score_v4 AS score,
+                coalesce(jet.ht, 0) AS jet_ht, coalesce(jet.mult, 0) AS jet_mult,
+                coalesce(eg.ht, 0) AS eg_ht, coalesce(eg.mult, 0) AS eg_mult
+         FROM ev LEFT JOIN jet USING ({KEY}) LEFT JOIN eg USING ({KEY})),
+jets AS (SELECT j.*, s.score FROM {_L1_KEPT['L1Jet']} j JOIN sums s USING ({KEY})),
+egs AS (SELECT g.*, s.jet_ht FROM {_L1_KEPT['L1EG']} g JOIN sums s USING ({KEY}))"""
+
+HIST_BY_OBJECT_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+sel AS ({_TRIGGER_ROWS}),
+o AS ({' UNION ALL '.join(f"SELECT {KEY}, pt, '{c}' AS object FROM {q}" for c, q in _L1_KEPT.items())})
+SELECT sel.dataset, sel.trigger, 'object_pt' AS hist, {_b('pt', 'pt')} AS bin_x, count(*) AS n, o.object
+FROM sel JOIN o USING ({KEY}) GROUP BY ALL
+"""
+
+HIST_2D_SQL = _fills_2d_sql(_JET_SUMS, [
+    f"SELECT {KEY}, 'L1Jet_ht_axo_score_v4' AS hist, {_b('jet_ht', 'ht')} AS b1, {_b('score', 'score')} AS b2 "
+    f"FROM sums WHERE score IS NOT NULL"])
+
+HIST_2D_COLLECTION_COLLECTION_SQL = _fills_2d_sql(_JET_SUMS, [
+    f"SELECT {KEY}, 'L1Jet_ht_L1EG_ht' AS hist, {_b('jet_ht', 'ht')} AS b1, {_b('eg_ht', 'ht')} AS b2 FROM sums",
+    f"SELECT {KEY}, 'L1Jet_mult_L1EG_mult', {_b('jet_mult', 'mult')}, {_b('eg_mult', 'mult')} FROM sums",
+    f"SELECT {KEY}, 'L1Jet_ht_L1EG_pt', {_b('jet_ht', 'ht')}, {_b('pt', 'pt')} FROM egs"])
+
+HIST_2D_EVENT_COLLECTION_SQL = _fills_2d_sql(_JET_SUMS, [
+    f"SELECT {KEY}, 'axo_score_v4_L1Jet_ht' AS hist, {_b('score', 'score')} AS b1, {_b('jet_ht', 'ht')} AS b2 "
+    f"FROM sums WHERE score IS NOT NULL",
+    f"SELECT {KEY}, 'axo_score_v4_L1Jet_mult', {_b('score', 'score')}, {_b('jet_mult', 'mult')} FROM sums "
+    f"WHERE score IS NOT NULL",
+    *[f"SELECT {KEY}, 'axo_score_v4_L1Jet_{v}', {_b('score', 'score')}, {_b(v, v)} FROM jets WHERE score IS NOT NULL"
+      for v in ("pt", "eta", "phi")]])
+
+HIST_2D_EVENT_RANK_SQL = _fills_2d_sql(_JET_SUMS, [
+    f"SELECT {KEY}, 'axo_score_v4_L1Jet_' || rank || '_{v}' AS hist, {_b('score', 'score')} AS b1, {_b(v, v)} AS b2 "
+    f"FROM jets WHERE score IS NOT NULL AND rank < 10" for v in ("pt", "eta", "phi")])
+
+HIST_2D_RANK_RANK_SQL = _fills_2d_sql(_JET_SUMS, [
+    f"SELECT {KEY}, 'L1Jet_' || rank || '_pt_L1Jet_' || rank || '_eta' AS hist, {_b('pt', 'pt')} AS b1, "
+    f"{_b('eta', 'eta')} AS b2 FROM jets WHERE rank < 4"])
+
+_EVENT_VARS = f"""pf AS (SELECT {KEY}, sum(CAST(pt AS DOUBLE)) AS ht FROM (SELECT {KEY}, unnest(ScoutingPFJet_pt) AS pt FROM ev)
+       GROUP BY ALL),
+ev_vars AS (SELECT ev.run, ev.luminosityBlock, ev.event, CAST(ev.axol1tl_score_v4 AS DOUBLE) AS score,
+                   coalesce(pf.ht, 0) AS ht, CAST(ev.ScoutingMET_pt AS DOUBLE) AS met,
+                   len(ev.ScoutingPFJet_pt) + len(ev.ScoutingElectron_pt) + len(ev.ScoutingPhoton_pt)
+                   + len(ev.ScoutingMuonNoVtx_pt) AS mult
+            FROM ev LEFT JOIN pf USING ({KEY}))"""
+_EV_NAMES = [("score", "axo_score_v4", "score"), ("ht", "scouting_ht", "ht"), ("met", "scouting_met", "met"),
+             ("mult", "scouting_mult", "mult")]
+HIST_2D_EVENT_EVENT_SQL = _fills_2d_sql(_EVENT_VARS, [
+    f"SELECT {KEY}, '{nx}_{ny}' AS hist, {_b(cx, ax)} AS b1, {_b(cy, ay)} AS b2 FROM ev_vars "
+    f"WHERE {cx} IS NOT NULL AND {cy} IS NOT NULL"
+    for i, (cx, nx, ax) in enumerate(_EV_NAMES) for (cy, ny, ay) in (_EV_NAMES[i + 1:] + ([_EV_NAMES[0]] if i == 0 else []))])
+
+_LEAD = {c: kept_sql(c, 0.1, 10.0, in_time=False) for c in ("L1Jet", "L1EG")}
+_PAIR = pair_sql(None, None)
+_LEADING_PAIR = f"""lp AS (SELECT a.run, a.luminosityBlock, a.event, a.pt AS a_pt, a.eta AS a_eta, a.phi AS a_phi,
+                   b.pt AS b_pt, b.eta AS b_eta, b.phi AS b_phi
+            FROM (SELECT * FROM {_LEAD['L1Jet']} WHERE rank = 0) a
+            JOIN (SELECT * FROM {_LEAD['L1EG']} WHERE rank = 0) b USING ({KEY})),
+pv AS (SELECT lp.run, lp.luminosityBlock, lp.event, {_PAIR['mass']} AS mass, {_PAIR['deltaR']} AS dr,
+              ev.axol1tl_score_v4 AS score FROM lp JOIN ev USING ({KEY}))"""
+
+HIST_2D_SCORE_PAIR_SQL = _fills_2d_sql(_LEADING_PAIR, [
+    f"SELECT {KEY}, 'L1Jet_L1EG_axo_score_v4_mass' AS hist, {_b('score', 'score')} AS b1, {_b('mass', 'mass')} AS b2 "
+    f"FROM pv WHERE score IS NOT NULL"])
+
+HIST_2D_PAIR_PAIR_SQL = _fills_2d_sql(_LEADING_PAIR, [
+    f"SELECT {KEY}, 'L1Jet_L1EG_mass_L1Jet_L1EG_deltaR' AS hist, {_b('mass', 'mass')} AS b1, "
+    f"{_b('dr', 'deltaR')} AS b2 FROM pv"])

@@ -275,3 +275,126 @@ PURITY_CURVE_SQL = _curve_sql(
     "purity", "c.trigger = p.probe",
     "SELECT DISTINCT run_id, substr(trigger, 9) AS probe, trigger AS label FROM c WHERE starts_with(trigger, 'pure_L1_')",
     "trigger").replace(" AS v,", " AS purity,")
+
+_AXES_1D_SQL = """SELECT hist, bins, CAST(lo AS DOUBLE) AS lo, CAST(hi AS DOUBLE) AS hi, transform
+                  FROM (SELECT DISTINCT ON (hist, dim) * FROM hist_axes) WHERE dim = 'x'
+                  AND hist NOT IN (SELECT hist FROM hist_axes WHERE dim = 'y')"""
+
+
+def _edge_sql(b: str) -> str:
+    return (f"CASE WHEN transform = 'log' THEN exp(ln(lo) + ({b}) * ((ln(hi) - ln(lo)) / bins)) "
+            f"ELSE lo + ({b}) * ((hi - lo) / bins) END")
+
+
+HIST_REBIN_SQL = f"""
+WITH c AS ({_CONTENTS_SQL}),
+ax AS (SELECT hist, bins, CASE hist WHEN 'L1Jet_pt' THEN 5 WHEN 'axo_score_v4' THEN 10 WHEN 'l1_ht' THEN 4
+                                    ELSE 1 END AS k FROM ({_AXES_1D_SQL}))
+SELECT run_id, trigger, hist, object,
+       CAST(CASE WHEN bin_x < 0 THEN -1 WHEN bin_x >= bins THEN bins // k
+                 ELSE least(bin_x // k, bins // k) END AS INTEGER) AS bin_x,
+       sum(sumw) AS sumw, sum(sumw2) AS sumw2
+FROM c JOIN ax USING (hist) WHERE bin_y IS NULL GROUP BY ALL
+"""
+
+_DENSE_SQL = f"""
+c AS (SELECT * FROM ({_CONTENTS_SQL}) WHERE bin_y IS NULL),
+ax AS ({_AXES_1D_SQL}),
+g AS (SELECT DISTINCT run_id, trigger, hist, object FROM c),
+grid AS (SELECT g.*, ax.bins, ax.lo, ax.hi, ax.transform, unnest(range(ax.bins)) AS b FROM g JOIN ax USING (hist)),
+dense AS (SELECT grid.run_id, grid.trigger, grid.hist, grid.object, CAST(grid.b AS INTEGER) AS bin_x,
+                 {_edge_sql('grid.b')} AS lo_edge, {_edge_sql('grid.b + 1')} AS hi_edge,
+                 coalesce(c.sumw, 0) AS c
+          FROM grid LEFT JOIN c ON c.run_id = grid.run_id AND c.trigger = grid.trigger AND c.hist = grid.hist
+               AND c.object IS NOT DISTINCT FROM grid.object AND c.bin_x = grid.b)"""
+
+HIST_POINTS_SQL = f"""
+WITH {_DENSE_SQL}
+SELECT run_id, trigger, hist, object, bin_x, lo_edge, hi_edge, (lo_edge + hi_edge) / 2 AS centre, c, sqrt(c) AS err
+FROM dense
+"""
+
+HIST_DENSITY_SQL = f"""
+WITH {_DENSE_SQL},
+t AS (SELECT *, sum(c) OVER (PARTITION BY run_id, trigger, hist, object) AS total FROM dense)
+SELECT run_id, trigger, hist, object, bin_x,
+       CASE WHEN total > 0 THEN c / (total * (hi_edge - lo_edge)) END AS density,
+       CASE WHEN total > 0 THEN sqrt(c) / (total * (hi_edge - lo_edge)) END AS err
+FROM t
+"""
+
+HIST_2D_GRID_SQL = f"""
+WITH c AS (SELECT run_id, trigger, hist, bin_x, bin_y, sum(sumw) AS c FROM ({_CONTENTS_SQL})
+           WHERE bin_y IS NOT NULL GROUP BY ALL),
+ax AS (SELECT x.hist, x.bins AS nbx, y.bins AS nby
+       FROM (SELECT DISTINCT ON (hist) * FROM hist_axes WHERE dim = 'x') x
+       JOIN (SELECT DISTINCT ON (hist) * FROM hist_axes WHERE dim = 'y') y USING (hist)),
+inr AS (SELECT c.* FROM c JOIN ax USING (hist) WHERE bin_x >= 0 AND bin_x < nbx AND bin_y >= 0 AND bin_y < nby),
+m AS (SELECT run_id, trigger, hist, min(c) FILTER (WHERE c != 0) AS min_c FROM inr GROUP BY ALL),
+g AS (SELECT DISTINCT run_id, trigger, hist FROM c),
+gx AS (SELECT g.*, ax.nby, unnest(range(ax.nbx)) AS bin_x FROM g JOIN ax USING (hist)),
+grid AS (SELECT run_id, trigger, hist, bin_x, unnest(range(nby)) AS bin_y FROM gx)
+SELECT grid.run_id, grid.trigger, grid.hist, CAST(grid.bin_x AS INTEGER) AS bin_x, CAST(grid.bin_y AS INTEGER) AS bin_y,
+       coalesce(inr.c, 0) AS c, CASE WHEN coalesce(inr.c, 0) = 0 THEN m.min_c ELSE inr.c END AS filled
+FROM grid
+LEFT JOIN inr ON inr.run_id = grid.run_id AND inr.trigger = grid.trigger AND inr.hist = grid.hist
+     AND inr.bin_x = grid.bin_x AND inr.bin_y = grid.bin_y
+LEFT JOIN m ON m.run_id = grid.run_id AND m.trigger = grid.trigger AND m.hist = grid.hist
+"""
+
+HIST_OCCUPIED_RANGE_SQL = f"""
+WITH c AS (SELECT * FROM ({_CONTENTS_SQL}) WHERE bin_y IS NULL AND sumw > 0),
+ax AS ({_AXES_1D_SQL}),
+s AS (SELECT run_id, hist, bins, lo, hi, transform, min(bin_x) AS b_lo, max(bin_x) AS b_hi
+      FROM c JOIN ax USING (hist) WHERE bin_x >= 0 AND bin_x < bins GROUP BY ALL)
+SELECT run_id, hist, {_edge_sql('b_lo')} AS x_lo, {_edge_sql('b_hi + 1')} AS x_hi FROM s
+"""
+
+EFFICIENCY_RATIO_SQL = f"""
+WITH c AS (SELECT * FROM ({_CONTENTS_SQL}) WHERE bin_y IS NULL
+           AND run_id IN (SELECT run_id FROM hist_runs WHERE module = 'efficiency')),
+probes AS (SELECT DISTINCT run_id, substr(trigger, 13) AS probe FROM c WHERE starts_with(trigger, 'L1_ZeroBias_')),
+couples AS (SELECT a.run_id, a.probe AS probe1, b.probe AS probe2 FROM probes a JOIN probes b
+            ON a.run_id = b.run_id AND a.probe < b.probe),
+den AS (SELECT run_id, hist, object, bin_x, sumw AS n FROM c WHERE trigger = 'L1_ZeroBias'),
+j AS (SELECT d.run_id, u.probe1, u.probe2, d.hist, d.object, d.bin_x, d.n,
+             coalesce(k1.sumw, 0) AS k1, coalesce(k2.sumw, 0) AS k2
+      FROM den d JOIN couples u USING (run_id)
+      LEFT JOIN c k1 ON k1.run_id = d.run_id AND k1.trigger = 'L1_ZeroBias_' || u.probe1 AND k1.hist = d.hist
+           AND k1.object IS NOT DISTINCT FROM d.object AND k1.bin_x = d.bin_x
+      LEFT JOIN c k2 ON k2.run_id = d.run_id AND k2.trigger = 'L1_ZeroBias_' || u.probe2 AND k2.hist = d.hist
+           AND k2.object IS NOT DISTINCT FROM d.object AND k2.bin_x = d.bin_x)
+SELECT run_id, probe1, probe2, hist, object, bin_x,
+       CASE WHEN k2 = 0 OR n = 0 THEN NULL ELSE 100.0 * k1 / k2 END AS ratio
+FROM j
+"""
+
+
+def _latest_density_sql(hist: str) -> str:
+    return f"""
+latest AS (SELECT n.dataset, c.trigger, c.bin_x, sum(c.sumw) AS c
+           FROM ({_CONTENTS_SQL}) c JOIN ({_NEWEST_SQL}) n USING (run_id)
+           WHERE c.hist = '{hist}' AND c.bin_y IS NULL GROUP BY ALL),
+ax AS (SELECT * FROM ({_AXES_1D_SQL}) WHERE hist = '{hist}'),
+g AS (SELECT DISTINCT dataset, trigger FROM latest),
+grid AS (SELECT g.*, ax.bins, ax.lo, ax.hi, ax.transform, unnest(range(ax.bins)) AS b FROM g, ax),
+dense AS (SELECT grid.dataset, grid.trigger, CAST(grid.b AS INTEGER) AS bin_x,
+                 {_edge_sql('grid.b + 1')} - {_edge_sql('grid.b')} AS width, coalesce(l.c, 0) AS c
+          FROM grid LEFT JOIN latest l ON l.dataset = grid.dataset AND l.trigger = grid.trigger AND l.bin_x = grid.b),
+dens AS (SELECT *, sum(c) OVER (PARTITION BY dataset, trigger) AS total FROM dense),
+d AS (SELECT dataset, trigger, bin_x, CASE WHEN total > 0 THEN c / (total * width) END AS density,
+             CASE WHEN total > 0 THEN sqrt(c) / (total * width) END AS err FROM dens)"""
+
+
+BASELINE_COMPARISON_SQL = f"""
+WITH {_latest_density_sql('axo_score_v4')}
+SELECT dataset, bin_x, density, err FROM d WHERE trigger = 'DST_PFScouting_ZeroBias'
+"""
+
+DATASET_OVERLAY_SQL = f"""
+WITH {_latest_density_sql('axo_score_v4')}
+SELECT dataset, 'DST_PFScouting_AXONominal' AS label, bin_x, density FROM d WHERE trigger = 'DST_PFScouting_AXONominal'
+UNION ALL
+SELECT dataset, 'baseline', bin_x, density FROM d
+WHERE dataset = 'scout_2024I' AND trigger = 'DST_PFScouting_ZeroBias'
+"""
