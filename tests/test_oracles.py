@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_frame
-from trigscope.plans import events, files, histograms, saved, scan, selections
+from trigscope.plans import events, files, histograms, pairs, saved, scan, selections
 
 EVENT_CASES = [
     ("l1jet_ht_by_trigger", histograms.l1jet_ht_by_trigger, histograms.L1JET_HT_BY_TRIGGER_SQL),
@@ -30,6 +30,19 @@ EVENT_CASES = [
     ("collection_ht", events.collection_ht, events.COLLECTION_HT_SQL),
     ("collection_mult", events.collection_mult, events.COLLECTION_MULT_SQL),
     ("scan_events", events.scan_events, events.SCAN_EVENTS_SQL),
+    ("clean_objects", events.clean_objects, events.CLEAN_OBJECTS_SQL),
+    ("filter_in_time", events.filter_in_time, events.FILTER_IN_TIME_SQL),
+    ("flatten_objects", events.flatten_objects, events.FLATTEN_OBJECTS_SQL),
+    ("ranked_objects", events.ranked_objects, events.RANKED_OBJECTS_SQL),
+    ("four_vector", events.four_vector, events.FOUR_VECTOR_SQL),
+    ("pair_same_type", pairs.pair_same_type, pairs.PAIR_SAME_TYPE_SQL),
+    ("pair_cross_type", pairs.pair_cross_type, pairs.PAIR_CROSS_TYPE_SQL),
+    ("pair_cartesian", pairs.pair_cartesian, pairs.PAIR_CARTESIAN_SQL),
+    ("pair_kinematics", pairs.pair_kinematics, pairs.PAIR_KINEMATICS_SQL),
+    ("delta_r", pairs.delta_r, pairs.DELTA_R_SQL),
+    ("opposite_charge", pairs.opposite_charge, pairs.OPPOSITE_CHARGE_SQL),
+    ("broadcast_to_objects", pairs.broadcast_to_objects, pairs.BROADCAST_TO_OBJECTS_SQL),
+    ("events_with_pair", pairs.events_with_pair, pairs.EVENTS_WITH_PAIR_SQL),
     ("select_trigger", selections.select_trigger, selections.SELECT_TRIGGER_SQL),
     ("select_any_l1", selections.select_any_l1, selections.SELECT_ANY_L1_SQL),
     ("select_pure", selections.select_pure, selections.SELECT_PURE_SQL),

@@ -17,7 +17,7 @@ from ..operators import observables as V
 from ..sources.events import nest, scan_events as _scan_events
 from ..sources.tables import EVENT_KEY, distinct_events
 from .common import l1nano, scouting
-from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, cut_sql
+from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, KEY, cut_sql, kept_sql, vector_sql
 
 ID = ("dataset", *EVENT_KEY)
 
@@ -240,3 +240,53 @@ COLLECTION_MULT_SQL = _collection_sql("CAST(count(k.pt) AS INTEGER) AS mult")
 SCAN_EVENTS_SQL = f"""
 SELECT dataset, run, luminosityBlock, event, source_file FROM ({DISTINCT_SCOUTING})
 """
+
+
+def _lists_sql(names: tuple[str, ...], kept: dict[str, str]) -> str:
+    """One row per event and collection with the kept pts in stored order (empty list if none)."""
+    blocks = []
+    for name in names:
+        blocks.append(f"""SELECT ev.dataset, ev.run, ev.luminosityBlock, ev.event, '{name}' AS collection,
+       coalesce(k.pt, CAST([] AS FLOAT[])) AS pt
+FROM ev LEFT JOIN (SELECT {KEY}, list(pt ORDER BY pos) AS pt FROM {kept[name]} GROUP BY ALL) k
+     USING ({KEY})""")
+    return f"WITH ev AS ({DISTINCT_SCOUTING})\n" + "\nUNION ALL\n".join(blocks)
+
+
+def _cuts(name: str) -> tuple[float, float]:
+    return O.CLEANING[name]["pt"][0], O.CLEANING[name]["eta"][1]
+
+
+CLEAN_OBJECTS_SQL = _lists_sql(O.SCOUTING_CLEANED, {
+    n: kept_sql(n, *_cuts(n), in_time=False) for n in O.SCOUTING_CLEANED})
+
+_IN_TIME = {n: f"""(SELECT {KEY}, pt, pos FROM (SELECT {KEY}, unnest({n}_pt) AS pt, unnest({n}_bx) AS bx,
+                    unnest(range(len({n}_pt))) AS pos FROM ev) WHERE bx = 0)""" for n in ("L1Jet", "L1EG", "L1Mu")}
+FILTER_IN_TIME_SQL = _lists_sql(("L1Jet", "L1EG", "L1Mu"), _IN_TIME)
+
+
+def _objects_sql(rank_limit: bool) -> str:
+    blocks = []
+    for n in O.SCOUTING_CLEANED:
+        limit = f" WHERE rank < {V.MAX_RANK.get(n, V.DEFAULT_MAX_RANK)}" if rank_limit else ""
+        blocks.append(f"SELECT ev.dataset, k.*, '{n}' AS collection FROM {kept_sql(n, *_cuts(n), in_time=O.is_l1(n))} k "
+                      f"JOIN ev USING ({KEY}){limit}")
+    col = "rank" if rank_limit else "rank AS pos"
+    return (f"WITH ev AS ({DISTINCT_SCOUTING}),\no AS ({' UNION ALL '.join(blocks)})\n"
+            f"SELECT dataset, run, luminosityBlock, event, collection, {col}, pt, eta, phi FROM o")
+
+
+FLATTEN_OBJECTS_SQL = _objects_sql(False)
+RANKED_OBJECTS_SQL = _objects_sql(True)
+
+
+def _vectors_sql(name: str, mass: str | None) -> str:
+    fields = ["pt", "eta", "phi"] + ([mass] if mass else [])
+    x, y, z, t = vector_sql("", mass)
+    cols = ", ".join(f"unnest({name}_{f}) AS {f}" for f in fields)
+    return (f"SELECT dataset, {KEY}, '{name}' AS collection, CAST(pos AS INTEGER) AS pos, {x} AS x, {y} AS y, "
+            f"{z} AS z, {t} AS t FROM (SELECT dataset, {KEY}, {cols}, unnest(range(len({name}_pt))) AS pos FROM ev)")
+
+
+FOUR_VECTOR_SQL = (f"WITH ev AS ({DISTINCT_SCOUTING})\n{_vectors_sql('L1Jet', None)}\nUNION ALL\n"
+                   f"{_vectors_sql('ScoutingPFJet', 'm')}")
