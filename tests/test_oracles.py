@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_frame
-from trigscope.plans import events, files, histograms, pairs, saved, scan, selections
+from trigscope.plans import events, files, histograms, pairs, saved, scan, selections, studies
 
 EVENT_CASES = [
     ("l1jet_ht_by_trigger", histograms.l1jet_ht_by_trigger, histograms.L1JET_HT_BY_TRIGGER_SQL),
@@ -54,6 +54,13 @@ EVENT_CASES = [
     ("count_above", scan.count_above, scan.COUNT_ABOVE_SQL),
     ("mass_spectrum", scan.mass_spectrum, scan.MASS_SPECTRUM_SQL),
     ("manifest_build", files.manifest_build, files.MANIFEST_BUILD_SQL),
+    ("study_default", studies.study_default, studies.STUDY_DEFAULT_SQL),
+    ("study_efficiency", studies.study_efficiency, studies.STUDY_EFFICIENCY_SQL),
+    ("study_purity", studies.study_purity, studies.STUDY_PURITY_SQL),
+    ("emulated_trigger_study", studies.emulated_trigger_study, studies.EMULATED_TRIGGER_STUDY_SQL),
+    ("l1nano_score_study", studies.l1nano_score_study, studies.L1NANO_SCORE_STUDY_SQL),
+    ("efficiency_study_curves", studies.efficiency_study_curves, studies.EFFICIENCY_STUDY_CURVES_SQL),
+    ("purity_study_curves", studies.purity_study_curves, studies.PURITY_STUDY_CURVES_SQL),
 ]
 
 SAVED_CASES = [

@@ -194,7 +194,9 @@ def _object_fills(coll: str) -> str:
                 FROM ev LEFT JOIN {coll}_kept k USING (run, luminosityBlock, event) GROUP BY ALL)"""
 
 
-def _hist_1d_sql() -> str:
+def hist_1d_sql(selection_rows: str = _TRIGGER_ROWS, weights: bool = False) -> str:
+    """The default fifteen 1D histograms under the selections of ``selection_rows``
+    (dataset, trigger, run, luminosityBlock, event over ``ev``); ``weights`` gives sumw, sumw2."""
     parts = [f"""
 l1_obj AS (SELECT run, luminosityBlock, event, unnest(L1Jet_pt) AS pt, unnest(L1Jet_bx) AS bx FROM ev
            UNION ALL SELECT run, luminosityBlock, event, unnest(L1EG_pt), unnest(L1EG_bx) FROM ev
@@ -221,12 +223,13 @@ etsum AS (SELECT run, luminosityBlock, event, unnest(L1EtSum_pt) AS pt, unnest(L
             f"SELECT run, luminosityBlock, event, '{c}_phi', {bin_sql('phi', 30, -4.0, 4.0)} FROM {c}_kept",
         ]
     return (f"WITH ev AS ({DISTINCT_SCOUTING}),\n" + ",\n".join(p.strip() for p in parts)
-            + ",\nfills AS (" + "\nUNION ALL ".join(fills) + f"),\nsel AS ({_TRIGGER_ROWS})\n"
-            + "SELECT sel.dataset, sel.trigger, fills.hist, fills.b AS bin_x, count(*) AS n\n"
-              "FROM sel JOIN fills USING (run, luminosityBlock, event) GROUP BY ALL")
+            + ",\nfills AS (" + "\nUNION ALL ".join(fills) + f"),\nsel AS ({selection_rows})\n"
+            + "SELECT sel.dataset, sel.trigger, fills.hist, fills.b AS bin_x, "
+            + ("CAST(count(*) AS DOUBLE) AS sumw, CAST(count(*) AS DOUBLE) AS sumw2\n" if weights else "count(*) AS n\n")
+            + "FROM sel JOIN fills USING (run, luminosityBlock, event) GROUP BY ALL")
 
 
-HIST_1D_SQL = _hist_1d_sql()
+HIST_1D_SQL = hist_1d_sql()
 
 BIN_REGULAR_SQL = f"""
 SELECT run, luminosityBlock, event, {bin_sql('ScoutingMET_pt', 100, 0.0, 1000.0)} AS bin

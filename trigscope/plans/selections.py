@@ -12,7 +12,7 @@ from ..sources.tables import EVENT_KEY, distinct_events, read_table
 from ..sources.thresholds import threshold_table as _threshold_table
 from ..sources.thresholds import working_point
 from .common import DEFAULT_TRIGGERS, l1nano, scouting, stored_selections
-from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, bit
+from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, bit, value_sql
 
 ID = ("dataset", *EVENT_KEY)
 THRESHOLDS = "score_thresholds"
@@ -108,10 +108,10 @@ SELECT_PURE_SQL = _passing_sql(f"{bit('DST_PFScouting_AXONominal')} AND NOT ({_A
 SELECT_ORTHOGONAL_SQL = _passing_sql(f"{bit('L1_ZeroBias')} AND {bit('DST_PFScouting_AXONominal')}",
                                      extra=", 'L1_ZeroBias_DST_PFScouting_AXONominal' AS label")
 EMULATE_AXO_TRIGGER_SQL = _passing_sql(
-    "NOT isnan(CAST(axol1tl_score_v4 AS DOUBLE)) AND CAST(axol1tl_score_v4 AS DOUBLE) > "
+    f"NOT isnan({value_sql('axol1tl_score_v4')}) AND {value_sql('axol1tl_score_v4')} > "
     "(SELECT threshold FROM score_thresholds WHERE detector = 'AXO' AND seed = 'AXONominal' AND version = 'v4')")
 EMULATE_CICADA_TRIGGER_SQL = _passing_sql(
-    "NOT isnan(CAST(CICADA2024_CICADAScore AS DOUBLE)) AND CAST(CICADA2024_CICADAScore AS DOUBLE) > "
+    f"NOT isnan({value_sql('CICADA2024_CICADAScore')}) AND {value_sql('CICADA2024_CICADAScore')} > "
     "(SELECT threshold FROM score_thresholds WHERE detector = 'CICADA' AND seed = 'CICADAMedium' AND version = '2024')",
     table=DISTINCT_L1NANO)
 

@@ -10,11 +10,21 @@ def num(v: float) -> str:
     return f"CAST({float(v)!r} AS DOUBLE)"
 
 
+def value_sql(x: str) -> str:
+    """x as a double that DuckDB cannot reason about from Parquet statistics.
+
+    DuckDB prunes row groups by min/max statistics that leave NaN out, so a test
+    such as ``isnan(x)`` on a stored float can be folded to false.  A round trip
+    through text (exact for doubles) hides the statistics.
+    """
+    return f"CAST(CAST(CAST({x} AS DOUBLE) AS VARCHAR) AS DOUBLE)"
+
+
 def bin_sql(x: str, n: int, lo: float, hi: float) -> str:
     """The regular-axis bin of x: n for NaN or x >= hi, -1 below lo, else floor(n*(x-lo)/(hi-lo))."""
-    x = f"CAST({x} AS DOUBLE)"
+    x = value_sql(x)
     return (f"CASE WHEN isnan({x}) OR {x} >= {num(hi)} THEN {n} WHEN {x} < {num(lo)} THEN -1 "
-            f"ELSE CAST(floor({num(n)} * ({x} - {num(lo)}) / ({num(hi)} - {num(lo)})) AS INTEGER) END")
+            f"ELSE TRY_CAST(floor({num(n)} * ({x} - {num(lo)}) / ({num(hi)} - {num(lo)})) AS INTEGER) END")
 
 
 def bit(path: str) -> str:

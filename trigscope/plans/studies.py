@@ -25,7 +25,10 @@ from ..sources import results as R
 from ..sources.tables import read_table
 from .common import l1nano, scouting
 from .request import Request, hists_1d, validate
-from .selections import THRESHOLDS, emulated_axo, emulated_cicada
+from .histograms import hist_1d_sql
+from .selections import CONVENTIONAL_L1_SQL, THRESHOLDS, emulated_axo, emulated_cicada
+from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, KEY, bin_sql, bit, kept_sql, value_sql
+from .common import DEFAULT_TRIGGERS
 
 HIST_COLUMNS = ["dataset", "trigger", "hist", "bin_x", "sumw", "sumw2"]
 EFFICIENCY_PROBES = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "DST_PFScouting_ZeroBias",
@@ -177,3 +180,78 @@ def save_results(spark: SparkSession, root: str) -> DataFrame:
     return (runs.join(h, ["dataset", "run_label"], "left").join(c, ["dataset", "run_label"], "left")
             .select("dataset", "run_label", "module", F.coalesce("n_hist_rows", F.lit(0)).cast("bigint").alias("n_hist_rows"),
                     F.coalesce("n_cutflow_rows", F.lit(0)).cast("bigint").alias("n_cutflow_rows")))
+
+
+# ---------------------------------------------------------------- DuckDB restatements
+
+def _rows_sql(selections: list[tuple[str, str]], table: str = "ev") -> str:
+    """(dataset, label, event key) of every event passing each (label, SQL predicate)."""
+    return " UNION ALL ".join(f"SELECT dataset, '{label}' AS trigger, {KEY} FROM {table} WHERE {cond}"
+                              for label, cond in selections)
+
+
+_ANY_L1_SQL = "(" + " OR ".join(bit(b) for b in CONVENTIONAL_L1_SQL) + ")"
+
+
+def _threshold_sql(seed: str, version: str, column: str = "threshold") -> str:
+    return (f"(SELECT {column} FROM score_thresholds WHERE seed = '{seed}' AND CAST(version AS VARCHAR) = '{version}')")
+
+
+def _emulated_sql(score: str, seed: str, version: str, column: str = "threshold") -> str:
+    x = value_sql(score)
+    return f"({x} IS NOT NULL AND NOT isnan({x}) AND {x} > {_threshold_sql(seed, version, column)})"
+
+
+STUDY_DEFAULT_SQL = hist_1d_sql(_rows_sql([(p, bit(p)) for p in DEFAULT_TRIGGERS]), weights=True)
+STUDY_EFFICIENCY_SQL = hist_1d_sql(_rows_sql(
+    [("L1_ZeroBias", bit("L1_ZeroBias"))]
+    + [(f"L1_ZeroBias_{t}", f"{bit('L1_ZeroBias')} AND {_ANY_L1_SQL if t == SEL.ANY_L1 else bit(t)}")
+       for t in EFFICIENCY_PROBES]), weights=True)
+STUDY_PURITY_SQL = hist_1d_sql(_rows_sql(
+    [row for t in PURITY_TRIGGERS for row in ((t, bit(t)), (f"pure_L1_{t}", f"{bit(t)} AND NOT {_ANY_L1_SQL}"))]),
+    weights=True)
+EMULATED_TRIGGER_STUDY_SQL = hist_1d_sql(_rows_sql([
+    ("DST_PFScouting_AXONominal", _emulated_sql("axol1tl_score_v4", "AXONominal", "v4")),
+    ("DST_PFScouting_AXOVTight", _emulated_sql("axol1tl_score_v4", "AXOVTight", "v4")),
+    ("DST_PFScouting_ZeroBias", bit("DST_PFScouting_ZeroBias"))]), weights=True)
+
+L1NANO_SCORE_STUDY_SQL = f"""
+WITH ev AS ({DISTINCT_L1NANO}),
+sel AS ({_rows_sql([
+    ("L1_AXO_Nominal", _emulated_sql("axol1tl_v4_AXOScore", "AXONominal", "v4", "hw_threshold")),
+    ("L1_CICADA_Medium", _emulated_sql("CICADA2024_CICADAScore", "CICADAMedium", "2024")),
+    ("L1_ZeroBias", bit("L1_ZeroBias"))])}),
+fills AS (SELECT {KEY}, 'axo_score_v4' AS hist, {bin_sql('CAST(axol1tl_v4_AXOScore AS DOUBLE) / 16', 1000, 0.0, 4000.0)} AS b
+          FROM ev WHERE axol1tl_v4_AXOScore IS NOT NULL
+          UNION ALL
+          SELECT {KEY}, 'cicada_score_2024', {bin_sql('CICADA2024_CICADAScore', 1000, 0.0, 256.0)}
+          FROM ev WHERE CICADA2024_CICADAScore IS NOT NULL)
+SELECT sel.dataset, sel.trigger, fills.hist, fills.b AS bin_x, CAST(count(*) AS DOUBLE) AS sumw,
+       CAST(count(*) AS DOUBLE) AS sumw2
+FROM sel JOIN fills USING ({KEY}) GROUP BY ALL
+"""
+
+_HT_BIN = bin_sql("coalesce(jet.ht, 0)", 200, 0.0, 4000.0)
+EFFICIENCY_STUDY_CURVES_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+jet AS (SELECT {KEY}, sum(CAST(pt AS DOUBLE)) AS ht FROM {kept_sql('L1Jet', 0.1, 10.0, in_time=True)} GROUP BY ALL),
+e AS (SELECT ev.*, {_HT_BIN} AS b FROM ev LEFT JOIN jet USING ({KEY}) WHERE {bit('L1_ZeroBias')}),
+c AS ({' UNION ALL '.join(f"SELECT dataset, '{t}' AS probe, b, count(*) AS n, count(*) FILTER (WHERE {bit(t)}) AS k FROM e GROUP BY ALL"
+                          for t in ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "L1_AXO_Nominal"))})
+SELECT dataset, probe, b AS bin_x, n, k, 100.0 * k / n AS eff,
+       least(100.0 * sqrt((k / n) * (1 - k / n) / n), 100.0 * k / n) AS err_lo,
+       least(100.0 * sqrt((k / n) * (1 - k / n) / n), 100.0 - 100.0 * k / n) AS err_hi
+FROM c
+"""
+
+_SCORE_BIN = bin_sql("axol1tl_score_v4", 1000, 0.0, 4000.0)
+PURITY_STUDY_CURVES_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+c AS ({' UNION ALL '.join(
+    f"SELECT dataset, '{t}' AS trigger, {_SCORE_BIN} AS bin_x, count(*) AS n, "
+    f"count(*) FILTER (WHERE NOT {_ANY_L1_SQL}) AS k FROM ev WHERE {bit(t)} AND axol1tl_score_v4 IS NOT NULL GROUP BY ALL "
+    f"UNION ALL SELECT dataset, '{t}', -2, count(*), count(*) FILTER (WHERE NOT {_ANY_L1_SQL}) FROM ev "
+    f"WHERE {bit(t)} GROUP BY ALL"
+    for t in ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight"))})
+SELECT dataset, trigger, CAST(bin_x AS INTEGER) AS bin_x, n, k, 100.0 * k / n AS purity FROM c WHERE n > 0
+"""
