@@ -159,6 +159,8 @@ def cleaned(df: DataFrame, name: str, fields: list[str] | tuple[str, ...], in_ti
     in_time = is_l1(name) if in_time is None else in_time
     prepared = PREPARED_PREFIX + name
     if cuts is None and default_time and prepared in df.columns and set(fields) <= set(PREPARED_FIELDS):
+        if tuple(fields) == PREPARED_FIELDS:
+            return F.col(prepared)
         return F.transform(F.col(prepared), lambda o: F.struct(*[o[f].alias(f) for f in fields]))
     cuts = CLEANING.get(name, {}) if cuts is None else cuts
     types = _field_types(df, name)

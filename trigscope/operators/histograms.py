@@ -38,55 +38,95 @@ START = "start"
 MAX_SELECTIONS = 62
 
 
-def values_of(scalar: Column) -> Column:
-    """A scalar as a 0-or-1 element array of doubles (null gives no entry)."""
-    return F.filter(F.array(scalar.cast("double")), lambda v: v.isNotNull())
+@dataclass(frozen=True)
+class Values:
+    """The entries one variable gives an event.
+
+    Either one ``scalar`` per event (a null gives no entry), or one entry per
+    element of the array ``objects`` (its field ``field``, or the element itself).
+    Keeping the two apart lets a fill bin a scalar with plain expressions, which
+    whole-stage code generation compiles, and an object array in a single
+    ``transform``, instead of wrapping every value in arrays and lambdas.
+    """
+
+    scalar: Column | None = None
+    objects: Column | None = None
+    field: str | None = None
+
+    def array(self) -> Column:
+        """The entries as ``array<double>`` (used to pair variables in 2D histograms)."""
+        if self.scalar is not None:
+            return F.when(self.scalar.isNull(), F.array().cast(VALUES)).otherwise(F.array(self.scalar.cast("double")))
+        if self.field is None:
+            return F.coalesce(self.objects.cast(VALUES), F.array().cast(VALUES))
+        field = self.field
+        return F.coalesce(F.transform(self.objects, lambda o: o[field].cast("double")), F.array().cast(VALUES))
+
 
+def values_of(scalar: Column) -> Values:
+    """A scalar variable: one entry per event, none when null."""
+    return Values(scalar=scalar)
 
-def field_values(arr: Column, field: str) -> Column:
-    """One double per object of an object array."""
-    return F.transform(arr, lambda o: o[field].cast("double"))
+
+def field_values(arr: Column, field: str) -> Values:
+    """One entry per object of an object array: its field ``field``."""
+    return Values(objects=arr, field=field)
+
+
+def empty_fills() -> Column:
+    return F.array().cast(T.ArrayType(FILL))
 
 
 @dataclass(frozen=True)
 class Hist:
-    """One histogram: its name, axes and per-event entries ``array<struct<x, y>>``."""
+    """One histogram: its name and axes, and per event either ``values`` (1D) or
+    ``entries`` ``array<struct<x, y>>`` (2D)."""
 
     name: str
     x_axis: Axis
-    entries: Column
+    values: Values | None = None
+    entries: Column | None = None
     y_axis: Axis | None = None
     object: str | None = None
 
     @staticmethod
-    def one_d(name: str, axis: Axis, values: Column, object: str | None = None) -> "Hist":
-        entries = F.transform(values, lambda v: F.struct(v.cast("double").alias("x"),
-                                                         F.lit(None).cast("double").alias("y")))
-        return Hist(name, axis, entries, None, object)
+    def one_d(name: str, axis: Axis, values: Values, object: str | None = None) -> "Hist":
+        return Hist(name, axis, values=values, object=object)
 
     @staticmethod
-    def two_d(name: str, x_axis: Axis, xs: Column, y_axis: Axis, ys: Column, aligned: bool = False,
+    def two_d(name: str, x_axis: Axis, xs: Values, y_axis: Axis, ys: Values, aligned: bool = False,
               object: str | None = None) -> "Hist":
         """2D entries: ``aligned`` zips two variables of the same objects; otherwise every
         x is paired with every y, which repeats an event scalar against each object."""
+        xa, ya = xs.array(), ys.array()
         if aligned:
-            entries = F.transform(F.arrays_zip(xs.alias("x"), ys.alias("y")),
+            entries = F.transform(F.arrays_zip(xa.alias("x"), ya.alias("y")),
                                   lambda e: F.struct(e["x"].cast("double").alias("x"),
                                                      e["y"].cast("double").alias("y")))
         else:
-            entries = let(ys, lambda yv: F.flatten(F.transform(xs, lambda a: F.transform(
+            entries = let(ya, lambda yv: F.flatten(F.transform(xa, lambda a: F.transform(
                 yv, lambda b: F.struct(a.cast("double").alias("x"), b.cast("double").alias("y"))))))
-        return Hist(name, x_axis, entries, y_axis, object)
+        return Hist(name, x_axis, entries=entries, y_axis=y_axis, object=object)
+
+    def _fill(self, index: int, x: Column, y: Column | None = None) -> Column:
+        return F.struct(F.lit(index).alias("h"), self.x_axis.bin(x.cast("double")).alias("bx"),
+                        (self.y_axis.bin(y.cast("double")) if y is not None else F.lit(None).cast("int")).alias("by"))
 
     def fills(self, index: int) -> Column:
+        """``array<struct<h, bx, by>>`` of this histogram's fills for one event.
+
+        A null value bins to null; :func:`fill` drops those after exploding.
+        """
+        v = self.values
+        if v is not None and v.scalar is not None:
+            return F.when(v.scalar.isNull(), empty_fills()).otherwise(F.array(self._fill(index, v.scalar)))
+        if v is not None:
+            field = v.field
+            fills = F.transform(v.objects, lambda o: self._fill(index, o[field] if field else o))
+            return F.coalesce(fills, empty_fills())
         entries = F.coalesce(self.entries.cast(ENTRIES), F.array().cast(ENTRIES))
-        if self.y_axis is None:
-            kept = F.filter(entries, lambda e: e["x"].isNotNull())
-            return F.transform(kept, lambda e: F.struct(F.lit(index).alias("h"), self.x_axis.bin(e["x"]).alias("bx"),
-                                                        F.lit(None).cast("int").alias("by")))
         kept = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
-        return F.transform(kept, lambda e: F.struct(F.lit(index).alias("h"), self.x_axis.bin(e["x"]).alias("bx"),
-                                                    self.y_axis.bin(e["y"]).alias("by")))
+        return F.transform(kept, lambda e: self._fill(index, e["x"], e["y"]))
 
 
 @dataclass
@@ -129,7 +169,7 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     mask = _mask(selections, start=cutflow)
     any_sel = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for _, c in selections]) if selections else F.lit(False)
     parts = [h.fills(i) for i, h in enumerate(hists)]
-    fills = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else F.array().cast(T.ArrayType(FILL)))
+    fills = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else empty_fills())
     if cutflow:
         counter = F.array(F.struct(F.lit(-1).alias("h"), F.lit(0).alias("bx"), F.lit(None).cast("int").alias("by")))
         fills = F.when(any_sel, F.concat(fills, counter)).otherwise(counter)
@@ -140,7 +180,7 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     derived = base.select(*group, *key_cols, mask.alias("_sel"), fills.alias("_fills"))
     if key:
         derived = distinct_events(derived, tuple(key_cols))
-    per_mask = (derived.select(*group, "_sel", F.inline("_fills"))
+    per_mask = (derived.select(*group, "_sel", F.inline("_fills")).filter(F.col("bx").isNotNull())
                 .groupBy(*group, "_sel", "h", "bx", "by").agg(F.count(F.lit(1)).alias("n")))
     if materialize:
         checkpoint_root(per_mask.sparkSession)

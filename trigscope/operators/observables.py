@@ -1,6 +1,6 @@
-"""Observables at the four grains, each as an ``array<double>`` per event.
+"""Observables at the four grains, each as the :class:`Values` an event gives.
 
-An array holds zero or more entries: event scalars give one entry (none when
+An event gives zero or more entries: event scalars give one entry (none when
 null), collection variables one per kept object, ranked objects one if the
 object exists, pairs one if the pair exists.  Event-level observables use the
 uncleaned collections; collection-level ones use the cleaned collections.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import objects as O
 from ..functions import scores as S
-from .histograms import VALUES, field_values, values_of
+from .histograms import Values, field_values, values_of
 from .pairs import leading_pair
 
 EVENT_VARS = ("axo_score", "cicada_score", "ht", "met", "mult", "pt")
@@ -26,7 +26,7 @@ MAX_RANK: dict[str, int] = {"L1Jet": 10}
 DEFAULT_MAX_RANK = 4
 
 
-def l1_energy_sums(df: DataFrame, kind: str) -> Column:
+def l1_energy_sums(df: DataFrame, kind: str) -> Values:
     """In-time ``L1EtSum`` pts of type 1 (ht) or 2 (met), flattened, not summed."""
     code = {"ht": 1, "met": 2}[kind]
     sums = O.collection(df, "L1EtSum", ["pt", "etSumType", "bx"])
@@ -64,7 +64,7 @@ def event_met(df: DataFrame, level: str) -> Column:
 
 
 def event_values(df: DataFrame, level: str, var: str, axo_version: str = "v4",
-                 cicada_version: str = "2024") -> Column:
+                 cicada_version: str = "2024") -> Values:
     if var == "axo_score":
         return values_of(S.axo_score(df, axo_version))
     if var == "cicada_score":
@@ -88,7 +88,7 @@ def event_hist_name(level: str, var: str, axo_version: str = "v4", cicada_versio
     return f"{level}_{var}"
 
 
-def collection_values(df: DataFrame, name: str, var: str) -> Column:
+def collection_values(df: DataFrame, name: str, var: str) -> Values:
     kept = O.cleaned(df, name, ["pt", "eta", "phi"])
     if var == "ht":
         return values_of(O.pt_sum(kept))
@@ -99,13 +99,12 @@ def collection_values(df: DataFrame, name: str, var: str) -> Column:
     raise ValueError(f"unknown per-collection variable {var!r}")
 
 
-def ranked_values(df: DataFrame, name: str, rank: int, var: str) -> Column:
+def ranked_values(df: DataFrame, name: str, rank: int, var: str) -> Values:
     kept = O.cleaned(df, name, ["pt", "eta", "phi"])
     return field_values(F.slice(kept, rank + 1, 1), var)
 
 
-def pair_values(df: DataFrame, t1: str, t2: str, var: str, in_time_only: bool = False) -> Column:
+def pair_values(df: DataFrame, t1: str, t2: str, var: str, in_time_only: bool = False) -> Values:
     if var not in PAIR_VARS:
         raise ValueError(f"unknown pair variable {var!r}")
-    pair = leading_pair(df, t1, t2, in_time_only=in_time_only)
-    return F.transform(pair, lambda p: p[var].cast("double"))
+    return field_values(leading_pair(df, t1, t2, in_time_only=in_time_only), var)

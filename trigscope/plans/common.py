@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..operators.selections import stored_bit
-from ..sources.tables import L1NANO, SCOUTING, read_table
+from ..sources.tables import L1NANO, SCOUTING, read_table, spread
 
 DEFAULT_TRIGGERS = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "DST_PFScouting_ZeroBias")
 
 
 def scouting(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, SCOUTING)
+    return spread(read_table(spark, root, SCOUTING))
 
 
 def l1nano(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, L1NANO)
+    return spread(read_table(spark, root, L1NANO))
 
 
 def stored_selections(df: DataFrame, paths: tuple[str, ...] | list[str]) -> list[tuple[str, Column]]:

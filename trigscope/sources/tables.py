@@ -22,9 +22,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_events(df: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
     """One row per event key.
 
-    Copies are whole-row equal, so any row of a key stands for the event.  Call
-    this after projecting the columns (or derived values) a job needs, so the
-    shuffle carries only those; the aggregate behind it combines copies on the
-    map side first, so a key with many copies does not land whole on one task.
+    Rows with the same key are whole-row copies, so every value derived from them
+    is equal as well, and dropping repeated rows of the projected columns keeps
+    exactly one row per key.  The rows are shuffled once, hashed on the key only,
+    and each task drops its repeats with a hash aggregate: copies are rare, so a
+    map-side pre-aggregation would only add work, and picking one row per key
+    with ``first()`` would sort whenever the projection holds arrays.  Call this
+    after projecting the columns (or derived values) a job needs, so the shuffle
+    carries only those.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"projection lacks the event key column(s) {missing}")
+    return df.repartition(*key).distinct()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that was read as fewer splits than the cluster has cores.
+
+    The per-event work (array functions over the collections) runs in the scan's
+    tasks, so a small table stored as a single row group would keep one core
+    busy.  An input with at least as many splits as cores, which is every input
+    of real size, is returned unchanged and adds no shuffle.  Catalyst prunes the
+    exchange to the columns the job goes on to use.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
