@@ -1,7 +1,7 @@
 """End-to-end studies: validate the request, fill cutflow and histograms in one pass, save the run.
 
-The reference workflow repeats its pipeline per trigger; here every selection of
-a study is evaluated in the same pass over the events (see
+Rather than repeating the pipeline once per trigger, every selection of a study
+is evaluated in the same pass over the events (see
 :mod:`trigscope.operators.histograms`), and results are written as tables
 partitioned by dataset and run label together with the request text.
 """

@@ -1,0 +1,5 @@
+"""Streaming entry points.
+
+Event, candidate and saved-run inputs are bounded sets of files and every job
+reads them as a batch, so this package holds no job yet.
+"""
