@@ -54,6 +54,11 @@ EVENT_CASES = [
     ("count_above", scan.count_above, scan.COUNT_ABOVE_SQL),
     ("mass_spectrum", scan.mass_spectrum, scan.MASS_SPECTRUM_SQL),
     ("manifest_build", files.manifest_build, files.MANIFEST_BUILD_SQL),
+    ("bin_log", histograms.bin_log, histograms.BIN_LOG_SQL),
+    ("bin_custom", histograms.bin_custom, histograms.BIN_CUSTOM_SQL),
+    ("candidate_tuples", scan.candidate_tuples, scan.CANDIDATE_TUPLES_SQL),
+    ("mass_window_join", scan.mass_window_join, scan.MASS_WINDOW_JOIN_SQL),
+    ("write_pair_skims", pairs.write_pair_skims, pairs.WRITE_PAIR_SKIMS_SQL),
     ("study_default", studies.study_default, studies.STUDY_DEFAULT_SQL),
     ("study_efficiency", studies.study_efficiency, studies.STUDY_EFFICIENCY_SQL),
     ("study_purity", studies.study_purity, studies.STUDY_PURITY_SQL),

@@ -15,7 +15,7 @@ from ..sources.candidates import candidates
 from ..sources.tables import EVENT_KEY, distinct_events
 from .common import DEFAULT_TRIGGERS, scouting, stored_selections
 from .request import Request, hists_1d, hists_2d
-from .sql_text import DISTINCT_SCOUTING, KEY, bin_sql, bit, cut_sql, kept_sql, pair_sql
+from .sql_text import DISTINCT_SCOUTING, KEY, bin_sql, bit, cut_sql, kept_sql, pair_sql, value_sql
 
 HT = Axis("ht", 200, 0.0, 4000.0)
 
@@ -326,3 +326,30 @@ HIST_2D_SCORE_PAIR_SQL = _fills_2d_sql(_LEADING_PAIR, [
 HIST_2D_PAIR_PAIR_SQL = _fills_2d_sql(_LEADING_PAIR, [
     f"SELECT {KEY}, 'L1Jet_L1EG_mass_L1Jet_L1EG_deltaR' AS hist, {_b('mass', 'mass')} AS b1, "
     f"{_b('dr', 'deltaR')} AS b2 FROM pv"])
+
+_CANDIDATE_MASSES = " UNION ALL ".join(
+    f"SELECT dataset, '{t}' AS trigger, unnest(e_mu_mass_{t}) AS m FROM (SELECT DISTINCT ON (chunk_id) * FROM candidate_chunks)"
+    for t in ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOTight", "DST_PFScouting_AXOVTight",
+              "DST_PFScouting_ZeroBias"))
+
+BIN_LOG_SQL = f"""
+WITH c AS ({_CANDIDATE_MASSES}), v AS (SELECT dataset, trigger, {value_sql('m')} AS x FROM c)
+SELECT dataset, trigger,
+       CASE WHEN isnan(x) OR x >= 3000.0 THEN 1000 WHEN x < 0.01 THEN -1
+            ELSE TRY_CAST(floor(1000.0 * (ln(x) - ln(0.01)) / (ln(3000.0) - ln(0.01))) AS INTEGER) END AS bin,
+       count(*) AS n
+FROM v GROUP BY ALL
+"""
+
+BIN_CUSTOM_SQL = f"""
+WITH ev AS ({DISTINCT_SCOUTING}),
+k AS {kept_sql('L1Jet', 0.1, 10.0, in_time=True)},
+b AS (SELECT 'pt_var' AS axis, CAST((SELECT count(*) FROM unnest([{', '.join(repr(e) for e in PT_EDGES)}]) t(e)
+                                     WHERE e <= k.pt) - 1 AS INTEGER) AS bin FROM k
+      UNION ALL
+      SELECT 'bx', CAST(unnest(L1Jet_bx) AS INTEGER) FROM ev
+      UNION ALL
+      SELECT 'phi_circ', CAST(least(floor(16 * (d - 2 * pi() * floor(d / (2 * pi()))) / (2 * pi())), 15) AS INTEGER)
+      FROM (SELECT CAST(phi AS DOUBLE) + pi() AS d FROM k))
+SELECT axis, bin, count(*) AS n FROM b WHERE bin IS NOT NULL GROUP BY ALL
+"""

@@ -242,3 +242,25 @@ grid AS (SELECT dataset, trigger, CAST(unnest(range(100)) AS INTEGER) AS bin FRO
 SELECT grid.dataset, grid.trigger, grid.bin, count(b.bin) AS n
 FROM grid LEFT JOIN b USING (dataset, trigger, bin) GROUP BY ALL
 """
+
+_TRIGGERS = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOTight", "DST_PFScouting_AXOVTight",
+             "DST_PFScouting_ZeroBias")
+
+CANDIDATE_TUPLES_SQL = " UNION ALL ".join(
+    f"""SELECT chunk_id, dataset, '{t}' AS trigger, CAST(unnest(range(len(e_mu_mass_{t}))) AS INTEGER) AS pos,
+           CAST(unnest(e_mu_mass_{t}) AS DOUBLE) AS e_mu_mass, CAST(unnest(e_pt_{t}) AS DOUBLE) AS e_pt,
+           CAST(unnest(mu_pt_{t}) AS DOUBLE) AS mu_pt
+    FROM (SELECT DISTINCT ON (chunk_id) * FROM candidate_chunks)""" for t in _TRIGGERS)
+
+_W = FT.WIDTH_COEFFS
+MASS_WINDOW_JOIN_SQL = f"""
+WITH c AS (SELECT dataset, trigger, m FROM ({_CANDIDATES_SQL}) WHERE NOT isnan(m)),
+p AS ({_PRESENT_SQL}),
+h AS (SELECT CAST(hyp AS INTEGER) AS hyp, 15.0 + 85.0 * hyp / 99 AS mass FROM range(100) t(hyp)),
+w AS (SELECT hyp, mass - 4.0 * ({_W[0]!r} * mass * mass + {_W[1]!r} * mass + {_W[2]!r}) AS lo,
+             mass + 4.0 * ({_W[0]!r} * mass * mass + {_W[1]!r} * mass + {_W[2]!r}) AS hi FROM h)
+SELECT p.dataset, p.trigger, w.hyp, w.lo, w.hi,
+       (SELECT count(*) FROM c WHERE c.dataset = p.dataset AND c.trigger = p.trigger
+        AND c.m >= w.lo AND c.m <= w.hi) AS n_candidates
+FROM p, w
+"""
