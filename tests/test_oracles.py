@@ -54,6 +54,10 @@ EVENT_CASES = [
     ("count_above", scan.count_above, scan.COUNT_ABOVE_SQL),
     ("mass_spectrum", scan.mass_spectrum, scan.MASS_SPECTRUM_SQL),
     ("manifest_build", files.manifest_build, files.MANIFEST_BUILD_SQL),
+    ("manifest_load", files.manifest_load, files.MANIFEST_LOAD_SQL),
+    ("file_census", files.file_census, files.FILE_CENSUS_SQL),
+    ("scan_tolerant", files.scan_tolerant, files.SCAN_TOLERANT_SQL),
+    ("limit_files", files.limit_files, files.LIMIT_FILES_SQL),
     ("bin_log", histograms.bin_log, histograms.BIN_LOG_SQL),
     ("bin_custom", histograms.bin_custom, histograms.BIN_CUSTOM_SQL),
     ("candidate_tuples", scan.candidate_tuples, scan.CANDIDATE_TUPLES_SQL),

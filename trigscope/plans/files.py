@@ -89,3 +89,66 @@ SELECT split_part(path, '/', -3) AS dataset,
        path, 'Events' AS object_path
 FROM file_listing WHERE ends_with(path, '.root')
 """
+
+# Every (manifest, dataset, entry) with its trimmed path and tree; ``entry`` orders entries within a manifest.
+_ENTRIES_SQL = """
+WITH m AS (SELECT manifest_name, CAST(body AS JSON) AS j FROM manifests),
+d AS (SELECT manifest_name, j, unnest(json_keys(j)) AS dataset, unnest(range(len(json_keys(j)))) AS d_pos FROM m),
+f AS (SELECT manifest_name, dataset, d_pos, json_extract(j, '$."' || dataset || '".files') AS files FROM d),
+obj AS (SELECT manifest_name, dataset, d_pos, unnest(map_entries(CAST(files AS MAP(VARCHAR, VARCHAR)))) AS kv,
+               unnest(range(len(json_keys(files)))) AS e_pos
+        FROM f WHERE json_type(files) = 'OBJECT'),
+arr AS (SELECT manifest_name, dataset, d_pos, unnest(CAST(files AS JSON[])) AS el,
+               unnest(range(CAST(json_array_length(files) AS BIGINT))) AS e_pos
+        FROM f WHERE json_type(files) = 'ARRAY'),
+e AS (SELECT manifest_name, dataset, d_pos, e_pos, kv.key AS path, kv.value AS object_path FROM obj
+      UNION ALL
+      SELECT manifest_name, dataset, d_pos, e_pos,
+             CASE WHEN json_type(el) = 'OBJECT' THEN json_extract_string(el, '$.file') ELSE json_extract_string(el, '$') END,
+             CASE WHEN json_type(el) = 'OBJECT' THEN json_extract_string(el, '$.object_path') ELSE 'Events' END
+      FROM arr)
+SELECT manifest_name, dataset, d_pos, e_pos, trim(path) AS path, coalesce(object_path, 'Events') AS object_path
+FROM e WHERE path IS NOT NULL AND trim(path) != ''
+"""
+
+MANIFEST_LOAD_SQL = f"""
+WITH e AS ({_ENTRIES_SQL}),
+first AS (SELECT dataset, path, arg_min(object_path, (manifest_name, d_pos, e_pos)) AS object_path,
+                 min((manifest_name, d_pos, e_pos)) AS k FROM e GROUP BY ALL)
+SELECT dataset, CAST(row_number() OVER (PARTITION BY dataset ORDER BY k) - 1 AS INTEGER) AS file_pos, path, object_path
+FROM first
+"""
+
+_EVENT_FILES_SQL = """(SELECT DISTINCT source_file, run, luminosityBlock, event FROM
+    (SELECT source_file, run, luminosityBlock, event FROM scouting_events
+     UNION ALL SELECT source_file, run, luminosityBlock, event FROM l1nano_events))"""
+
+_CENSUS_SQL = f"""
+files AS (SELECT DISTINCT dataset, path FROM ({_ENTRIES_SQL})),
+counts AS (SELECT source_file AS path, count(*) AS n FROM {_EVENT_FILES_SQL} GROUP BY ALL),
+census AS (SELECT f.dataset, f.path, coalesce(c.n, 0) AS n_events,
+                  CASE WHEN l.path IS NULL THEN 'missing' WHEN coalesce(c.n, 0) > 0 THEN 'ok' ELSE 'bad' END AS status,
+                  l.size_bytes
+           FROM files f LEFT JOIN file_listing l USING (path) LEFT JOIN counts c USING (path))"""
+
+FILE_CENSUS_SQL = f"WITH {_CENSUS_SQL}\nSELECT dataset, path, n_events, status, size_bytes FROM census"
+
+SCAN_TOLERANT_SQL = f"""
+WITH {_CENSUS_SQL},
+ev AS (SELECT c.dataset, e.run, e.luminosityBlock, e.event FROM census c JOIN {_EVENT_FILES_SQL} e
+       ON e.source_file = c.path WHERE c.status = 'ok'),
+n_ev AS (SELECT dataset, count(*) AS n_events FROM (SELECT DISTINCT * FROM ev) GROUP BY ALL)
+SELECT c.dataset, count(*) AS n_listed, count(*) FILTER (WHERE status = 'ok') AS n_read,
+       count(*) FILTER (WHERE status != 'ok') AS n_skipped, coalesce(any_value(n_ev.n_events), 0) AS n_events
+FROM census c LEFT JOIN n_ev USING (dataset) GROUP BY c.dataset
+"""
+
+LIMIT_FILES_SQL = f"""
+WITH files AS ({MANIFEST_LOAD_SQL}),
+chosen AS (SELECT dataset, path FROM files WHERE file_pos < 3),
+ev AS (SELECT DISTINCT c.dataset, e.run, e.luminosityBlock, e.event FROM chosen c
+       JOIN {_EVENT_FILES_SQL} e ON e.source_file = c.path)
+SELECT c.dataset, count(DISTINCT c.path) AS n_files,
+       coalesce((SELECT count(*) FROM ev WHERE ev.dataset = c.dataset), 0) AS n_events
+FROM chosen c GROUP BY c.dataset
+"""
