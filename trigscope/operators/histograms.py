@@ -167,12 +167,14 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
         raise ValueError(f"at most {MAX_SELECTIONS - 1} selections per fill")
     k = len(selections)
     mask = _mask(selections, start=cutflow)
-    any_sel = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for _, c in selections]) if selections else F.lit(False)
+    # A plain OR (a null term is as good as false in a filter), so that stored-bit
+    # tests reach the Parquet reader as one pushed predicate.
+    any_sel = reduce(lambda a, b: a | b, [c for _, c in selections]) if selections else F.lit(False)
     parts = [h.fills(i) for i, h in enumerate(hists)]
     fills = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else empty_fills())
     if cutflow:
         counter = F.array(F.struct(F.lit(-1).alias("h"), F.lit(0).alias("bx"), F.lit(None).cast("int").alias("by")))
-        fills = F.when(any_sel, F.concat(fills, counter)).otherwise(counter)
+        fills = F.when(F.coalesce(any_sel, F.lit(False)), F.concat(fills, counter)).otherwise(counter)
         base = events
     else:
         base = events.filter(any_sel)

@@ -36,7 +36,12 @@ def has_bit(df: DataFrame, path: str) -> bool:
 
 
 def stored_bit(df: DataFrame, path: str) -> Column:
-    """The stored decision of ``path``; nulls are false.  Unknown paths raise."""
+    """The stored decision of ``path``; nulls are false.  Unknown paths raise.
+
+    Written as ``bit <=> true``: never null, and a predicate the Parquet reader
+    can evaluate on row-group statistics, so a rarely fired trigger skips the
+    row groups where it never fired.
+    """
     if path == ALL_EVENTS:
         return F.lit(True)
     if path == ANY_L1:
@@ -44,7 +49,7 @@ def stored_bit(df: DataFrame, path: str) -> Column:
     col = _bit_column(df, path)
     if col is None:
         raise ValueError(f"unknown trigger path {path!r}")
-    return F.coalesce(col, F.lit(False))
+    return col.eqNullSafe(F.lit(True))
 
 
 def l1_bits(df: DataFrame) -> list[str]:
