@@ -54,6 +54,8 @@ EVENT_CASES = [
     ("count_above", scan.count_above, scan.COUNT_ABOVE_SQL),
     ("mass_spectrum", scan.mass_spectrum, scan.MASS_SPECTRUM_SQL),
     ("manifest_build", files.manifest_build, files.MANIFEST_BUILD_SQL),
+    ("full_reco_observables", events.full_reco_observables, events.FULL_RECO_OBSERVABLES_SQL),
+    ("cutflow_l1nano", selections.cutflow_l1nano, selections.CUTFLOW_L1NANO_SQL),
     ("manifest_load", files.manifest_load, files.MANIFEST_LOAD_SQL),
     ("file_census", files.file_census, files.FILE_CENSUS_SQL),
     ("scan_tolerant", files.scan_tolerant, files.SCAN_TOLERANT_SQL),
@@ -88,6 +90,7 @@ SAVED_CASES = [
     ("efficiency_ratio", saved.efficiency_ratio, saved.EFFICIENCY_RATIO_SQL),
     ("baseline_comparison", saved.baseline_comparison, saved.BASELINE_COMPARISON_SQL),
     ("dataset_overlay", saved.dataset_overlay, saved.DATASET_OVERLAY_SQL),
+    ("hist_rebin_2d", saved.hist_rebin_2d, saved.HIST_REBIN_2D_SQL),
 ]
 
 

@@ -77,6 +77,15 @@ def event_sum_pt(spark: SparkSession, root: str) -> DataFrame:
                                      V.event_sum_pt(ev, "scouting").alias("scouting_pt")))
 
 
+def full_reco_observables(spark: SparkSession, root: str) -> DataFrame:
+    """Offline per-event HT (all jets), MET, multiplicity and summed pt of the jets,
+    electrons, photons and muons of hardware-format events, uncleaned."""
+    ev = l1nano(spark, root)
+    return distinct_events(ev.select(*ID, V.event_ht(ev, "full_reco").alias("ht"), V.event_met(ev, "full_reco").alias("met"),
+                                     V.event_mult(ev, "full_reco").alias("mult"),
+                                     V.event_sum_pt(ev, "full_reco").alias("sum_pt")))
+
+
 def l1_energy_sums(spark: SparkSession, root: str) -> DataFrame:
     """In-time hardware HT (type 1) and MET (type 2) records, one row each, not summed."""
     ev = scouting(spark, root)
@@ -290,3 +299,14 @@ def _vectors_sql(name: str, mass: str | None) -> str:
 
 FOUR_VECTOR_SQL = (f"WITH ev AS ({DISTINCT_SCOUTING})\n{_vectors_sql('L1Jet', None)}\nUNION ALL\n"
                    f"{_vectors_sql('ScoutingPFJet', 'm')}")
+
+_OFFLINE = ("Jet", "Electron", "Photon", "Muon")
+FULL_RECO_OBSERVABLES_SQL = f"""
+WITH ev AS ({DISTINCT_L1NANO}),
+j AS (SELECT {KEY}, sum(CAST(pt AS DOUBLE)) AS ht FROM (SELECT {KEY}, unnest(Jet_pt) AS pt FROM ev) GROUP BY ALL),
+o AS (SELECT {KEY}, sum(CAST(pt AS DOUBLE)) AS s FROM ({' UNION ALL '.join(f"SELECT {KEY}, unnest({c}_pt) AS pt FROM ev" for c in _OFFLINE)})
+      GROUP BY ALL)
+SELECT ev.dataset, ev.run, ev.luminosityBlock, ev.event, coalesce(j.ht, 0) AS ht, CAST(ev.MET_pt AS DOUBLE) AS met,
+       CAST({' + '.join(f"len(ev.{c}_pt)" for c in _OFFLINE)} AS INTEGER) AS mult, coalesce(o.s, 0) AS sum_pt
+FROM ev LEFT JOIN j USING ({KEY}) LEFT JOIN o USING ({KEY})
+"""

@@ -39,6 +39,15 @@ def hist_rebin(spark: SparkSession, root: str, factors: dict[str, int] | None =
     return C.rebin_1d(_contents(spark, root), _axes(spark, root), REBIN_FACTORS if factors is None else factors)
 
 
+# Default 2D rebinning factors (x, y) by exact histogram name.
+REBIN_FACTORS_2D = {"l1_ht_axo_score_v4": (4, 10)}
+
+
+def hist_rebin_2d(spark: SparkSession, root: str, factors: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Merge kx x ky adjacent cells of saved 2D histograms; leftover cells join the overflow."""
+    return C.rebin_2d(_contents(spark, root), _axes(spark, root), REBIN_FACTORS_2D if factors is None else factors)
+
+
 def hist_project(spark: SparkSession, root: str, trigger: str = "DST_PFScouting_ZeroBias") -> DataFrame:
     """Sum over runs, triggers and objects, keeping dataset, hist and the bin axes."""
     c = _contents(spark, root).filter(F.col("trigger") == trigger)
@@ -398,3 +407,19 @@ UNION ALL
 SELECT dataset, 'baseline', bin_x, density FROM d
 WHERE dataset = 'scout_2024I' AND trigger = 'DST_PFScouting_ZeroBias'
 """
+
+HIST_REBIN_2D_SQL = f"""
+WITH c AS ({_CONTENTS_SQL}),
+ax AS (SELECT x.hist, x.bins AS nbx, y.bins AS nby,
+              CASE x.hist WHEN 'l1_ht_axo_score_v4' THEN 4 ELSE 1 END AS kx,
+              CASE x.hist WHEN 'l1_ht_axo_score_v4' THEN 10 ELSE 1 END AS ky
+       FROM (SELECT DISTINCT ON (hist) * FROM hist_axes WHERE dim = 'x') x
+       JOIN (SELECT DISTINCT ON (hist) * FROM hist_axes WHERE dim = 'y') y USING (hist))
+SELECT run_id, trigger, hist, object,
+       CAST(CASE WHEN bin_x < 0 THEN -1 WHEN bin_x >= nbx THEN nbx // kx ELSE least(bin_x // kx, nbx // kx) END AS INTEGER)
+           AS bin_x,
+       CAST(CASE WHEN bin_y < 0 THEN -1 WHEN bin_y >= nby THEN nby // ky ELSE least(bin_y // ky, nby // ky) END AS INTEGER)
+           AS bin_y,
+       sum(sumw) AS sumw, sum(sumw2) AS sumw2
+FROM c JOIN ax USING (hist) WHERE bin_y IS NOT NULL GROUP BY ALL
+"""

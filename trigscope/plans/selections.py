@@ -84,6 +84,18 @@ def cutflow(spark: SparkSession, root: str, paths: tuple[str, ...] = DEFAULT_TRI
     return _cutflow(ev, stored_selections(ev, paths))
 
 
+def cutflow_l1nano(spark: SparkSession, root: str) -> DataFrame:
+    """Hardware-format events per dataset: ``start``, the emulated AXO and CICADA working
+    points (v4 AXONominal in hardware units, 2024 CICADAMedium) and zero bias, each counted
+    independently."""
+    ev = l1nano(spark, root)
+    thresholds = read_table(spark, root, THRESHOLDS)
+    sels = [("L1_AXO_Nominal", emulated_axo(ev, thresholds, "L1_AXO_Nominal", "v4")),
+            ("L1_CICADA_Medium", emulated_cicada(ev, thresholds, "L1_CICADA_Medium", "2024")),
+            ("L1_ZeroBias", SEL.stored_bit(ev, "L1_ZeroBias"))]
+    return _cutflow(ev, sels)
+
+
 def threshold_table(spark: SparkSession, root: str, is_l1nano: bool = False,
                     versions: list[str] | None = None) -> DataFrame:
     return _threshold_table(read_table(spark, root, THRESHOLDS), is_l1nano, versions)
@@ -124,3 +136,20 @@ SELECT dataset, 'start' AS selection, count(*) AS n_events FROM ev GROUP BY data
 THRESHOLD_TABLE_SQL = """
 SELECT detector, CAST(version AS VARCHAR) AS version, seed, CAST(threshold AS DOUBLE) AS cut FROM score_thresholds
 """
+
+
+def _above_sql(score: str, seed: str, version: str, column: str) -> str:
+    x = value_sql(score)
+    return (f"{x} IS NOT NULL AND NOT isnan({x}) AND {x} > (SELECT {column} FROM score_thresholds "
+            f"WHERE seed = '{seed}' AND CAST(version AS VARCHAR) = '{version}')")
+
+
+CUTFLOW_L1NANO_SQL = f"""
+WITH ev AS ({DISTINCT_L1NANO})
+SELECT dataset, 'start' AS selection, count(*) AS n_events FROM ev GROUP BY dataset
+UNION ALL SELECT dataset, 'L1_AXO_Nominal', count(*) FILTER (WHERE {_above_sql('axol1tl_v4_AXOScore', 'AXONominal', 'v4', 'hw_threshold')})
+FROM ev GROUP BY dataset
+UNION ALL SELECT dataset, 'L1_CICADA_Medium', count(*) FILTER (WHERE {_above_sql('CICADA2024_CICADAScore', 'CICADAMedium', '2024', 'threshold')})
+FROM ev GROUP BY dataset
+UNION ALL SELECT dataset, 'L1_ZeroBias', count(*) FILTER (WHERE {bit('L1_ZeroBias')}) FROM ev GROUP BY dataset
+"""
