@@ -102,3 +102,18 @@ def test_two_d_repeats_a_scalar_against_each_object(jets):
     out = fill(jets, [("DST_A", stored_bit(jets, "DST_A"))], [h]).hists
     rows = sorted((r["bin_x"], r["bin_y"], r["n"]) for r in out.collect())
     assert rows == [(3, 3, 1), (3, 5, 1)]      # event 1: score 12.5 against pts 30.5 and 50
+
+
+def test_positions_match_a_window_numbering_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from trigscope.operators.positions import positions
+
+    # Made-up rows: group "hot" holds 80% of them, so it must span several tasks.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 100003).alias("k"))
+    got = positions(df, ["g"], ["k"], "p", partitions=9)
+    ref = df.withColumn("p", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).cast("int"))
+    assert got.count() == 20000
+    assert got.exceptAll(ref.select(*got.columns)).count() == 0
