@@ -91,6 +91,7 @@ SAVED_CASES = [
     ("baseline_comparison", saved.baseline_comparison, saved.BASELINE_COMPARISON_SQL),
     ("dataset_overlay", saved.dataset_overlay, saved.DATASET_OVERLAY_SQL),
     ("hist_rebin_2d", saved.hist_rebin_2d, saved.HIST_REBIN_2D_SQL),
+    ("request_coverage", saved.request_coverage, saved.REQUEST_COVERAGE_SQL),
 ]
 
 

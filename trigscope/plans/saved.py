@@ -167,6 +167,26 @@ def purity_curve(spark: SparkSession, root: str) -> DataFrame:
                          pur.alias("purity"), lo.alias("err_lo"), hi.alias("err_hi"))
 
 
+REQUEST_SCHEMA = "struct<triggers: array<string>, histograms: array<string>>"
+
+
+def request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved run and requested histogram: saved content rows, and how many of the
+    requested triggers have any content for it.  Requests are parsed on the executors; a
+    histogram requested but never saved shows zero rows."""
+    runs = _runs(spark, root).select("run_id", "dataset", "module",
+                                     F.from_json("request", REQUEST_SCHEMA).alias("r"))
+    wanted = runs.select("run_id", "dataset", "module", F.col("r.triggers").alias("triggers"),
+                         F.explode(F.array_distinct(F.coalesce(F.col("r.histograms"), F.array().cast("array<string>"))))
+                         .alias("hist"))
+    hists = read_table(spark, root, "saved_hists").select("run_id", "hist", "trigger")
+    per_trigger = hists.groupBy("run_id", "hist", "trigger").agg(F.count(F.lit(1)).alias("n"))
+    j = wanted.join(per_trigger, ["run_id", "hist"], "left")
+    return j.groupBy("run_id", "dataset", "module", "hist").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count_if(F.array_contains(F.col("triggers"), F.col("trigger"))).cast("bigint").alias("n_requested_triggers_saved"))
+
+
 def _cutflows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "saved_cutflows").dropDuplicates(["run_id", "selection"])
 
@@ -423,3 +443,14 @@ SELECT run_id, trigger, hist, object,
        sum(sumw) AS sumw, sum(sumw2) AS sumw2
 FROM c JOIN ax USING (hist) WHERE bin_y IS NOT NULL GROUP BY ALL
 """
+
+REQUEST_COVERAGE_SQL = """
+WITH r AS (SELECT run_id, dataset, module, CAST(json_extract(request, '$.triggers') AS VARCHAR[]) AS triggers,
+                  CAST(json_extract(request, '$.histograms') AS VARCHAR[]) AS histograms FROM hist_runs),
+w AS (SELECT DISTINCT run_id, dataset, module, triggers, unnest(histograms) AS hist FROM r),
+t AS (SELECT run_id, hist, trigger, count(*) AS n FROM saved_hists GROUP BY ALL)
+SELECT w.run_id, w.dataset, w.module, w.hist, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE list_contains(w.triggers, t.trigger)) AS BIGINT) AS n_requested_triggers_saved
+FROM w LEFT JOIN t ON t.run_id = w.run_id AND t.hist = w.hist
+GROUP BY w.run_id, w.dataset, w.module, w.hist
+"""
