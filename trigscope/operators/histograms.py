@@ -30,8 +30,6 @@ from ..session import checkpoint_root
 from ..sources.tables import EVENT_KEY, distinct_events
 
 VALUES = T.ArrayType(T.DoubleType())
-ENTRY = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
-ENTRIES = T.ArrayType(ENTRY)
 FILL = T.StructType([T.StructField("h", T.IntegerType()), T.StructField("bx", T.IntegerType()),
                      T.StructField("by", T.IntegerType())])
 START = "start"
@@ -79,54 +77,68 @@ def empty_fills() -> Column:
 
 @dataclass(frozen=True)
 class Hist:
-    """One histogram: its name and axes, and per event either ``values`` (1D) or
-    ``entries`` ``array<struct<x, y>>`` (2D)."""
+    """One histogram: its name and axes, and the per-event ``values`` of its x
+    variable (and ``y_values`` of its y variable for 2D)."""
 
     name: str
     x_axis: Axis
-    values: Values | None = None
-    entries: Column | None = None
+    values: Values
     y_axis: Axis | None = None
+    y_values: Values | None = None
+    aligned: bool = False
     object: str | None = None
 
     @staticmethod
     def one_d(name: str, axis: Axis, values: Values, object: str | None = None) -> "Hist":
-        return Hist(name, axis, values=values, object=object)
+        return Hist(name, axis, values, object=object)
 
     @staticmethod
     def two_d(name: str, x_axis: Axis, xs: Values, y_axis: Axis, ys: Values, aligned: bool = False,
               object: str | None = None) -> "Hist":
-        """2D entries: ``aligned`` zips two variables of the same objects; otherwise every
+        """2D entries: ``aligned`` pairs two fields of the same objects; otherwise every
         x is paired with every y, which repeats an event scalar against each object."""
-        xa, ya = xs.array(), ys.array()
-        if aligned:
-            entries = F.transform(F.arrays_zip(xa.alias("x"), ya.alias("y")),
-                                  lambda e: F.struct(e["x"].cast("double").alias("x"),
-                                                     e["y"].cast("double").alias("y")))
-        else:
-            entries = let(ya, lambda yv: F.flatten(F.transform(xa, lambda a: F.transform(
-                yv, lambda b: F.struct(a.cast("double").alias("x"), b.cast("double").alias("y"))))))
-        return Hist(name, x_axis, entries=entries, y_axis=y_axis, object=object)
+        return Hist(name, x_axis, xs, y_axis, ys, aligned, object)
 
     def _fill(self, index: int, x: Column, y: Column | None = None) -> Column:
-        return F.struct(F.lit(index).alias("h"), self.x_axis.bin(x.cast("double")).alias("bx"),
-                        (self.y_axis.bin(y.cast("double")) if y is not None else F.lit(None).cast("int")).alias("by"))
+        bx = self.x_axis.bin(x.cast("double"))
+        if y is None:
+            by = F.lit(None).cast("int")
+        else:
+            # an entry needs both values: a null on either side nulls bx, and the entry is dropped
+            bx = F.when(y.isNotNull(), bx)
+            by = self.y_axis.bin(y.cast("double"))
+        return F.struct(F.lit(index).alias("h"), bx.alias("bx"), by.alias("by"))
 
     def fills(self, index: int) -> Column:
         """``array<struct<h, bx, by>>`` of this histogram's fills for one event.
 
         A null value bins to null; :func:`fill` drops those after exploding.
+        Scalars are binned with plain expressions; objects in one ``transform``.
         """
-        v = self.values
-        if v is not None and v.scalar is not None:
-            return F.when(v.scalar.isNull(), empty_fills()).otherwise(F.array(self._fill(index, v.scalar)))
-        if v is not None:
-            field = v.field
-            fills = F.transform(v.objects, lambda o: self._fill(index, o[field] if field else o))
-            return F.coalesce(fills, empty_fills())
-        entries = F.coalesce(self.entries.cast(ENTRIES), F.array().cast(ENTRIES))
-        kept = F.filter(entries, lambda e: e["x"].isNotNull() & e["y"].isNotNull())
-        return F.transform(kept, lambda e: self._fill(index, e["x"], e["y"]))
+        xv, yv = self.values, self.y_values
+        if yv is None:
+            if xv.scalar is not None:
+                return F.when(xv.scalar.isNull(), empty_fills()).otherwise(F.array(self._fill(index, xv.scalar)))
+            return F.coalesce(F.transform(xv.objects, lambda o: self._fill(index, _field(o, xv.field))), empty_fills())
+        if xv.scalar is not None and yv.scalar is not None:
+            return F.when(xv.scalar.isNull() | yv.scalar.isNull(), empty_fills()).otherwise(
+                F.array(self._fill(index, xv.scalar, yv.scalar)))
+        if xv.scalar is not None:
+            return F.when(xv.scalar.isNull(), empty_fills()).otherwise(F.coalesce(F.transform(
+                yv.objects, lambda o: self._fill(index, xv.scalar, _field(o, yv.field))), empty_fills()))
+        if yv.scalar is not None:
+            return F.when(yv.scalar.isNull(), empty_fills()).otherwise(F.coalesce(F.transform(
+                xv.objects, lambda o: self._fill(index, _field(o, xv.field), yv.scalar)), empty_fills()))
+        if self.aligned:
+            return F.coalesce(F.transform(xv.objects, lambda o: self._fill(
+                index, _field(o, xv.field), _field(o, yv.field))), empty_fills())
+        # two independent object arrays: every x with every y
+        return F.coalesce(let(yv.array(), lambda ys: F.flatten(F.transform(xv.array(), lambda a: F.transform(
+            ys, lambda b: self._fill(index, a, b))))), empty_fills())
+
+
+def _field(o: Column, field: str | None) -> Column:
+    return o[field] if field else o
 
 
 @dataclass
