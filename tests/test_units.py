@@ -117,3 +117,20 @@ def test_positions_match_a_window_numbering_with_a_hot_group(spark):
     ref = df.withColumn("p", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).cast("int"))
     assert got.count() == 20000
     assert got.exceptAll(ref.select(*got.columns)).count() == 0
+
+
+def test_pull_fit_recovers_a_known_gaussian_and_refuses_too_few_pulls():
+    import numpy as np
+    import pandas as pd
+
+    from trigscope.operators.pullfit import _gauss, fit_pulls, gaussian_least_squares
+
+    x = np.linspace(-4, 4, 25)
+    p, err = gaussian_least_squares(x, _gauss(x, 2.0, 0.3, 1.2), np.array([1.0, 0.0, 1.0]))
+    assert p == pytest.approx([2.0, 0.3, 1.2], abs=1e-6)
+    few = fit_pulls(pd.DataFrame({"dataset": "d", "trigger": "t", "pull": [1.0, 1.0, 2.0, float("nan")]}))
+    assert few[["amplitude", "mu", "sigma", "mu_err", "sigma_err"]].isna().all().all()
+    # made-up pulls drawn from a unit normal: the fitted mean and width land near 0 and 1
+    pulls = np.random.default_rng(5).normal(0.0, 1.0, 2000)
+    got = fit_pulls(pd.DataFrame({"dataset": "d", "trigger": "t", "pull": pulls})).iloc[0]
+    assert abs(got.mu) < 0.15 and abs(got.sigma - 1.0) < 0.15 and got.mu_err > 0

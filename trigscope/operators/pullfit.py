@@ -7,6 +7,7 @@ module is shipped to Python workers by value, so executors need no install.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -87,5 +88,5 @@ def fit_pulls(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 
-
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["*"]))
+# Ship this module to Python workers by value, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
