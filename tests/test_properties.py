@@ -90,3 +90,39 @@ def test_saved_study_reads_back_what_it_computed(spark, folder):
     assert all(r["module"] == "default" and len(r["run_label"]) == 15 for r in summary.values())
     flow = selections.cutflow(spark, folder).groupBy("dataset").count().collect()
     assert {d: r["n_cutflow_rows"] for d, r in summary.items()} == {r["dataset"]: r["count"] for r in flow}
+
+
+def test_studies_refuse_requests_the_events_cannot_serve(spark, folder):
+    from trigscope.plans.request import Request
+
+    with pytest.raises(ValueError, match="trigger bit DST_PFScouting_NoSuchPath"):
+        studies.study_default(spark, folder, Request(triggers=("DST_PFScouting_NoSuchPath",)))
+    with pytest.raises(ValueError, match="collection NoSuchJet"):
+        studies.study_default(spark, folder, Request(objects={"l1": ("NoSuchJet",)}))
+    with pytest.raises(ValueError, match="trigger bit L1_NoSuchOrthogonal"):
+        studies.study_efficiency(spark, folder, Request(module="efficiency", orthogonal_trigger="L1_NoSuchOrthogonal"))
+
+
+def test_a_yaml_request_drives_a_study(spark, folder):
+    import yaml
+    from pyspark.sql import functions as F
+
+    from trigscope.plans.request import Request
+
+    # A made-up request in the YAML layout analysts write.
+    text = """
+    dataset_name: scout_2024F
+    module: default
+    triggers: [DST_PFScouting_ZeroBias]
+    objects: {l1: [L1Jet]}
+    histograms_1d:
+      per_event: [ht]
+      per_object_type: [mult]
+    unknown_option: ignored
+    """
+    req = Request.from_dict(yaml.safe_load(text))
+    assert req.triggers == ("DST_PFScouting_ZeroBias",) and req.objects == {"l1": ("L1Jet",)}
+    out = studies.study_default(spark, folder, req)
+    assert {r["hist"] for r in out.select("hist").distinct().collect()} == {"l1_ht", "L1Jet_mult"}
+    assert out.filter(F.col("trigger") != "DST_PFScouting_ZeroBias").count() == 0
+    assert {r["dataset"] for r in out.select("dataset").distinct().collect()} == {"scout_2024F"}

@@ -52,8 +52,15 @@ def _default_hists(ev: DataFrame, req: Request) -> list[Hist]:
     return hists_1d(ev, req)
 
 
-def _prepared(spark: SparkSession, root: str) -> DataFrame:
-    return O.with_cleaned(scouting(spark, root), ("L1Jet", "L1EG"))
+def _requested(ev: DataFrame, req: Request) -> DataFrame:
+    """The events of the request's datasets (all datasets when it names none)."""
+    if req.dataset_name:
+        return ev.filter(F.col("dataset").isin(list(req.dataset_name)))
+    return ev
+
+
+def _prepared(spark: SparkSession, root: str, req: Request) -> DataFrame:
+    return O.with_cleaned(_requested(scouting(spark, root), req), ("L1Jet", "L1EG"))
 
 
 def study_default(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
@@ -61,7 +68,7 @@ def study_default(spark: SparkSession, root: str, req: Request | None = None) ->
     req = req or Request()
     ev = scouting(spark, root)
     validate(ev, req)
-    ev = _prepared(spark, root)
+    ev = _prepared(spark, root, req)
     sels = [(p, SEL.stored_bit(ev, p)) for p in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
     return saved.select(*HIST_COLUMNS)
@@ -72,7 +79,7 @@ def study_efficiency(spark: SparkSession, root: str, req: Request | None = None)
     req = req or Request(module="efficiency", triggers=EFFICIENCY_PROBES)
     ev = scouting(spark, root)
     validate(ev, req, extra_paths=(req.orthogonal_trigger,))
-    ev = _prepared(spark, root)
+    ev = _prepared(spark, root, req)
     o = req.orthogonal_trigger
     sels = [(o, SEL.stored_bit(ev, o))] + [(SEL.orthogonal_label(o, t), SEL.orthogonal(ev, o, t)) for t in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
@@ -84,7 +91,7 @@ def study_purity(spark: SparkSession, root: str, req: Request | None = None) ->
     req = req or Request(module="purity", triggers=PURITY_TRIGGERS)
     ev = scouting(spark, root)
     validate(ev, req)
-    ev = _prepared(spark, root)
+    ev = _prepared(spark, root, req)
     sels = []
     for t in req.triggers:
         bit = SEL.stored_bit(ev, t)
@@ -99,7 +106,7 @@ def emulated_trigger_study(spark: SparkSession, root: str) -> DataFrame:
     ev = scouting(spark, root)
     validate(ev, req)
     thresholds = read_table(spark, root, THRESHOLDS)
-    ev = _prepared(spark, root)
+    ev = _prepared(spark, root, req)
     sels = [(p, emulated_axo(ev, thresholds, p, req.axo_version_trig) if "AXO" in p else SEL.stored_bit(ev, p))
             for p in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
@@ -171,7 +178,7 @@ def save_results(spark: SparkSession, root: str) -> DataFrame:
     req = Request()
     ev = scouting(spark, root)
     validate(ev, req)
-    ev = _prepared(spark, root)
+    ev = _prepared(spark, root, req)
     sels = [(p, SEL.stored_bit(ev, p)) for p in req.triggers]
     _, paths = run_study(spark, ev, req, sels, _default_hists(ev, req))
     h = spark.read.parquet(paths["hists"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_hist_rows"))
