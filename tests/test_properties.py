@@ -126,3 +126,19 @@ def test_a_yaml_request_drives_a_study(spark, folder):
     assert {r["hist"] for r in out.select("hist").distinct().collect()} == {"l1_ht", "L1Jet_mult"}
     assert out.filter(F.col("trigger") != "DST_PFScouting_ZeroBias").count() == 0
     assert {r["dataset"] for r in out.select("dataset").distinct().collect()} == {"scout_2024F"}
+
+
+def test_a_file_limit_keeps_the_events_of_the_first_files(spark, folder):
+    from trigscope.plans import files
+    from trigscope.plans.common import scouting
+    from trigscope.plans.request import Request
+
+    ev = scouting(spark, folder)
+    limited = studies.requested_events(spark, folder, ev, Request(n_files=1))
+    got = {r["dataset"]: r["n"] for r in limited.select("dataset", "run", "luminosityBlock", "event").distinct()
+           .groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).collect()}
+    online = {r["dataset"] for r in ev.select("dataset").distinct().collect()}
+    want = {r["dataset"]: r["n_events"] for r in files.limit_files(spark, folder, n=1).collect()
+            if r["dataset"] in online and r["n_events"] > 0}
+    assert want and got == want
+    assert studies.requested_events(spark, folder, ev, Request()).count() == ev.count()

@@ -22,6 +22,7 @@ from ..operators import selections as SEL
 from ..operators.histograms import Hist, fill, values_of
 from ..session import new_output_dir
 from ..sources import results as R
+from ..sources.manifests import manifest_files
 from ..sources.tables import read_table
 from .common import l1nano, scouting
 from .request import Request, hists_1d, validate
@@ -52,15 +53,21 @@ def _default_hists(ev: DataFrame, req: Request) -> list[Hist]:
     return hists_1d(ev, req)
 
 
-def _requested(ev: DataFrame, req: Request) -> DataFrame:
-    """The events of the request's datasets (all datasets when it names none)."""
+def requested_events(spark: SparkSession, root: str, ev: DataFrame, req: Request) -> DataFrame:
+    """The events a request covers: its datasets (all when it names none) and, when
+    ``n_files`` is not -1, only events read from each dataset's first n manifest files."""
     if req.dataset_name:
-        return ev.filter(F.col("dataset").isin(list(req.dataset_name)))
+        ev = ev.filter(F.col("dataset").isin(list(req.dataset_name)))
+    if req.n_files >= 0:
+        files = (manifest_files(read_table(spark, root, "manifests")).filter(F.col("file_pos") < req.n_files)
+                 .select(F.col("path").alias("source_file")).distinct())
+        # At most n files per dataset: a bounded list, broadcast to the scan.
+        ev = ev.join(F.broadcast(files), "source_file", "left_semi")
     return ev
 
 
 def _prepared(spark: SparkSession, root: str, req: Request) -> DataFrame:
-    return O.with_cleaned(_requested(scouting(spark, root), req), ("L1Jet", "L1EG"))
+    return O.with_cleaned(requested_events(spark, root, scouting(spark, root), req), ("L1Jet", "L1EG"))
 
 
 def study_default(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
