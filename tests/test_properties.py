@@ -142,3 +142,20 @@ def test_a_file_limit_keeps_the_events_of_the_first_files(spark, folder):
             if r["dataset"] in online and r["n_events"] > 0}
     assert want and got == want
     assert studies.requested_events(spark, folder, ev, Request()).count() == ev.count()
+
+
+def test_request_options_select_format_and_emulation(spark, folder):
+    from trigscope.plans.request import Request
+
+    req = Request(is_l1nano=True, triggers=("L1_AXO_Nominal", "L1_ZeroBias"), use_axo_emulated_score=True,
+                  histograms_1d={"per_event": ("axo_score",)})
+    via_request = (studies.study_default(spark, folder, req)
+                   .select("dataset", "trigger", "hist", "bin_x", "sumw"))
+    direct = (studies.l1nano_score_study(spark, folder)
+              .filter(F.col("trigger").isin("L1_AXO_Nominal", "L1_ZeroBias") & (F.col("hist") == "axo_score_v4"))
+              .select("dataset", "trigger", "hist", "bin_x", "sumw"))
+    assert direct.count() > 0
+    assert sorted(via_request.collect()) == sorted(direct.collect())
+    with pytest.raises(ValueError, match="CICADA 2025 score|trigger bit"):
+        studies.study_default(spark, folder, Request(triggers=("DST_PFScouting_CICADAMedium",),
+                                                     use_cicada_emulated_score=True, cicada_version_trig="2025"))

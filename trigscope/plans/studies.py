@@ -66,17 +66,47 @@ def requested_events(spark: SparkSession, root: str, ev: DataFrame, req: Request
     return ev
 
 
+def _raw_events(spark: SparkSession, root: str, req: Request) -> DataFrame:
+    """The event table of the request's format: hardware-format events when ``is_l1nano``."""
+    return l1nano(spark, root) if req.is_l1nano else scouting(spark, root)
+
+
 def _prepared(spark: SparkSession, root: str, req: Request) -> DataFrame:
-    return O.with_cleaned(requested_events(spark, root, scouting(spark, root), req), ("L1Jet", "L1EG"))
+    ev = requested_events(spark, root, _raw_events(spark, root, req), req)
+    return O.with_cleaned(ev, ("L1Jet", "L1EG"))
+
+
+def selection(spark: SparkSession, root: str, ev: DataFrame, req: Request, path: str) -> Column:
+    """The predicate of one trigger path under a request: AXO (CICADA) paths are emulated
+    from the score when the request says so, every other path is its stored bit."""
+    if req.use_axo_emulated_score and "AXO" in path:
+        return emulated_axo(ev, read_table(spark, root, THRESHOLDS), path, req.axo_version_trig)
+    if req.use_cicada_emulated_score and "CICADA" in path:
+        return emulated_cicada(ev, read_table(spark, root, THRESHOLDS), path, req.cicada_version_trig)
+    return SEL.stored_bit(ev, path)
+
+
+def _checked(spark: SparkSession, root: str, req: Request, extra_paths: tuple[str, ...] = ()) -> DataFrame:
+    """Validate the request against the events' columns (no data is read), then prepare the events."""
+    raw = _raw_events(spark, root, req)
+    validate(raw, req, extra_paths)
+    missing = []
+    if req.use_axo_emulated_score and any("AXO" in p for p in (*req.triggers, *extra_paths)):
+        if not S.has_axo_score(raw, req.axo_version_trig):
+            missing.append(f"AXO {req.axo_version_trig} score")
+    if req.use_cicada_emulated_score and any("CICADA" in p for p in (*req.triggers, *extra_paths)):
+        if not S.has_cicada_score(raw, req.cicada_version_trig):
+            missing.append(f"CICADA {req.cicada_version_trig} score")
+    if missing:
+        raise ValueError("request uses what the events lack: " + ", ".join(missing))
+    return _prepared(spark, root, req)
 
 
 def study_default(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
     """Cutflow and the request's histograms under each trigger, saved under dataset and run label."""
     req = req or Request()
-    ev = scouting(spark, root)
-    validate(ev, req)
-    ev = _prepared(spark, root, req)
-    sels = [(p, SEL.stored_bit(ev, p)) for p in req.triggers]
+    ev = _checked(spark, root, req)
+    sels = [(p, selection(spark, root, ev, req, p)) for p in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
     return saved.select(*HIST_COLUMNS)
 
@@ -84,24 +114,23 @@ def study_default(spark: SparkSession, root: str, req: Request | None = None) ->
 def study_efficiency(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
     """Histograms for the orthogonal trigger and for its overlap with each probe (plain probes are not filled)."""
     req = req or Request(module="efficiency", triggers=EFFICIENCY_PROBES)
-    ev = scouting(spark, root)
-    validate(ev, req, extra_paths=(req.orthogonal_trigger,))
-    ev = _prepared(spark, root, req)
     o = req.orthogonal_trigger
-    sels = [(o, SEL.stored_bit(ev, o))] + [(SEL.orthogonal_label(o, t), SEL.orthogonal(ev, o, t)) for t in req.triggers]
+    ev = _checked(spark, root, req, extra_paths=(o,))
+    ortho = selection(spark, root, ev, req, o)
+    sels = [(o, ortho)] + [(SEL.orthogonal_label(o, t), ortho & selection(spark, root, ev, req, t))
+                           for t in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
     return saved.select(*HIST_COLUMNS)
 
 
 def study_purity(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
-    """Histograms for each trigger and for its events that no conventional L1 bit took."""
+    """Histograms for each trigger and for its events that no conventional L1 bit took; the
+    same predicate of the trigger (stored or emulated) serves both selections."""
     req = req or Request(module="purity", triggers=PURITY_TRIGGERS)
-    ev = scouting(spark, root)
-    validate(ev, req)
-    ev = _prepared(spark, root, req)
+    ev = _checked(spark, root, req)
     sels = []
     for t in req.triggers:
-        bit = SEL.stored_bit(ev, t)
+        bit = selection(spark, root, ev, req, t)
         sels += [(t, bit), (SEL.pure_label(t), SEL.pure(ev, t, bit))]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
     return saved.select(*HIST_COLUMNS)
@@ -109,15 +138,7 @@ def study_purity(spark: SparkSession, root: str, req: Request | None = None) ->
 
 def emulated_trigger_study(spark: SparkSession, root: str) -> DataFrame:
     """The default study with the AXO paths replaced by the v4 score above their working points."""
-    req = Request(use_axo_emulated_score=True, axo_version_trig="v4")
-    ev = scouting(spark, root)
-    validate(ev, req)
-    thresholds = read_table(spark, root, THRESHOLDS)
-    ev = _prepared(spark, root, req)
-    sels = [(p, emulated_axo(ev, thresholds, p, req.axo_version_trig) if "AXO" in p else SEL.stored_bit(ev, p))
-            for p in req.triggers]
-    saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*HIST_COLUMNS)
+    return study_default(spark, root, Request(use_axo_emulated_score=True, axo_version_trig="v4"))
 
 
 def l1nano_score_study(spark: SparkSession, root: str) -> DataFrame:
@@ -183,10 +204,8 @@ def purity_study_curves(spark: SparkSession, root: str,
 def save_results(spark: SparkSession, root: str) -> DataFrame:
     """Run the default study for every dataset and save each as a run; one summary row per saved run."""
     req = Request()
-    ev = scouting(spark, root)
-    validate(ev, req)
-    ev = _prepared(spark, root, req)
-    sels = [(p, SEL.stored_bit(ev, p)) for p in req.triggers]
+    ev = _checked(spark, root, req)
+    sels = [(p, selection(spark, root, ev, req, p)) for p in req.triggers]
     _, paths = run_study(spark, ev, req, sels, _default_hists(ev, req))
     h = spark.read.parquet(paths["hists"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_hist_rows"))
     c = spark.read.parquet(paths["cutflow"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_cutflow_rows"))
