@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import objects as O
 from ..functions.axes import AXES, Axis, circular_bin, variable_bin
 from ..operators import observables as V
-from ..operators.histograms import Hist, field_values, fill
+from ..operators.histograms import Hist, fill
 from ..sources.candidates import candidates
 from ..sources.tables import EVENT_KEY, distinct_events
 from .common import DEFAULT_TRIGGERS, scouting, stored_selections

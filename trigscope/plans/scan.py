@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +11,6 @@ from ..operators import pullfit as PF
 from ..session import new_output_dir
 from ..sources.candidates import candidates as _candidates
 from ..sources.candidates import dataset_triggers
-from ..sources.tables import read_table
 from .common import scouting
 from .pairs import emu_pairs
 

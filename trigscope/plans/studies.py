@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from ..functions import objects as O
 from ..functions import scores as S
-from ..functions.axes import AXES, Axis, score_axis
+from ..functions.axes import AXES, score_axis
 from ..operators import curves as C
 from ..operators import observables as V
 from ..operators import selections as SEL
 from ..operators.histograms import Hist, fill, values_of
-from ..session import new_output_dir
 from ..sources import results as R
 from ..sources.manifests import manifest_files
 from ..sources.tables import read_table
