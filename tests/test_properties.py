@@ -159,3 +159,16 @@ def test_request_options_select_format_and_emulation(spark, folder):
     with pytest.raises(ValueError, match="CICADA 2025 score|trigger bit"):
         studies.study_default(spark, folder, Request(triggers=("DST_PFScouting_CICADAMedium",),
                                                      use_cicada_emulated_score=True, cicada_version_trig="2025"))
+
+
+def test_a_study_fills_the_requests_2d_histograms_in_the_same_pass(spark, folder):
+    from trigscope.plans.request import Request
+
+    spec = {"x_category": "per_object_type", "x_var": "ht", "y_category": "per_event", "y_var": "axo_score"}
+    req = Request(objects={"l1": ("L1Jet",)}, histograms_1d={"per_object_type": ("ht",)}, histograms_2d=(spec,))
+    out = studies.study_default(spark, folder, req)
+    assert "bin_y" in out.columns
+    two_d = out.filter(F.col("hist") == "L1Jet_ht_axo_score_v4").select(
+        "dataset", "trigger", "hist", "bin_x", "bin_y", F.col("sumw").cast("bigint").alias("n"))
+    assert sorted(two_d.collect()) == sorted(histograms.hist_2d(spark, folder).collect())
+    assert out.filter((F.col("hist") == "L1Jet_ht") & F.col("bin_y").isNotNull()).count() == 0

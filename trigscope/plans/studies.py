@@ -24,7 +24,7 @@ from ..sources import results as R
 from ..sources.manifests import manifest_files
 from ..sources.tables import read_table
 from .common import l1nano, scouting
-from .request import Request, hists_1d, validate
+from .request import Request, hists_1d, hists_2d, validate
 from .histograms import hist_1d_sql
 from .selections import CONVENTIONAL_L1_SQL, THRESHOLDS, emulated_axo, emulated_cicada
 from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, KEY, bin_sql, bit, kept_sql, value_sql
@@ -49,7 +49,13 @@ def run_study(spark: SparkSession, events: DataFrame, req: Request, selections:
 
 
 def _default_hists(ev: DataFrame, req: Request) -> list[Hist]:
-    return hists_1d(ev, req)
+    """Every histogram the request asks for, 1D and 2D, filled in the same pass."""
+    return hists_1d(ev, req) + hists_2d(ev, req)
+
+
+def _columns(req: Request) -> list[str]:
+    """Output columns of a study: ``bin_y`` joins them when the request has 2D histograms."""
+    return HIST_COLUMNS if not req.histograms_2d else [*HIST_COLUMNS[:4], "bin_y", *HIST_COLUMNS[4:]]
 
 
 def requested_events(spark: SparkSession, root: str, ev: DataFrame, req: Request) -> DataFrame:
@@ -107,7 +113,7 @@ def study_default(spark: SparkSession, root: str, req: Request | None = None) ->
     ev = _checked(spark, root, req)
     sels = [(p, selection(spark, root, ev, req, p)) for p in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*HIST_COLUMNS)
+    return saved.select(*_columns(req))
 
 
 def study_efficiency(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
@@ -119,7 +125,7 @@ def study_efficiency(spark: SparkSession, root: str, req: Request | None = None)
     sels = [(o, ortho)] + [(SEL.orthogonal_label(o, t), ortho & selection(spark, root, ev, req, t))
                            for t in req.triggers]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*HIST_COLUMNS)
+    return saved.select(*_columns(req))
 
 
 def study_purity(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
@@ -132,7 +138,7 @@ def study_purity(spark: SparkSession, root: str, req: Request | None = None) ->
         bit = selection(spark, root, ev, req, t)
         sels += [(t, bit), (SEL.pure_label(t), SEL.pure(ev, t, bit))]
     saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*HIST_COLUMNS)
+    return saved.select(*_columns(req))
 
 
 def emulated_trigger_study(spark: SparkSession, root: str) -> DataFrame:
