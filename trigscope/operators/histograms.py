@@ -3,11 +3,12 @@
 Each histogram contributes, per event, an array of zero or more entries (an
 event scalar is one entry, a collection variable one per object, a 2D
 histogram one per aligned (x, y) couple).  All entries of all histograms are
-concatenated into one compact ``array<struct<h, bx, by>>`` per event, and the
-selections an event passes into one bitmask.  The plan is then
+concatenated into one ``array<bigint>`` per event (each fill packs the
+histogram index and its bins into one long), and the selections an event
+passes into one bitmask.  The plan is then
 
-    scan -> derive (fills, mask) -> distinct events -> inline
-         -> hash aggregate by (group, mask, h, bx, by)    [partial + final]
+    scan -> derive (fills, mask) -> distinct events -> explode
+         -> hash aggregate by (group, mask, packed fill)  [partial + final]
          -> expand mask to labels -> aggregate by label  [tiny]
 
 so the big aggregate runs once whatever the number of selections, and the
@@ -30,8 +31,12 @@ from ..session import checkpoint_root
 from ..sources.tables import EVENT_KEY, distinct_events
 
 VALUES = T.ArrayType(T.DoubleType())
-FILL = T.StructType([T.StructField("h", T.IntegerType()), T.StructField("bx", T.IntegerType()),
-                     T.StructField("by", T.IntegerType())])
+# A fill is packed into one bigint: 21 bits each for the histogram index, bin_x + 1 and
+# bin_y + 2 (0 when there is no y).  Eight bytes per entry keep the de-duplicating
+# shuffle small and make the aggregation key a single long.
+FIELD_BITS = 21
+FIELD_MASK = (1 << FIELD_BITS) - 1
+MAX_BINS = FIELD_MASK - 2
 START = "start"
 MAX_SELECTIONS = 62
 
@@ -72,7 +77,22 @@ def field_values(arr: Column, field: str) -> Values:
 
 
 def empty_fills() -> Column:
-    return F.array().cast(T.ArrayType(FILL))
+    return F.array().cast(T.ArrayType(T.LongType()))
+
+
+def pack(index: int, bx: Column, by: Column | None = None) -> Column:
+    """The packed fill of histogram ``index`` at bins (bx, by); null when bx is null."""
+    code = F.lit(index << (2 * FIELD_BITS)).cast("bigint") + (bx.cast("bigint") + 1) * F.lit(1 << FIELD_BITS)
+    return code if by is None else code + by.cast("bigint") + 2
+
+
+def unpack(code: Column) -> tuple[Column, Column, Column]:
+    """(histogram index, bin_x, bin_y) of a packed fill; bin_y is null for 1D."""
+    h = F.shiftright(code, 2 * FIELD_BITS).cast("int")
+    bx = (F.shiftright(code, FIELD_BITS).bitwiseAND(F.lit(FIELD_MASK)) - 1).cast("int")
+    low = code.bitwiseAND(F.lit(FIELD_MASK))
+    by = F.when(low != 0, low - 2).cast("int")
+    return h, bx, by
 
 
 @dataclass(frozen=True)
@@ -102,15 +122,12 @@ class Hist:
     def _fill(self, index: int, x: Column, y: Column | None = None) -> Column:
         bx = self.x_axis.bin(x.cast("double"))
         if y is None:
-            by = F.lit(None).cast("int")
-        else:
-            # an entry needs both values: a null on either side nulls bx, and the entry is dropped
-            bx = F.when(y.isNotNull(), bx)
-            by = self.y_axis.bin(y.cast("double"))
-        return F.struct(F.lit(index).alias("h"), bx.alias("bx"), by.alias("by"))
+            return pack(index, bx)
+        # an entry needs both values: a null on either side nulls the fill, which is dropped
+        return pack(index, F.when(y.isNotNull(), bx), self.y_axis.bin(y.cast("double")))
 
     def fills(self, index: int) -> Column:
-        """``array<struct<h, bx, by>>`` of this histogram's fills for one event.
+        """``array<bigint>`` of this histogram's packed fills for one event.
 
         A null value bins to null; :func:`fill` drops those after exploding.
         Scalars are binned with plain expressions; objects in one ``transform``.
@@ -177,7 +194,12 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
         raise ValueError(f"repeated selection labels in {labels}")
     if len(selections) + 1 > MAX_SELECTIONS:
         raise ValueError(f"at most {MAX_SELECTIONS - 1} selections per fill")
-    k = len(selections)
+    if len(hists) + 1 > FIELD_MASK:
+        raise ValueError(f"at most {FIELD_MASK - 1} histograms per fill")
+    for h in hists:
+        for axis in (h.x_axis, h.y_axis):
+            if axis is not None and axis.bins > MAX_BINS:
+                raise ValueError(f"axis {axis.name} of {h.name} has more than {MAX_BINS} bins")
     mask = _mask(selections, start=cutflow)
     # A plain OR (a null term is as good as false in a filter), so that stored-bit
     # tests reach the Parquet reader as one pushed predicate.
@@ -185,7 +207,8 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     parts = [h.fills(i) for i, h in enumerate(hists)]
     fills = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else empty_fills())
     if cutflow:
-        counter = F.array(F.struct(F.lit(-1).alias("h"), F.lit(0).alias("bx"), F.lit(None).cast("int").alias("by")))
+        # one counter entry per event, under the index after the last histogram
+        counter = F.array(pack(len(hists), F.lit(0)))
         fills = F.when(F.coalesce(any_sel, F.lit(False)), F.concat(fills, counter)).otherwise(counter)
         base = events
     else:
@@ -194,8 +217,10 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     derived = base.select(*group, *key_cols, mask.alias("_sel"), fills.alias("_fills"))
     if key:
         derived = distinct_events(derived, tuple(key_cols))
-    per_mask = (derived.select(*group, "_sel", F.inline("_fills")).filter(F.col("bx").isNotNull())
-                .groupBy(*group, "_sel", "h", "bx", "by").agg(F.count(F.lit(1)).alias("n")))
+    codes = (derived.select(*group, "_sel", F.explode("_fills").alias("_code")).filter(F.col("_code").isNotNull())
+             .groupBy(*group, "_sel", "_code").agg(F.count(F.lit(1)).alias("n")))
+    h, bx, by = unpack(F.col("_code"))
+    per_mask = codes.select(*group, "_sel", h.alias("h"), bx.alias("bx"), by.alias("by"), "n")
     if materialize:
         checkpoint_root(per_mask.sparkSession)
         per_mask = per_mask.checkpoint()
@@ -208,7 +233,8 @@ def expand(per_mask: DataFrame, labels: list[str], hists: list[Hist], group: tup
     k = len(labels)
     sel_index = F.explode(F.array(*[F.when((F.col("_sel").bitwiseAND(F.lit(1 << i).cast("bigint"))) != 0, F.lit(i))
                                     for i in range(k)])) if k else F.explode(F.array().cast("array<int>"))
-    hist_rows = (per_mask.filter(F.col("h") >= 0)
+    counter = len(hists)
+    hist_rows = (per_mask.filter(F.col("h") < F.lit(counter))
                  .select(*group, "h", "bx", "by", "n", sel_index.alias("s"))
                  .filter(F.col("s").isNotNull())
                  .groupBy(*group, "s", "h", "bx", "by").agg(F.sum("n").alias("n"))
@@ -220,7 +246,7 @@ def expand(per_mask: DataFrame, labels: list[str], hists: list[Hist], group: tup
                          F.col("n").cast("bigint").alias("n")))
     flow = None
     if cutflow:
-        counts = per_mask.filter(F.col("h") == -1)
+        counts = per_mask.filter(F.col("h") == F.lit(counter))
         sums = [F.sum("n").alias("c_start")] + [
             F.sum(F.when((F.col("_sel").bitwiseAND(F.lit(1 << i).cast("bigint"))) != 0, F.col("n")).otherwise(0)).alias(f"c_{i}")
             for i in range(k)]
