@@ -53,11 +53,13 @@ def cicada_score(spark: SparkSession, root: str, version: str = "2024") -> DataF
 
 
 def event_ht(spark: SparkSession, root: str) -> DataFrame:
+    """Scalar pt sum of all online jets per event, uncleaned."""
     ev = scouting(spark, root)
     return distinct_events(ev.select(*ID, V.event_ht(ev, "scouting").alias("ht")))
 
 
 def event_met(spark: SparkSession, root: str) -> DataFrame:
+    """Missing transverse momentum of every event of both formats."""
     parts = []
     for source, level, ev in (("scouting", "scouting", scouting(spark, root)), ("l1nano", "full_reco", l1nano(spark, root))):
         parts.append(distinct_events(ev.select(*ID, F.lit(source).alias("source"),
@@ -66,12 +68,14 @@ def event_met(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_mult(spark: SparkSession, root: str) -> DataFrame:
+    """Object counts per event over the hardware (in time) and online collection lists, uncleaned."""
     ev = scouting(spark, root)
     return distinct_events(ev.select(*ID, V.event_mult(ev, "l1").alias("l1_mult"),
                                      V.event_mult(ev, "scouting").alias("scouting_mult")))
 
 
 def event_sum_pt(spark: SparkSession, root: str) -> DataFrame:
+    """Summed pt per event over the hardware (in time) and online collection lists, uncleaned."""
     ev = scouting(spark, root)
     return distinct_events(ev.select(*ID, V.event_sum_pt(ev, "l1").alias("l1_pt"),
                                      V.event_sum_pt(ev, "scouting").alias("scouting_pt")))
@@ -105,12 +109,14 @@ def _per_collection(ev: DataFrame, names: tuple[str, ...], make) -> DataFrame:
 
 
 def collection_ht(spark: SparkSession, root: str) -> DataFrame:
+    """pt sum of each cleaned collection per event, 0 when nothing is kept."""
     ev = scouting(spark, root)
     out = _per_collection(ev, O.SCOUTING_CLEANED, lambda n: O.pt_sum(O.cleaned(ev, n, ["pt"])))
     return out.withColumnRenamed("v", "ht")
 
 
 def collection_mult(spark: SparkSession, root: str) -> DataFrame:
+    """Number of kept objects of each cleaned collection per event."""
     ev = scouting(spark, root)
     out = _per_collection(ev, O.SCOUTING_CLEANED, lambda n: O.count(O.cleaned(ev, n, ["pt"])))
     return out.withColumnRenamed("v", "mult")

@@ -12,6 +12,7 @@ from .common import l1nano, scouting
 
 
 def manifest_load(spark: SparkSession, root: str) -> DataFrame:
+    """File list of each dataset from the JSON manifests, numbered by first appearance."""
     return M.manifest_files(read_table(spark, root, "manifests"))
 
 

@@ -36,6 +36,7 @@ def hist_slice(spark: SparkSession, root: str, trigger: str = "DST_PFScouting_AX
 
 
 def hist_rebin(spark: SparkSession, root: str, factors: dict[str, int] | None = None) -> DataFrame:
+    """Merge k adjacent bins of saved 1D histograms, k per histogram by exact name."""
     return C.rebin_1d(_contents(spark, root), _axes(spark, root), REBIN_FACTORS if factors is None else factors)
 
 
@@ -72,6 +73,7 @@ def hist_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hist_density(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised density and error of every in-range bin of saved 1D histograms."""
     d = C.densities(_dense(spark, root), GROUP)
     return d.select(*GROUP, "bin_x", "density", "err")
 

@@ -101,6 +101,7 @@ def fit_background(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_crystal_ball_signal(spark: SparkSession, root: str) -> DataFrame:
+    """Signal-plus-background fit per window with the fixed double-sided Crystal Ball signal."""
     return _scan(spark, root).select(*SCAN_COLUMNS)
 
 
@@ -110,6 +111,7 @@ def fit_gaussian_signal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def local_significance(spark: SparkSession, root: str) -> DataFrame:
+    """q = 2 (nll_b - nll_sb), clamped at 0, and z = sqrt(q) per window."""
     res = _scan(spark, root)
     q = F.when(F.col("nll_sb").isNotNull(), F.greatest(F.lit(0.0), F.lit(2.0) * (F.col("nll_b") - F.col("nll_sb"))))
     return res.select(*KEY, q.alias("q"), F.sqrt(q).alias("z"))
@@ -120,6 +122,7 @@ def _pull(s, s_err):
 
 
 def yield_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Signed pull s / s_err of the fitted signal yield per window."""
     res = _scan(spark, root)
     return res.select(*KEY, _pull(F.col("s"), F.col("s_err")).alias("pull"))
 
@@ -143,11 +146,13 @@ def asimov_with_error(s, b, sigma_b):
 
 
 def asimov_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Expected discovery significance per window from the fitted signal and background yields."""
     res = _scan(spark, root)
     return res.select(*KEY, asimov(F.col("s"), F.col("b")).alias("z"))
 
 
 def asimov_with_uncertainty(spark: SparkSession, root: str) -> DataFrame:
+    """Expected significance per window with the fitted background error as its uncertainty."""
     res = _scan(spark, root)
     return res.select(*KEY, asimov_with_error(F.col("s"), F.col("b"), F.col("b_err")).alias("z"))
 

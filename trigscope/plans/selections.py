@@ -49,12 +49,14 @@ def emulated_cicada(ev: DataFrame, thresholds: DataFrame, path: str, version: st
 
 def emulate_axo_trigger(spark: SparkSession, root: str, path: str = "DST_PFScouting_AXONominal",
                         version: str = "v4") -> DataFrame:
+    """Events whose AXO score is strictly above the path's working point."""
     ev = scouting(spark, root)
     return _passing(ev, emulated_axo(ev, read_table(spark, root, THRESHOLDS), path, version))
 
 
 def emulate_cicada_trigger(spark: SparkSession, root: str, path: str = "L1_CICADA_Medium",
                            version: str = "2024") -> DataFrame:
+    """Hardware-format events whose CICADA score is strictly above the path's working point."""
     ev = l1nano(spark, root)
     return _passing(ev, emulated_cicada(ev, read_table(spark, root, THRESHOLDS), path, version))
 
@@ -98,6 +100,7 @@ def cutflow_l1nano(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_table(spark: SparkSession, root: str, is_l1nano: bool = False,
                     versions: list[str] | None = None) -> DataFrame:
+    """Working points per detector version, in hardware units for AXO on hardware-format events."""
     return _threshold_table(read_table(spark, root, THRESHOLDS), is_l1nano, versions)
 
 
