@@ -134,3 +134,15 @@ def test_pull_fit_recovers_a_known_gaussian_and_refuses_too_few_pulls():
     pulls = np.random.default_rng(5).normal(0.0, 1.0, 2000)
     got = fit_pulls(pd.DataFrame({"dataset": "d", "trigger": "t", "pull": pulls})).iloc[0]
     assert abs(got.mu) < 0.15 and abs(got.sigma - 1.0) < 0.15 and got.mu_err > 0
+
+
+def test_a_hot_group_of_copies_counts_once(spark):
+    from trigscope.sources.tables import distinct_events
+
+    # Made-up rows: event 7 is copied 600 times, spread over every partition, among 400 single events.
+    rows = [("d", 1, 1, 7, 3.5)] * 600 + [("d", 1, 2, i, float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "dataset string, run int, luminosityBlock int, event bigint, x double")
+    df = df.repartition(9)
+    out = distinct_events(df)
+    assert out.count() == 401
+    assert out.filter((F.col("luminosityBlock") == 1) & (F.col("event") == 7)).count() == 1

@@ -25,8 +25,8 @@ def flatten_candidates(chunks: DataFrame) -> DataFrame:
     """
     triggers = candidate_triggers(chunks)
     keep = ["chunk_id", "dataset"] + [f"{p}{t}" for t in triggers for p in (MASS_PREFIX, "e_pt_", "mu_pt_")]
-    # Copies of a chunk are whole-row equal: one exchange on the id, then a hash distinct.
-    unique = chunks.select(*keep).repartition("chunk_id").distinct()
+    # Copies of a chunk are whole-row equal: a hash distinct collapses them map-side first.
+    unique = chunks.select(*keep).distinct()
     per_trigger = F.array(*[
         F.struct(F.lit(t).alias("trigger"),
                  F.arrays_zip(F.col(f"{MASS_PREFIX}{t}").alias("e_mu_mass"), F.col(f"e_pt_{t}").alias("e_pt"),

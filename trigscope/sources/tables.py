@@ -24,17 +24,19 @@ def distinct_events(df: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFram
 
     Rows with the same key are whole-row copies, so every value derived from them
     is equal as well, and dropping repeated rows of the projected columns keeps
-    exactly one row per key.  The rows are shuffled once, hashed on the key only,
-    and each task drops its repeats with a hash aggregate: copies are rare, so a
-    map-side pre-aggregation would only add work, and picking one row per key
-    with ``first()`` would sort whenever the projection holds arrays.  Call this
-    after projecting the columns (or derived values) a job needs, so the shuffle
-    carries only those.
+    exactly one row per key.  That is a hash aggregate over the projected columns
+    with a map-side partial step: copies collapse inside each task before the
+    shuffle, so even a group of copies holding a large share of all rows reaches
+    the reducers as at most one row per task.  (Picking one row per key with
+    ``first()`` would sort whenever the projection holds arrays; shuffling on the
+    key alone would send every copy of a hot group to one task.)  Call this after
+    projecting the columns (or derived values) a job needs, so the shuffle carries
+    only those.
     """
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"projection lacks the event key column(s) {missing}")
-    return df.repartition(*key).distinct()
+    return df.distinct()
 
 
 def spread(df: DataFrame) -> DataFrame:
