@@ -76,6 +76,9 @@ def limit_files(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     ev = (scouting(spark, root).select("source_file", *EVENT_KEY)
           .unionByName(l1nano(spark, root).select("source_file", *EVENT_KEY)))
     chosen = files.select("dataset", F.col("path").alias("source_file"))
+    if n >= 0:
+        # at most n files per dataset: a bounded list, so the events are not shuffled on their file
+        chosen = F.broadcast(chosen)
     n_ev = (ev.join(chosen, "source_file").select("dataset", *EVENT_KEY).distinct()
             .groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events")))
     return n_files.join(n_ev, "dataset", "left").select(
