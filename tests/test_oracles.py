@@ -53,6 +53,7 @@ EVENT_CASES = [
     ("threshold_table", selections.threshold_table, selections.THRESHOLD_TABLE_SQL),
     ("count_above", scan.count_above, scan.COUNT_ABOVE_SQL),
     ("mass_spectrum", scan.mass_spectrum, scan.MASS_SPECTRUM_SQL),
+    ("fit_background", scan.fit_background, scan.FIT_BACKGROUND_SQL),
     ("manifest_build", files.manifest_build, files.MANIFEST_BUILD_SQL),
     ("full_reco_observables", events.full_reco_observables, events.FULL_RECO_OBSERVABLES_SQL),
     ("cutflow_l1nano", selections.cutflow_l1nano, selections.CUTFLOW_L1NANO_SQL),

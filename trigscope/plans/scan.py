@@ -266,3 +266,39 @@ SELECT p.dataset, p.trigger, w.hyp, w.lo, w.hi,
         AND c.m >= w.lo AND c.m <= w.hi) AS n_candidates
 FROM p, w
 """
+
+# Background-only fit restated: window sums, then the slope by bisection of the monotone
+# mean equation (100 halvings of [-10, 0]) in a recursive CTE, and the closed-form NLL.
+_MEAN_U_SQL = ("CASE WHEN abs({a} * w) < 1e-6 THEN w / 2 + {a} * w * w / 12 "
+               "ELSE w / (1 - exp(-{a} * w)) - 1 / {a} END")
+FIT_BACKGROUND_SQL = f"""
+WITH RECURSIVE c AS (SELECT dataset, trigger, m FROM ({_CANDIDATES_SQL}) WHERE NOT isnan(m)),
+p AS ({_PRESENT_SQL}),
+h AS (SELECT CAST(hyp AS INTEGER) AS hyp, 15.0 + 85.0 * hyp / 99 AS mass FROM range(100) t(hyp)),
+win AS (SELECT hyp, mass - 4.0 * ({_W[0]!r} * mass * mass + {_W[1]!r} * mass + {_W[2]!r}) AS lo,
+               mass + 4.0 * ({_W[0]!r} * mass * mass + {_W[1]!r} * mass + {_W[2]!r}) AS hi FROM h),
+s AS (SELECT p.dataset, p.trigger, win.hyp, win.hi - win.lo AS w,
+             count(c.m) AS n, coalesce(sum(c.m - win.lo), 0) AS su
+      FROM p CROSS JOIN win LEFT JOIN c ON c.dataset = p.dataset AND c.trigger = p.trigger
+           AND c.m >= win.lo AND c.m <= win.hi
+      GROUP BY ALL),
+bis AS (SELECT dataset, trigger, hyp, w, n, su, CAST(-10.0 AS DOUBLE) AS a_lo, CAST(0.0 AS DOUBLE) AS a_hi, 0 AS it
+        FROM s WHERE n > 0
+        UNION ALL
+        SELECT dataset, trigger, hyp, w, n, su,
+               CASE WHEN {_MEAN_U_SQL.format(a='((a_lo + a_hi) / 2)')} < su / n THEN (a_lo + a_hi) / 2 ELSE a_lo END,
+               CASE WHEN {_MEAN_U_SQL.format(a='((a_lo + a_hi) / 2)')} < su / n THEN a_hi ELSE (a_lo + a_hi) / 2 END,
+               it + 1
+        FROM bis WHERE it < 100),
+fit AS (SELECT dataset, trigger, hyp, w, n, su,
+               CASE WHEN su / n >= w / 2 THEN 0.0
+                    WHEN su / n <= {_MEAN_U_SQL.format(a='(-10.0)')} THEN -10.0
+                    ELSE (a_lo + a_hi) / 2 END AS a
+        FROM bis WHERE it = 100),
+nll AS (SELECT *, CASE WHEN abs(a * w) < 1e-3 THEN -ln(w) - a * w / 2 - (a * w) * (a * w) / 24
+                       ELSE ln(a / (exp(a * w) - 1)) END AS cterm FROM fit)
+SELECT s.dataset, s.trigger, s.hyp, s.n, nll.a AS slope,
+       nll.n - nll.n * ln(nll.n) - nll.n * nll.cterm - nll.a * nll.su AS nll_b,
+       CASE WHEN s.n > 0 THEN 'ok' ELSE 'empty' END AS status
+FROM s LEFT JOIN nll USING (dataset, trigger, hyp)
+"""
