@@ -47,15 +47,23 @@ def file_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
-    """Per dataset: listed files, files read, files skipped and distinct events read; skips never fail."""
-    census = _census(spark, root)
-    report = census.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("n_listed"), F.count_if(F.col("status") == "ok").alias("n_read"))
+    """Per dataset: listed files, files read, files skipped and distinct events read; skips never fail.
+
+    The run writes three tables in a fresh folder: ``files`` (the census), ``events``
+    (the distinct events read from usable files) and ``skipped`` (one row per missing
+    or unreadable file with its status); the summary is computed from what was written.
+    """
+    out = new_output_dir(spark, "tolerant_scan")
+    _census(spark, root).write.parquet(out + "/files")
+    census = spark.read.parquet(out + "/files")
     ok = census.filter(F.col("status") == "ok").select("dataset", F.col("path").alias("source_file"))
     ev = (scouting(spark, root).select("source_file", *EVENT_KEY)
           .unionByName(l1nano(spark, root).select("source_file", *EVENT_KEY)))
-    read = ev.join(ok, "source_file").select("dataset", *EVENT_KEY).distinct()
-    n_ev = read.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events"))
+    ev.join(ok, "source_file").select("dataset", *EVENT_KEY).distinct().write.parquet(out + "/events")
+    census.filter(F.col("status") != "ok").select("dataset", "path", "status").write.parquet(out + "/skipped")
+    report = census.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n_listed"), F.count_if(F.col("status") == "ok").alias("n_read"))
+    n_ev = spark.read.parquet(out + "/events").groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events"))
     return report.join(n_ev, "dataset", "left").select(
         "dataset", F.col("n_listed").cast("bigint"), F.col("n_read").cast("bigint"),
         (F.col("n_listed") - F.col("n_read")).cast("bigint").alias("n_skipped"),
