@@ -146,3 +146,35 @@ def test_a_hot_group_of_copies_counts_once(spark):
     out = distinct_events(df)
     assert out.count() == 401
     assert out.filter((F.col("luminosityBlock") == 1) & (F.col("event") == 7)).count() == 1
+
+
+def test_significance_formulas_and_their_domains(spark):
+    from trigscope.plans.scan import _pull, _z, asimov, asimov_with_error
+
+    # made-up yields: (s, b, sigma_b, nll_b, nll_sb)
+    rows = [(10.0, 100.0, 0.0, 50.0, 45.5), (10.0, 100.0, 5.0, 50.0, 50.2), (-5.0, 100.0, 3.0, 1.0, 1.0),
+            (5.0, 0.0, 1.0, None, None), (-120.0, 100.0, 2.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "s double, b double, sb double, nb double, nsb double")
+    got = df.select(asimov(F.col("s"), F.col("b")).alias("z0"),
+                    asimov_with_error(F.col("s"), F.col("b"), F.col("sb")).alias("z1"),
+                    _pull(F.col("s"), F.col("sb")).alias("pull"),
+                    _z(F.col("nb"), F.col("nsb")).alias("z")).collect()
+
+    def z0(s, b):
+        return math.sqrt(2 * ((s + b) * math.log(1 + s / b) - s))
+
+    def z1(s, b, sb):
+        v = sb * sb
+        return math.sqrt(2 * ((s + b) * math.log((s + b) * (b + v) / (b * b + (s + b) * v))
+                              - b * b / v * math.log(1 + v * s / (b * (b + v)))))
+
+    assert got[0]["z0"] == pytest.approx(z0(10, 100), rel=1e-12)
+    assert got[0]["z1"] == pytest.approx(z0(10, 100), rel=1e-12)        # no uncertainty: same as z0
+    assert got[1]["z1"] == pytest.approx(z1(10, 100, 5), rel=1e-12)
+    assert got[1]["z1"] < got[1]["z0"]                                   # an uncertainty lowers it
+    assert got[0]["z"] == pytest.approx(3.0)                             # sqrt(2 * 4.5)
+    assert got[1]["z"] == 0.0                                            # a worse fit clamps to 0
+    assert got[2]["pull"] == pytest.approx(-5 / 3)                       # pulls keep their sign
+    assert got[0]["pull"] is None                                        # zero error: no pull
+    assert got[3]["z0"] is None and got[3]["z1"] is None and got[3]["z"] is None  # b = 0, empty window
+    assert got[4]["z0"] is None                                          # s + b <= 0
