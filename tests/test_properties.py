@@ -172,3 +172,23 @@ def test_a_study_fills_the_requests_2d_histograms_in_the_same_pass(spark, folder
         "dataset", "trigger", "hist", "bin_x", "bin_y", F.col("sumw").cast("bigint").alias("n"))
     assert sorted(two_d.collect()) == sorted(histograms.hist_2d(spark, folder).collect())
     assert out.filter((F.col("hist") == "L1Jet_ht") & F.col("bin_y").isNotNull()).count() == 0
+
+
+def test_2d_marginals_equal_the_1d_histograms_of_the_same_events(spark, folder):
+    from trigscope.plans.request import Request
+
+    req = Request(objects={"l1": ("L1Jet",)}, diobject_pairings={"l1": (("L1Jet", "L1EG"),)},
+                  histograms_1d={"per_object": ("pt",), "per_diobject_pair": ("mass",)},
+                  objects_max_i={"L1Jet": 4})
+    one_d = {(r["dataset"], r["trigger"], r["hist"], r["bin_x"]): int(r["sumw"])
+             for r in studies.study_default(spark, folder, req).collect()}
+
+    def marginal(df, hist_1d):
+        rows = df.groupBy("dataset", "trigger", "hist", "bin_x").agg(F.sum("n").alias("n")).collect()
+        return {(r["dataset"], r["trigger"], hist_1d(r["hist"]), r["bin_x"]): r["n"] for r in rows}
+
+    pair = marginal(histograms.hist_2d_pair_pair(spark, folder), lambda h: "L1Jet_L1EG_mass")
+    assert pair and pair == {k: v for k, v in one_d.items() if k[2] == "L1Jet_L1EG_mass"}
+    ranks = marginal(histograms.hist_2d_rank_rank(spark, folder), lambda h: h.split("_pt_")[0] + "_pt")
+    assert ranks and ranks == {k: v for k, v in one_d.items() if k[2].startswith("L1Jet_") and k[2].endswith("_pt")
+                               and k[2] != "L1Jet_pt"}
