@@ -192,3 +192,16 @@ def test_2d_marginals_equal_the_1d_histograms_of_the_same_events(spark, folder):
     ranks = marginal(histograms.hist_2d_rank_rank(spark, folder), lambda h: h.split("_pt_")[0] + "_pt")
     assert ranks and ranks == {k: v for k, v in one_d.items() if k[2].startswith("L1Jet_") and k[2].endswith("_pt")
                                and k[2] != "L1Jet_pt"}
+
+
+def test_purity_stays_within_bounds(spark, data_root):
+    pur = saved.purity_curve(spark, os.path.join(data_root, "sf0.1"))
+    assert pur.count() > 0
+    assert pur.filter((F.col("k") > F.col("n")) | (F.col("purity") < 0) | (F.col("purity") > 100)).count() == 0
+    direct = studies.purity_study_curves(spark, os.path.join(data_root, "sf0.01"))
+    assert direct.filter(F.col("k") > F.col("n")).count() == 0
+    overall = {(r["dataset"], r["trigger"]): r["n"] for r in direct.filter(F.col("bin_x") == -2).collect()}
+    per_bin = {(r["dataset"], r["trigger"]): r["n"] for r in
+               direct.filter(F.col("bin_x") != -2).groupBy("dataset", "trigger").agg(F.sum("n").alias("n")).collect()}
+    # the overall figure counts events with a null score too, so it is never below the per-bin total
+    assert all(overall[k] >= n for k, n in per_bin.items())
