@@ -76,9 +76,9 @@ def _raw_events(spark: SparkSession, root: str, req: Request) -> DataFrame:
     return l1nano(spark, root) if req.is_l1nano else scouting(spark, root)
 
 
-def _prepared(spark: SparkSession, root: str, req: Request) -> DataFrame:
-    ev = requested_events(spark, root, _raw_events(spark, root, req), req)
-    return O.with_cleaned(ev, ("L1Jet", "L1EG"))
+def _prepared(spark: SparkSession, root: str, req: Request, raw: DataFrame | None = None) -> DataFrame:
+    raw = _raw_events(spark, root, req) if raw is None else raw
+    return O.with_cleaned(requested_events(spark, root, raw, req), ("L1Jet", "L1EG"))
 
 
 def selection(spark: SparkSession, root: str, ev: DataFrame, req: Request, path: str) -> Column:
@@ -104,7 +104,7 @@ def _checked(spark: SparkSession, root: str, req: Request, extra_paths: tuple[st
             missing.append(f"CICADA {req.cicada_version_trig} score")
     if missing:
         raise ValueError("request uses what the events lack: " + ", ".join(missing))
-    return _prepared(spark, root, req)
+    return _prepared(spark, root, req, raw)
 
 
 def study_default(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
