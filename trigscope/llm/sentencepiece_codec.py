@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from trigscope.llm.batches import by_bytes, read_documents
@@ -215,7 +216,7 @@ def encode_and_decode(docs: DataFrame, model_path: str | None = None, text: str
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*piece.columns, lists, pa.array(decoded, pa.string())], names=[*columns, "ids", "decoded"])
 
-    schema = docs.schema.add("ids", "array<int>").add("decoded", "string")
+    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
     return docs.mapInArrow(run, schema)
 
 

@@ -224,6 +224,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), run, f"doc_id {kind}, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array([grammar_of(model).score(text) < threshold for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(lambda batches: map(run, by_bytes(batches)), docs.schema)
+
+
 def held_out() -> F.Column:
     """A fifth of all documents, by a checksum of doc_id, that no model here learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
