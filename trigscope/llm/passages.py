@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,8 @@ from trigscope.llm.batches import by_bytes, written
 from trigscope.llm.rolling import BYTE_VALUES, PrefixHash, sliding_min
 
 BLOCK_BYTES = 1 << 20
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 LAST_ID = np.iinfo(np.int64).max
-SHORT = np.uint64((1 << 40) - 1)
 
 # Different passages in order of appearance -> for each of their windows, whether it occurred earlier.
 Matcher = Callable[["PassageSet"], np.ndarray]
@@ -51,30 +51,48 @@ class Repeats:
     symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]  # texts -> their symbols in a row, offsets of the texts
     kind: type  # NumPy type of a symbol: np.uint8 for bytes, np.uint64 for hashes
 
+    def values(self, symbols: np.ndarray) -> np.ndarray:
+        return BYTE_VALUES[symbols] if self.kind is np.uint8 else symbols
+
 
 @dataclass
 class PassageSet:
     """Passages with their symbols one after the other; passage i has ``count[i]`` windows."""
 
+    rule: Repeats
     anchor: np.ndarray
     digest: np.ndarray
     doc_id: np.ndarray
     start: np.ndarray  # first window's position in its block
     count: np.ndarray
-    loops: np.ndarray  # whether the anchor's gram occurs in it more than once
+    loops: np.ndarray  # whether the anchor's gram occurs more than once
     symbols: np.ndarray
-    window: int
+
+    @property
+    def length(self) -> np.ndarray:
+        return self.count + self.rule.window - 1
 
     @property
     def offsets(self) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(self.count + self.window - 1)])
+        return np.concatenate([[0], np.cumsum(self.length)])
+
+    @classmethod
+    def received(cls, rule: Repeats, doc_id: np.ndarray, start: np.ndarray, count: np.ndarray, symbols: np.ndarray) -> PassageSet:
+        """Passages as a bucket gets them: anchors and digests follow from the symbols."""
+        found = cls(rule, start, start, doc_id, start.astype(np.int64), count.astype(np.int64), start, symbols)
+        begin = found.offsets[:-1]
+        hashes = PrefixHash(rule.values(symbols))
+        grams = np.full(len(symbols), np.iinfo(np.uint64).max, np.uint64)
+        inside = spans(begin, found.length - rule.gram + 1)  # grams that don't run into the next passage
+        grams[inside] = hashes.grams(rule.gram)[inside]
+        found.anchor = np.minimum.reduceat(grams, begin)
+        found.loops = np.add.reduceat(grams == np.repeat(found.anchor, found.length), begin, dtype=np.int32) > 1
+        found.digest = hashes.ranges(begin, found.offsets[1:])
+        return found
 
     def take(self, rows: np.ndarray) -> PassageSet:
-        return PassageSet(*(getattr(self, f)[rows] for f in FIELDS), self.symbols[spans(self.offsets[rows], self.count[rows] + self.window - 1)], self.window)
-
-
-FIELDS = {"anchor": np.uint64, "digest": np.uint64, "doc_id": np.int64, "start": np.int64, "count": np.int64, "loops": np.uint8}
-PASSAGES = "bucket int, block long, " + ", ".join(f"{f} binary" for f in [*FIELDS, "symbols"])
+        fields = (getattr(self, f)[rows] for f in ("anchor", "digest", "doc_id", "start", "count", "loops"))
+        return PassageSet(self.rule, *fields, self.symbols[spans(self.offsets[rows], self.length[rows])])
 
 
 def spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -88,7 +106,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
         for number, piece in enumerate(by_bytes(batches, budget=BLOCK_BYTES)):
             piece = pa.RecordBatch.from_arrays([pa.concat_arrays([c]) for c in piece.columns], names=piece.schema.names)
             sink = pa.BufferOutputStream()
@@ -109,7 +127,7 @@ def unpack(docs: bytes) -> tuple[pa.RecordBatch, np.ndarray, list[bytes]]:
 def passages(ids: np.ndarray, texts: list[bytes], rule: Repeats) -> PassageSet:
     """All passages of a block, in order of documents and positions."""
     symbols, offsets = rule.symbols(texts)
-    hashes = PrefixHash(BYTE_VALUES[symbols] if rule.kind is np.uint8 else symbols)
+    hashes = PrefixHash(rule.values(symbols))
     grams = hashes.grams(rule.gram)
     low = sliding_min(grams, rule.window - rule.gram + 1)
     whole = np.maximum(0, np.diff(offsets) - rule.window + 1)
@@ -118,12 +136,12 @@ def passages(ids: np.ndarray, texts: list[bytes], rule: Repeats) -> PassageSet:
     new = np.flatnonzero(np.concatenate([np.ones(min(1, len(at)), bool), (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])]))
     count = np.diff(np.concatenate([new, [len(at)]]))
     start = at[new]
-    loops = np.zeros(len(new), np.uint8)
+    loops = np.zeros(len(new), bool)
     if rule.within_document and len(new):
         inside = count + rule.window - rule.gram
         same = grams[spans(start, inside)] == np.repeat(anchor[new], inside)
-        loops = (np.add.reduceat(same, np.cumsum(inside) - inside, dtype=np.int32) > 1).astype(np.uint8)
-    return PassageSet(anchor[new], hashes.ranges(start, start + count + rule.window - 1), ids[doc[new]], start, count, loops, symbols, rule.window)
+        loops = np.add.reduceat(same, np.cumsum(inside) - inside, dtype=np.int32) > 1
+    return PassageSet(rule, anchor[new], hashes.ranges(start, start + count + rule.window - 1), ids[doc[new]], start, count, loops, symbols)
 
 
 def earliest(found: PassageSet, within_document: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -140,13 +158,13 @@ def earliest(found: PassageSet, within_document: bool) -> tuple[np.ndarray, np.n
     return np.sort(order[~copy]), np.sort(order[copy])
 
 
-def bucket_rows(found: PassageSet, rows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket = ((found.anchor[rows] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+def by_bucket(anchor: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Buckets that anchors belong to, with the anchors' places in order."""
+    bucket = ((anchor >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    for part in np.split(order, cuts):
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         if len(part):
-            yield int(bucket[part[0]]), rows[part]
+            yield int(bucket[part[0]]), part
 
 
 def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFrame:
@@ -159,69 +177,82 @@ def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFr
             found = passages(*unpack(docs)[1:], rule)
             anchor, place, times = np.unique(found.anchor, return_inverse=True, return_counts=True)
             np.add.at(times, place, found.loops)
-            found.anchor = anchor
-            out = {"bucket": [], "block": [], "anchors": [], "twice": []}
-            for bucket, rows in bucket_rows(found, np.arange(len(anchor)), buckets):
-                add(out, bucket=bucket, block=block, anchors=shortened(anchor[rows]), twice=np.packbits(times[rows] > 1).tobytes())
-            yield pa.RecordBatch.from_pydict(out, schema=ANCHORS)
+            rows = [(bucket, block, shortened(anchor[own]), np.packbits(times[own] > 1).tobytes()) for bucket, own in by_bucket(anchor, buckets)]
+            yield batch_of(rows, ANCHORS)
 
     def answer(group: pa.Table) -> pa.Table:
         parts = [lengthened(a) for a in group["anchors"].to_pylist()]
         anchor = np.concatenate(parts)
-        twice = np.concatenate([np.unpackbits(np.frombuffer(t, np.uint8), count=len(p)) for t, p in zip(group["twice"].to_pylist(), parts)])
+        again = np.concatenate([flags(twice, len(part)) for twice, part in zip(group["twice"].to_pylist(), parts)])
         order = np.argsort(anchor)
         same = anchor[order][1:] == anchor[order][:-1]
-        again = twice.astype(bool)
         again[order[1:][same]] = True
         again[order[:-1][same]] = True
-        cuts = np.cumsum([len(p) for p in parts])[:-1]
-        kept = [shortened(p[a]) for p, a in zip(parts, np.split(again, cuts))]
-        return pa.table({"block": group["block"], "bucket": group["bucket"], "anchors": pa.array(kept, pa.binary())})
+        said = [np.packbits(part).tobytes() for part in np.split(again, np.cumsum([len(p) for p in parts])[:-1])]
+        return pa.table({"block": group["block"], "bucket": group["bucket"], "again": pa.array(said, pa.binary())})
 
     asked = blocks.select("block", "docs").mapInArrow(send_anchors, "bucket int, block long, anchors binary, twice binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, anchors binary").where("length(anchors) > 0")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "anchors")).alias("answers"))
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, again binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "again")).alias("answers"))
 
     def send_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, docs, said in rows_of(batches, "block", "docs", "answers"):
             found = passages(*unpack(docs)[1:], rule)
+            again = {a["bucket"]: a["again"] for a in said}
+            anchor = np.unique(found.anchor)
+            repeated = np.zeros(len(anchor), bool)
+            for bucket, own in by_bucket(anchor, buckets):
+                repeated[own] = flags(again[bucket], len(own))
             first, _ = earliest(found, rule.within_document)
-            again = {a["bucket"]: lengthened(a["anchors"]) for a in said}
-            out = {name: [] for name in PASSAGE_SCHEMA.names}
-            for bucket, rows in bucket_rows(found, first, buckets):
-                rows = rows[np.isin(found.anchor[rows] & SHORT, again.get(bucket, np.zeros(0, np.uint64)))]
-                if len(rows):
-                    content = found.symbols[spans(found.start[rows], found.count[rows] + rule.window - 1)]
-                    add(out, bucket=bucket, block=block, symbols=content.tobytes(), **{f: getattr(found, f)[rows].tobytes() for f in FIELDS})
-            yield pa.RecordBatch.from_pydict(out, schema=PASSAGE_SCHEMA)
+            first = first[repeated[np.searchsorted(anchor, found.anchor[first])]]
+            rows = []
+            for bucket, own in by_bucket(found.anchor[first], buckets):
+                own = first[own]
+                text = found.symbols[spans(found.start[own], found.length[own])]
+                rows.append((bucket, block, found.doc_id[own].tobytes(), found.start[own].astype(np.int32).tobytes(), found.count[own].astype(np.int32).tobytes(), zstandard.compress(text.tobytes(), 3)))
+            yield batch_of(rows, PASSAGES)
 
     def decide(group: pa.Table) -> pa.Table:
-        sizes = [len(x) // 8 for x in group["start"].to_pylist()]
-        found = PassageSet(*(np.concatenate([np.frombuffer(x, kind) for x in group[f].to_pylist()]) for f, kind in FIELDS.items()), np.concatenate([np.frombuffer(x, rule.kind) for x in group["symbols"].to_pylist()]), rule.window)
-        block = np.repeat(group["block"].to_numpy(), sizes)
+        def joined(column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(group[column].to_pylist()), kind)
+
+        texts = b"".join(zstandard.decompress(t) for t in group["symbols"].to_pylist())
+        found = PassageSet.received(rule, joined("doc_id", np.int64), joined("start", np.int32), joined("count", np.int32), np.frombuffer(texts, rule.kind))
+        block = np.repeat(group["block"].to_numpy(), [len(x) // 8 for x in group["doc_id"].to_pylist()])
         first, copies = earliest(found, rule.within_document)
         # A passage alone under its anchor has nothing to be compared with, unless it repeats itself.
         _, number, share = np.unique(found.anchor[first], return_inverse=True, return_counts=True)
-        open_ = first[(share[number] > 1) | (found.loops[first] > 0)]
+        open_ = first[(share[number] > 1) | found.loops[first]]
         open_ = open_[np.lexsort((found.start[open_], block[open_], found.doc_id[open_]))]
         some = found.take(open_)
         seen = match(some) if len(open_) else np.zeros(0, bool)
-        places = spans(some.start, some.count)[seen]
-        owner = np.repeat(block[open_], some.count)[seen]
-        start = np.concatenate([found.start[copies], places])
-        count = np.concatenate([found.count[copies], np.ones(len(places), np.int64)])
-        owner = np.concatenate([block[copies], owner])
+        # Neighbouring windows of one passage become one run.
+        where = np.flatnonzero(seen)
+        passage = np.repeat(np.arange(len(open_)), some.count)[where]
+        new = np.flatnonzero(np.concatenate([np.ones(min(1, len(where)), bool), (np.diff(where) > 1) | (np.diff(passage) > 0)]))
+        start = np.concatenate([found.start[copies], spans(some.start, some.count)[where[new]]])
+        count = np.concatenate([found.count[copies], np.diff(np.concatenate([new, [len(where)]]))])
+        owner = np.concatenate([block[copies], block[open_][passage[new]]])
         order = np.argsort(owner, kind="stable")
-        cuts = np.flatnonzero(np.diff(owner[order])) + 1
-        parts = [p for p in np.split(order, cuts) if len(p)]
-        return pa.table({"block": pa.array([int(owner[p[0]]) for p in parts], pa.int64()), "windows": pa.array([np.stack([start[p], count[p]]).astype(np.int32).tobytes() for p in parts], pa.binary())})
+        parts = [p for p in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(p)]
+        return pa.Table.from_batches([batch_of([(int(owner[p[0]]), np.stack([start[p], count[p]]).astype(np.int32).tobytes()) for p in parts], WINDOWS)])
 
-    sent = blocks.select("block", "docs").join(answers, "block").mapInArrow(send_passages, PASSAGES)
+    sent = blocks.select("block", "docs").join(answers, "block").mapInArrow(send_passages, "bucket int, block long, doc_id binary, start binary, count binary, symbols binary")
     return sent.groupBy("bucket").applyInArrow(decide, "block long, windows binary")
 
 
 ANCHORS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("anchors", pa.binary()), ("twice", pa.binary())])
-PASSAGE_SCHEMA = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((f, pa.binary()) for f in [*FIELDS, "symbols"])])
+PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((f, pa.binary()) for f in ("doc_id", "start", "count", "symbols"))])
+WINDOWS = pa.schema([("block", pa.int64()), ("windows", pa.binary())])
+
+
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def flags(packed: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).astype(bool)
 
 
 def rows_of(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
@@ -231,11 +262,6 @@ def rows_of(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]
             yield tuple(batch.column(c)[i].as_py() for c in columns)
 
 
-def add(out: dict[str, list], **row) -> None:
-    for name, value in row.items():
-        out[name].append(value)
-
-
 def shortened(anchors: np.ndarray) -> bytes:
     """The 40 bits of each anchor that its bucket doesn't already tell."""
     return np.ascontiguousarray(anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()

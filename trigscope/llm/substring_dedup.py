@@ -71,8 +71,8 @@ def known_windows(found: PassageSet) -> np.ndarray:
     for number, (start, end) in enumerate(zip(ends, ends[1:])):
         automaton.add(-1 - number)  # a word of its own, so that no match runs over it
         known = [automaton.add(word) for word in words[start:end]]
-        seen.extend(known[found.window - 1 :])
-    return np.array(seen) >= found.window
+        seen.extend(known[found.rule.window - 1 :])
+    return np.array(seen) >= found.rule.window
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

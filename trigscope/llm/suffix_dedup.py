@@ -2,7 +2,8 @@
 
 Suffixes are put in order by a merge sort whose comparisons take logarithmic time:
 prefix polynomial hashes and a binary search find how far two suffixes agree, and the
-next byte decides.  Equal windows end up side by side and are then compared byte by byte, so a
+next byte decides.  Suffixes are dealt beforehand into classes that share an anchor, so
+each merge is short.  Equal windows end up side by side and are then compared byte by byte, so a
 collision of hashes can't remove anything.
 """
 
@@ -53,43 +54,58 @@ class SuffixOrder:
             out[same] = np.where(inside, self.text[a + last] < self.text[b + last], ties[same])
         return out
 
-    def sorted(self) -> np.ndarray:
-        """Merge sort of all suffixes; the merges of one width run together."""
-        n = len(self.start)
-        order, place, width = np.arange(n), np.arange(n), 1
-        while width < n:
-            run = place // width
+    def sorted(self, group: np.ndarray) -> np.ndarray:
+        """Merge sort of the suffixes of each group; all merges of one width run together."""
+        order = np.argsort(group, kind="stable")
+        place = np.arange(len(order))
+        new = np.concatenate([np.ones(min(1, len(order)), bool), np.diff(group[order]) != 0])
+        begin = np.flatnonzero(new)[np.cumsum(new) - 1]
+        size = np.diff(np.concatenate([np.flatnonzero(new), [len(order)]]))[np.cumsum(new) - 1]
+        width = 1
+        while len(at := np.flatnonzero(size > width)):
+            end, inside = begin[at] + size[at], place[at] - begin[at]
+            run = inside // width
             right = run % 2 == 1
-            low = np.minimum(np.where(right, run - 1, run + 1) * width, n)  # the run each suffix is merged with
-            high = np.minimum(low + width, n)
-            base = low.copy()
+            base = np.minimum(begin[at] + np.where(right, run - 1, run + 1) * width, end)  # the run each suffix is merged with
+            low, high = base.copy(), np.minimum(base + width, end)
             while len(open_ := np.flatnonzero(low < high)):
                 middle = (low[open_] + high[open_]) // 2
-                other = self.before(order[middle], order[open_], right[open_])
+                other = self.before(order[middle], order[at[open_]], right[open_])
                 low[open_] = np.where(other, middle + 1, low[open_])
                 high[open_] = np.where(other, high[open_], middle)
-            target = (run - right) * width + place % width + (low - base)
-            merged = np.empty_like(order)
-            merged[target] = order
+            merged = order.copy()
+            merged[begin[at] + (run - right) * width + inside % width + (low - base)] = order[at]
             order, width = merged, width * 2
         return order
 
 
+def anchor_classes(found: PassageSet, start: np.ndarray) -> np.ndarray:
+    """Number of the class of each window: only windows with one anchor at one distance can be equal."""
+    anchor = np.repeat(found.anchor, found.length)
+    grams = PrefixHash(found.rule.values(found.symbols)).grams(found.rule.gram)
+    places = np.flatnonzero(grams == anchor[: len(grams)])
+    distance = places[np.searchsorted(places, start)] - start
+    _, number = np.unique(found.anchor, return_inverse=True)
+    return np.repeat(number, found.count) * found.rule.window + distance
+
+
 def windows_of_earlier_documents(found: PassageSet) -> np.ndarray:
     """For each window, whether it also starts in a document with a smaller doc_id."""
     start = spans(found.offsets[:-1], found.count)
     doc_id = np.repeat(found.doc_id, found.count)
-    suffixes = SuffixOrder(found.symbols, start, found.window)
-    order = suffixes.sorted()
+    window = found.rule.window
+    group = anchor_classes(found, start)
+    suffixes = SuffixOrder(found.symbols, start, window)
+    order = suffixes.sorted(group)
     a, b = start[order[:-1]], start[order[1:]]
-    equal = suffixes.agreement(a, b) == found.window
-    for at in range(found.window):
+    equal = (suffixes.agreement(a, b) == window) & (np.diff(group[order]) == 0)
+    for at in range(window):
         equal &= found.symbols[a + at] == found.symbols[b + at]
-    group = np.concatenate([[0], np.cumsum(~equal)])
-    first = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, doc_id[order])
+    alike = np.concatenate([[0], np.cumsum(~equal)])
+    first = np.full(alike[-1] + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, alike, doc_id[order])
     seen = np.empty(len(start), bool)
-    seen[order] = doc_id[order] > first[group]
+    seen[order] = doc_id[order] > first[alike]
     return seen
 
 
