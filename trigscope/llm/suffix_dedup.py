@@ -2,8 +2,8 @@
 
 Suffixes are put in order by a merge sort whose comparisons take logarithmic time:
 prefix polynomial hashes and a binary search find how far two suffixes agree, and the
-next byte decides.  Suffixes are dealt beforehand into classes that share an anchor, so
-each merge is short.  Equal windows end up side by side and are then compared byte by byte, so a
+next byte decides.  Suffixes are dealt beforehand into classes that share an anchor and
+their outer bytes, so each merge is short.  Equal windows end up side by side and are then compared byte by byte, so a
 collision of hashes can't remove anything.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trigscope.llm.batches import read_documents
 from trigscope.llm.passages import PassageSet, Repeats, cut_repeats, removed_symbols, spans
-from trigscope.llm.rolling import BYTE_VALUES, PrefixHash
+from trigscope.llm.rolling import BYTE_VALUES, PrefixHash, mixed
 
 WINDOW_BYTES = 50
 HEAD = 8
@@ -33,14 +33,20 @@ class SuffixOrder:
 
     def agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common extension of positions a and b, up to the window."""
-        length = np.zeros(len(a), np.int64)
+        sums, scale = self.hashes.sums, self.hashes.inverse
+        whole = (sums[a + self.window] - sums[a]) * scale[a] == (sums[b + self.window] - sums[b]) * scale[b]
+        out = np.where(whole, self.window, 0)
+        rest = np.flatnonzero(~whole)
+        a, b, length = a[rest], b[rest], out[rest]
+        a_sum, a_scale, b_sum, b_scale = sums[a], scale[a], sums[b], scale[b]
         step = 1 << (self.window.bit_length() - 1)
-        while step:
+        while step and len(rest):
             tried = np.minimum(length + step, self.window)
-            equal = self.hashes.ranges(a, a + tried) == self.hashes.ranges(b, b + tried)
+            equal = (sums[a + tried] - a_sum) * a_scale == (sums[b + tried] - b_sum) * b_scale
             length = np.where(equal, tried, length)
             step >>= 1
-        return length
+        out[rest] = length
+        return out
 
     def before(self, x: np.ndarray, y: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Whether suffix x comes before suffix y; ``ties`` answers for equal ones."""
@@ -58,7 +64,7 @@ class SuffixOrder:
         """Merge sort of the suffixes of each group; all merges of one width run together."""
         order = np.argsort(group, kind="stable")
         place = np.arange(len(order))
-        new = np.concatenate([np.ones(min(1, len(order)), bool), np.diff(group[order]) != 0])
+        new = np.concatenate([np.ones(min(1, len(order)), bool), group[order[1:]] != group[order[:-1]]])
         begin = np.flatnonzero(new)[np.cumsum(new) - 1]
         size = np.diff(np.concatenate([np.flatnonzero(new), [len(order)]]))[np.cumsum(new) - 1]
         width = 1
@@ -79,14 +85,16 @@ class SuffixOrder:
         return order
 
 
-def anchor_classes(found: PassageSet, start: np.ndarray) -> np.ndarray:
-    """Number of the class of each window: only windows with one anchor at one distance can be equal."""
+def classes(found: PassageSet, start: np.ndarray) -> np.ndarray:
+    """A number for each window's class: equal windows share an anchor, its distance, and their first and last bytes."""
     anchor = np.repeat(found.anchor, found.length)
     grams = PrefixHash(found.rule.values(found.symbols)).grams(found.rule.gram)
     places = np.flatnonzero(grams == anchor[: len(grams)])
     distance = places[np.searchsorted(places, start)] - start
-    _, number = np.unique(found.anchor, return_inverse=True)
-    return np.repeat(number, found.count) * found.rule.window + distance
+    side = min(HEAD, found.rule.window)
+    eight = np.ndarray(len(found.symbols) + 1, "<u8", np.concatenate([found.symbols, np.zeros(HEAD, np.uint8)]), strides=(1,))
+    ends = [eight[at] << np.uint64(8 * (HEAD - side)) for at in (start, start + found.rule.window - side)]
+    return mixed(mixed(mixed(np.repeat(found.anchor, found.count) + distance.astype(np.uint64)) + ends[0]) + ends[1])
 
 
 def windows_of_earlier_documents(found: PassageSet) -> np.ndarray:
@@ -94,11 +102,11 @@ def windows_of_earlier_documents(found: PassageSet) -> np.ndarray:
     start = spans(found.offsets[:-1], found.count)
     doc_id = np.repeat(found.doc_id, found.count)
     window = found.rule.window
-    group = anchor_classes(found, start)
+    group = classes(found, start)
     suffixes = SuffixOrder(found.symbols, start, window)
     order = suffixes.sorted(group)
     a, b = start[order[:-1]], start[order[1:]]
-    equal = (suffixes.agreement(a, b) == window) & (np.diff(group[order]) == 0)
+    equal = (suffixes.agreement(a, b) == window) & (group[order[1:]] == group[order[:-1]])
     for at in range(window):
         equal &= found.symbols[a + at] == found.symbols[b + at]
     alike = np.concatenate([[0], np.cumsum(~equal)])
