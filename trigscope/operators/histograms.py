@@ -38,7 +38,6 @@ FIELD_BITS = 21
 FIELD_MASK = (1 << FIELD_BITS) - 1
 MAX_BINS = FIELD_MASK - 2
 START = "start"
-MAX_SELECTIONS = 62
 
 
 @dataclass(frozen=True)
@@ -166,12 +165,10 @@ class Filled:
     cutflow: DataFrame | None
 
 
-def _mask(selections: list[tuple[str, Column]], start: bool) -> Column:
-    terms = [F.when(F.coalesce(c, F.lit(False)), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-             for i, (_, c) in enumerate(selections)]
-    if start:
-        terms.append(F.lit(1 << len(selections)).cast("bigint"))
-    return reduce(lambda a, b: a + b, terms)
+def _passed(selections: list[tuple[str, Column]]) -> Column:
+    """Indexes of the selections an event passes, in order."""
+    passed = [F.when(F.coalesce(c, F.lit(False)), F.lit(i)) for i, (_, c) in enumerate(selections)]
+    return F.array_compact(F.array(*passed)) if passed else F.array().cast("array<int>")
 
 
 def _names(values: list[str | None], index: Column) -> Column:
@@ -192,15 +189,13 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     labels = [label for label, _ in selections]
     if len(set(labels)) != len(labels):
         raise ValueError(f"repeated selection labels in {labels}")
-    if len(selections) + 1 > MAX_SELECTIONS:
-        raise ValueError(f"at most {MAX_SELECTIONS - 1} selections per fill")
     if len(hists) + 1 > FIELD_MASK:
         raise ValueError(f"at most {FIELD_MASK - 1} histograms per fill")
     for h in hists:
         for axis in (h.x_axis, h.y_axis):
             if axis is not None and axis.bins > MAX_BINS:
                 raise ValueError(f"axis {axis.name} of {h.name} has more than {MAX_BINS} bins")
-    mask = _mask(selections, start=cutflow)
+    passed = _passed(selections)
     # A plain OR (a null term is as good as false in a filter), so that stored-bit
     # tests reach the Parquet reader as one pushed predicate.
     any_sel = reduce(lambda a, b: a | b, [c for _, c in selections]) if selections else F.lit(False)
@@ -214,7 +209,7 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     else:
         base = events.filter(any_sel)
     key_cols = list(key) if key else []
-    derived = base.select(*group, *key_cols, mask.alias("_sel"), fills.alias("_fills"))
+    derived = base.select(*group, *key_cols, passed.alias("_sel"), fills.alias("_fills"))
     if key:
         derived = distinct_events(derived, tuple(key_cols))
     codes = (derived.select(*group, "_sel", F.explode("_fills").alias("_code")).filter(F.col("_code").isNotNull())
@@ -229,14 +224,11 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
 
 def expand(per_mask: DataFrame, labels: list[str], hists: list[Hist], group: tuple[str, ...],
            cutflow: bool) -> Filled:
-    """Turn mask-keyed counts into per-label histogram rows (and cutflow rows)."""
+    """Turn counts keyed by the passed selections into per-label histogram rows (and cutflow rows)."""
     k = len(labels)
-    sel_index = F.explode(F.array(*[F.when((F.col("_sel").bitwiseAND(F.lit(1 << i).cast("bigint"))) != 0, F.lit(i))
-                                    for i in range(k)])) if k else F.explode(F.array().cast("array<int>"))
     counter = len(hists)
     hist_rows = (per_mask.filter(F.col("h") < F.lit(counter))
-                 .select(*group, "h", "bx", "by", "n", sel_index.alias("s"))
-                 .filter(F.col("s").isNotNull())
+                 .select(*group, "h", "bx", "by", "n", F.explode("_sel").alias("s"))
                  .groupBy(*group, "s", "h", "bx", "by").agg(F.sum("n").alias("n"))
                  .select(*group,
                          _names(labels, F.col("s")).alias("trigger"),
@@ -248,7 +240,7 @@ def expand(per_mask: DataFrame, labels: list[str], hists: list[Hist], group: tup
     if cutflow:
         counts = per_mask.filter(F.col("h") == F.lit(counter))
         sums = [F.sum("n").alias("c_start")] + [
-            F.sum(F.when((F.col("_sel").bitwiseAND(F.lit(1 << i).cast("bigint"))) != 0, F.col("n")).otherwise(0)).alias(f"c_{i}")
+            F.sum(F.when(F.array_contains("_sel", i), F.col("n")).otherwise(0)).alias(f"c_{i}")
             for i in range(k)]
         per_group = counts.groupBy(*group).agg(*sums)
         pairs = F.array(F.struct(F.lit(START).alias("selection"), F.col("c_start").alias("n_events")),

@@ -40,13 +40,11 @@ def level_objects(df: DataFrame, level: str, name: str) -> Column:
 
 
 def event_mult(df: DataFrame, level: str) -> Column:
-    names = [n for n in O.LEVEL_COLLECTIONS[level] if O.has_collection(df, n)]
-    return sum((O.count(level_objects(df, level, n)) for n in names), F.lit(0)).cast("int")
+    return sum((O.count(level_objects(df, level, n)) for n in O.LEVEL_COLLECTIONS[level]), F.lit(0)).cast("int")
 
 
 def event_sum_pt(df: DataFrame, level: str) -> Column:
-    names = [n for n in O.LEVEL_COLLECTIONS[level] if O.has_collection(df, n)]
-    return sum((O.pt_sum(level_objects(df, level, n)) for n in names), F.lit(0.0))
+    return sum((O.pt_sum(level_objects(df, level, n)) for n in O.LEVEL_COLLECTIONS[level]), F.lit(0.0))
 
 
 def event_ht(df: DataFrame, level: str) -> Column:

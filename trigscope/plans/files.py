@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources import manifests as M
-from ..sources.tables import EVENT_KEY, read_table
+from ..sources.tables import EVENT_KEY, read_back, read_table
 from .common import l1nano, scouting
 
 
@@ -21,7 +21,7 @@ def manifest_build(spark: SparkSession, root: str) -> DataFrame:
     files = M.manifest_from_listing(read_table(spark, root, "file_listing"))
     out = new_output_dir(spark, "manifest")
     files.write.partitionBy("dataset").parquet(out)
-    return spark.read.parquet(out).select("dataset", "file_pos", "path", "object_path")
+    return read_back(spark, out).select("dataset", "file_pos", "path", "object_path")
 
 
 def _census(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +64,11 @@ def scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
     report = census.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_listed"), F.count_if(F.col("status") == "ok").alias("n_read"))
     n_ev = spark.read.parquet(out + "/events").groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events"))
-    return report.join(n_ev, "dataset", "left").select(
-        "dataset", F.col("n_listed").cast("bigint"), F.col("n_read").cast("bigint"),
-        (F.col("n_listed") - F.col("n_read")).cast("bigint").alias("n_skipped"),
+    listed, read = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("n_listed", "n_read"))
+    every = M.manifest_datasets(read_table(spark, root, "manifests"))
+    return every.join(report, "dataset", "left").join(n_ev, "dataset", "left").select(
+        "dataset", listed.alias("n_listed"), read.alias("n_read"),
+        (listed - read).cast("bigint").alias("n_skipped"),
         F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"))
 
 
@@ -77,20 +79,18 @@ def scan_tolerant_report(spark: SparkSession, root: str) -> DataFrame:
 
 def limit_files(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Per dataset: the first n manifest files (all if n is -1) and the distinct events they hold."""
-    files = M.manifest_files(read_table(spark, root, "manifests"))
+    manifests = read_table(spark, root, "manifests")
+    files = M.manifest_files(manifests)
     if n >= 0:
         files = files.filter(F.col("file_pos") < n)
     n_files = files.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_files"))
     ev = (scouting(spark, root).select("source_file", *EVENT_KEY)
           .unionByName(l1nano(spark, root).select("source_file", *EVENT_KEY)))
     chosen = files.select("dataset", F.col("path").alias("source_file"))
-    if n >= 0:
-        # at most n files per dataset: a bounded list, so the events are not shuffled on their file
-        chosen = F.broadcast(chosen)
     n_ev = (ev.join(chosen, "source_file").select("dataset", *EVENT_KEY).distinct()
             .groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events")))
-    return n_files.join(n_ev, "dataset", "left").select(
-        "dataset", F.col("n_files").cast("bigint"), F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"))
+    return M.manifest_datasets(manifests).join(n_files, "dataset", "left").join(n_ev, "dataset", "left").select(
+        "dataset", F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"), F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"))
 
 
 # ---------------------------------------------------------------- DuckDB restatements
@@ -119,7 +119,7 @@ e AS (SELECT manifest_name, dataset, d_pos, e_pos, kv.key AS path, kv.value AS o
              CASE WHEN json_type(el) = 'OBJECT' THEN json_extract_string(el, '$.file') ELSE json_extract_string(el, '$') END,
              CASE WHEN json_type(el) = 'OBJECT' THEN json_extract_string(el, '$.object_path') ELSE 'Events' END
       FROM arr)
-SELECT manifest_name, dataset, d_pos, e_pos, trim(path) AS path, coalesce(object_path, 'Events') AS object_path
+SELECT manifest_name, dataset, d_pos, e_pos, regexp_replace(path, '^\\s+|\\s+$', '', 'g') AS path, coalesce(object_path, 'Events') AS object_path
 FROM e WHERE path IS NOT NULL AND trim(path) != ''
 """
 

@@ -52,7 +52,7 @@ def hist_rebin_2d(spark: SparkSession, root: str, factors: dict[str, tuple[int,
 def hist_project(spark: SparkSession, root: str, trigger: str = "DST_PFScouting_ZeroBias") -> DataFrame:
     """Sum over runs, triggers and objects, keeping dataset, hist and the bin axes."""
     c = _contents(spark, root).filter(F.col("trigger") == trigger)
-    runs = C.small(_runs(spark, root).select("run_id", "dataset"))
+    runs = _runs(spark, root).select("run_id", "dataset")
     return (c.join(runs, "run_id").groupBy("dataset", "hist", "bin_x", "bin_y")
             .agg(F.sum("sumw").alias("sumw"), F.sum("sumw2").alias("sumw2")))
 
@@ -82,7 +82,7 @@ def hist_2d_grid(spark: SparkSession, root: str) -> DataFrame:
     """Dense in-range grid of each saved 2D histogram; empty cells take the grid's smallest non-zero count."""
     c = (_contents(spark, root).filter(F.col("bin_y").isNotNull())
          .groupBy("run_id", "trigger", "hist", "bin_x", "bin_y").agg(F.sum("sumw").alias("c")))
-    ax = C.small(_axes(spark, root).filter(F.col("bins_y").isNotNull()).select("hist", "bins_x", "bins_y"))
+    ax = _axes(spark, root).filter(F.col("bins_y").isNotNull()).select("hist", "bins_x", "bins_y")
     in_range = c.join(ax, "hist").filter((F.col("bin_x") >= 0) & (F.col("bin_x") < F.col("bins_x"))
                                          & (F.col("bin_y") >= 0) & (F.col("bin_y") < F.col("bins_y")))
     groups = c.select("run_id", "trigger", "hist").distinct().join(ax, "hist")
@@ -100,7 +100,7 @@ def hist_2d_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def hist_occupied_range(spark: SparkSession, root: str) -> DataFrame:
     """Lowest and highest edge of occupied in-range bins per run and 1D histogram, over all triggers."""
-    ax = C.small(_axes(spark, root).filter(F.col("bins_y").isNull()))
+    ax = _axes(spark, root).filter(F.col("bins_y").isNull())
     c = _contents(spark, root).filter(F.col("bin_y").isNull() & (F.col("sumw") > 0)).join(ax, "hist")
     c = c.filter((F.col("bin_x") >= 0) & (F.col("bin_x") < F.col("bins_x")))
     span = c.groupBy("run_id", "hist", "bins_x", "lo_x", "hi_x", "transform_x").agg(
@@ -111,7 +111,7 @@ def hist_occupied_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _module_contents(spark: SparkSession, root: str, module: str) -> DataFrame:
-    runs = C.small(_runs(spark, root).filter(F.col("module") == module).select("run_id"))
+    runs = _runs(spark, root).filter(F.col("module") == module).select("run_id")
     return _contents(spark, root).filter(F.col("bin_y").isNull()).join(runs, "run_id", "left_semi")
 
 
@@ -169,16 +169,19 @@ def purity_curve(spark: SparkSession, root: str) -> DataFrame:
                          pur.alias("purity"), lo.alias("err_lo"), hi.alias("err_hi"))
 
 
-REQUEST_SCHEMA = "struct<triggers: array<string>, histograms: array<string>>"
+REQUEST_SCHEMA = "struct<triggers: array<string>, orthogonal_trigger: string, histograms: array<string>>"
 
 
 def request_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per saved run and requested histogram: saved content rows, and how many of the
-    requested triggers have any content for it.  Requests are parsed on the executors; a
+    requested triggers have any content for it.  Efficiency runs save a probe under the label of
+    its overlap with the orthogonal trigger.  Requests are parsed on the executors; a
     histogram requested but never saved shows zero rows."""
     runs = _runs(spark, root).select("run_id", "dataset", "module",
                                      F.from_json("request", REQUEST_SCHEMA).alias("r"))
-    wanted = runs.select("run_id", "dataset", "module", F.col("r.triggers").alias("triggers"),
+    probe = lambda t: F.concat(F.coalesce("r.orthogonal_trigger", F.lit(ORTHOGONAL)), F.lit("_"), t)
+    labels = F.when(F.col("module") == "efficiency", F.transform("r.triggers", probe)).otherwise(F.col("r.triggers"))
+    wanted = runs.select("run_id", "dataset", "module", labels.alias("triggers"),
                          F.explode(F.array_distinct(F.coalesce(F.col("r.histograms"), F.array().cast("array<string>"))))
                          .alias("hist"))
     hists = read_table(spark, root, "saved_hists").select("run_id", "hist", "trigger")
@@ -210,13 +213,13 @@ def _newest(spark: SparkSession, root: str) -> DataFrame:
 
 def cutflow_merge(spark: SparkSession, root: str) -> DataFrame:
     """The newest cutflow of every dataset in one table, keyed by dataset."""
-    newest = C.small(_newest(spark, root).select("dataset", "run_id"))
+    newest = _newest(spark, root).select("dataset", "run_id")
     return _cutflows(spark, root).join(newest, "run_id").select("dataset", "run_id", "selection", "n_events")
 
 
 def load_latest_results(spark: SparkSession, root: str) -> DataFrame:
     """Histogram contents of each dataset's newest run, split bins added."""
-    newest = C.small(_newest(spark, root).select("dataset", "run_id"))
+    newest = _newest(spark, root).select("dataset", "run_id")
     return _contents(spark, root).join(newest, "run_id").select(
         "dataset", "run_id", "trigger", "hist", "object", "bin_x", "bin_y", "sumw", "sumw2")
 
@@ -447,8 +450,11 @@ FROM c JOIN ax USING (hist) WHERE bin_y IS NOT NULL GROUP BY ALL
 """
 
 REQUEST_COVERAGE_SQL = """
-WITH r AS (SELECT run_id, dataset, module, CAST(json_extract(request, '$.triggers') AS VARCHAR[]) AS triggers,
-                  CAST(json_extract(request, '$.histograms') AS VARCHAR[]) AS histograms FROM hist_runs),
+WITH q AS (SELECT *, CAST(json_extract(request, '$.triggers') AS VARCHAR[]) AS asked,
+                  coalesce(json_extract_string(request, '$.orthogonal_trigger'), 'L1_ZeroBias') AS ortho FROM hist_runs),
+r AS (SELECT run_id, dataset, module,
+             CASE WHEN module = 'efficiency' THEN list_transform(asked, lambda t: ortho || '_' || t) ELSE asked END AS triggers,
+                  CAST(json_extract(request, '$.histograms') AS VARCHAR[]) AS histograms FROM q),
 w AS (SELECT DISTINCT run_id, dataset, module, triggers, unnest(histograms) AS hist FROM r),
 t AS (SELECT run_id, hist, trigger, count(*) AS n FROM saved_hists GROUP BY ALL)
 SELECT w.run_id, w.dataset, w.module, w.hist, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS n_rows,

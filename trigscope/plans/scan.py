@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators import fits as FT
 from ..operators import pullfit as PF
+from ..sources.tables import read_back
 from ..session import new_output_dir
 from ..sources.candidates import candidates as _candidates
 from ..sources.candidates import dataset_triggers
@@ -21,7 +22,7 @@ def candidate_tuples(spark: SparkSession, root: str) -> DataFrame:
     """Flat candidate table, written partitioned by trigger and read back."""
     out = new_output_dir(spark, "candidates")
     _candidates(spark, root).write.partitionBy("trigger").parquet(out)
-    back = spark.read.parquet(out)
+    back = read_back(spark, out)
     return back.select("chunk_id", "dataset", "trigger", "pos", "e_mu_mass", "e_pt", "mu_pt")
 
 
@@ -90,7 +91,7 @@ def resonance_scan(spark: SparkSession, root: str) -> DataFrame:
     res = resonance_scan_table(spark, _masses(spark, root), dataset_triggers(spark, root))
     out = new_output_dir(spark, "scan")
     res.write.partitionBy("dataset", "trigger").parquet(out)
-    return spark.read.parquet(out).select(*SCAN_COLUMNS, "z")
+    return read_back(spark, out).select(*SCAN_COLUMNS, "z")
 
 
 def fit_background(spark: SparkSession, root: str) -> DataFrame:
@@ -210,12 +211,12 @@ def emu_scan_from_events(spark: SparkSession, root: str) -> DataFrame:
     """From events to significance: build the electron-muon skim, write it, scan it, write the scan."""
     skim_dir = new_output_dir(spark, "pair_skims")
     emu_pairs(scouting(spark, root)).write.partitionBy("trigger").parquet(skim_dir)
-    skim = spark.read.parquet(skim_dir)
+    skim = read_back(spark, skim_dir)
     cands = skim.filter(~F.isnan("e_mu_mass")).select("dataset", "trigger", F.col("e_mu_mass").alias("x"))
     res = resonance_scan_table(spark, cands, skim.select("dataset", "trigger"))
     out = new_output_dir(spark, "scan")
     res.write.partitionBy("dataset", "trigger").parquet(out)
-    back = spark.read.parquet(out)
+    back = read_back(spark, out)
     return back.select("dataset", "trigger", "hyp", "mass", "n", "s", "s_err", "b", "b_err", "nll_b", "nll_sb", "z",
                        "status")
 

@@ -22,7 +22,7 @@ from ..operators import selections as SEL
 from ..operators.histograms import Hist, fill, values_of
 from ..sources import results as R
 from ..sources.manifests import manifest_files
-from ..sources.tables import read_table
+from ..sources.tables import read_table, read_back
 from .common import l1nano, scouting
 from .request import Request, hists_1d, hists_2d, validate
 from .histograms import hist_1d_sql
@@ -44,7 +44,7 @@ def run_study(spark: SparkSession, events: DataFrame, req: Request, selections:
     h = filled.hists.select("dataset", "trigger", "hist", "object", "bin_x", "bin_y",
                             F.col("n").cast("double").alias("sumw"), F.col("n").cast("double").alias("sumw2"))
     paths = R.save_run(spark, h, filled.cutflow, req.to_json(), req.module, started, out)
-    saved = spark.read.parquet(paths["hists"])
+    saved = read_back(spark, paths["hists"])
     return saved, paths
 
 
@@ -66,8 +66,7 @@ def requested_events(spark: SparkSession, root: str, ev: DataFrame, req: Request
     if req.n_files >= 0:
         files = (manifest_files(read_table(spark, root, "manifests")).filter(F.col("file_pos") < req.n_files)
                  .select(F.col("path").alias("source_file")).distinct())
-        # At most n files per dataset: a bounded list, broadcast to the scan.
-        ev = ev.join(F.broadcast(files), "source_file", "left_semi")
+        ev = ev.join(files, "source_file", "left_semi")
     return ev
 
 
@@ -212,8 +211,8 @@ def save_results(spark: SparkSession, root: str) -> DataFrame:
     ev = _checked(spark, root, req)
     sels = [(p, selection(spark, root, ev, req, p)) for p in req.triggers]
     _, paths = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    h = spark.read.parquet(paths["hists"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_hist_rows"))
-    c = spark.read.parquet(paths["cutflow"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_cutflow_rows"))
+    h = read_back(spark, paths["hists"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_hist_rows"))
+    c = read_back(spark, paths["cutflow"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_cutflow_rows"))
     runs = spark.read.parquet(paths["runs"]).select("dataset", "run_label", "module")
     return (runs.join(h, ["dataset", "run_label"], "left").join(c, ["dataset", "run_label"], "left")
             .select("dataset", "run_label", "module", F.coalesce("n_hist_rows", F.lit(0)).cast("bigint").alias("n_hist_rows"),

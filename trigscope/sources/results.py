@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir
-from .tables import read_table
+from .tables import read_back, read_table
 
 CONTENT_KEY = ("run_id", "trigger", "hist", "object", "bin_x", "bin_y")
 
@@ -62,7 +62,7 @@ def save_run(spark: SparkSession, hists: DataFrame, cutflow: DataFrame, request_
     tagged_c = cutflow.withColumn("run_label", F.lit(label))
     tagged_h.write.partitionBy("dataset", "run_label").parquet(paths["hists"])
     tagged_c.write.partitionBy("dataset", "run_label").parquet(paths["cutflow"])
-    runs = (spark.read.parquet(paths["cutflow"]).select("dataset", "run_label").distinct()
+    runs = (read_back(spark, paths["cutflow"]).select("dataset", "run_label").distinct()
             .select("dataset", "run_label", F.lit(module).alias("module"),
                     F.lit(started.astimezone(_dt.timezone.utc)).cast("timestamp").alias("started_at"),
                     F.lit(request_json).alias("request")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 # An event is named by these three columns; rows equal in them are copies.
 EVENT_KEY = ("run", "luminosityBlock", "event")
@@ -16,7 +17,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """One input table; files with different columns are combined by column name."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
 
 
 def distinct_events(df: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
@@ -39,16 +41,13 @@ def distinct_events(df: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFram
     return df.distinct()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that was read as fewer splits than the cluster has cores.
+def read_back(spark: SparkSession, path: str) -> DataFrame:
+    """A table this library wrote partitioned by names, with those names as text.
 
-    The per-event work (array functions over the collections) runs in the scan's
-    tasks, so a small table stored as a single row group would keep one core
-    busy.  An input with at least as many splits as cores, which is every input
-    of real size, is returned unchanged and adds no shuffle.  Catalyst prunes the
-    exchange to the columns the job goes on to use.
+    Spark reads the values of partition folders as numbers where they look like some,
+    which turns a dataset called ``02024`` into 2024.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    found = spark.read.parquet(path).schema
+    names = ("dataset", "trigger", "run_label")
+    schema = StructType([StructField(f.name, StringType() if f.name in names else f.dataType) for f in found])
+    return spark.read.schema(schema).parquet(path)
