@@ -146,6 +146,11 @@ def test_token_counts_come_from_the_cache(docs, texts, tmp_path):
     assert docs.sparkSession.read.parquet(cache).count() == len(set(texts.values()))
 
 
+def test_rows_without_id_are_counted(spark):
+    odd = spark.createDataFrame([(None, "one two"), (None, None), (1, "three")], "doc_id long, text string")
+    assert sorted(r.n_bytes for r in token_cache.count_tokens(odd).collect()) == [0, 5, 7]
+
+
 def test_sketches_tell_how_many_pieces_differ(texts):
     values = list(texts.values())
     left, right = paragraph_sketch.pieces(values), paragraph_sketch.pieces(values[1:] + values[:1])

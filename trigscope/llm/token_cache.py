@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, cache_path: str | None = None, model_path: str
     keys = written(texts.select("doc_id", digest.alias("digest"), F.octet_length("text").cast("long").alias("n_bytes")), "text-digests")
     # One row carries each missing text; copies stay behind as digests.
     missing = keys.join(read_cache(spark, cache_path), "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    carriers = texts.join(missing.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = missing.select(F.col("doc_id").alias("carrier")).distinct()
+    carriers = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("carrier")), "left_semi")
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = batch.column("text").to_pylist()
