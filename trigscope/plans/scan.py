@@ -96,7 +96,7 @@ def resonance_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_background(spark: SparkSession, root: str) -> DataFrame:
     """Closed-form background-only fit per window; its status is "ok" unless the window is empty."""
-    res = _scan(spark, root)
+    res = FT.background_scan(spark, _masses(spark, root), dataset_triggers(spark, root), FT.crystal_ball_grid())
     status = F.when(F.col("n") > 0, F.lit("ok")).otherwise(F.lit("empty"))
     return res.select(*KEY, "n", F.col("slope_b").alias("slope"), "nll_b", status.alias("status"))
 
