@@ -205,3 +205,26 @@ def test_purity_stays_within_bounds(spark, data_root):
                direct.filter(F.col("bin_x") != -2).groupBy("dataset", "trigger").agg(F.sum("n").alias("n")).collect()}
     # the overall figure counts events with a null score too, so it is never below the per-bin total
     assert all(overall[k] >= n for k, n in per_bin.items())
+
+
+def test_a_request_sets_its_cuts_and_score_axes(spark, folder):
+    from trigscope.plans.request import Request
+
+    text = {"triggers": ["DST_PFScouting_ZeroBias"], "objects": {"l1": ["L1Jet"]}, "save_hists": True,
+            "histograms_1d": {"per_event": ["axo_score"], "per_object_type": ["pt"]}}
+    cuts = {"L1Jet": {"pt": [100.0, None], "eta": [-10, 10]}}
+
+    def filled(**more):
+        rows = studies.study_default(spark, folder, Request.from_dict(text | more))
+        return {(r["hist"], r["bin_x"]): r["n"] for r in rows.groupBy("hist", "bin_x").agg(F.sum("sumw").alias("n")).collect()}
+
+    plain, changed = filled(), filled(object_cleaning=cuts, anomaly_score_max={"AXO": {"v4": 1e6}})
+    jets = {k: v for k, v in plain.items() if k[0] == "L1Jet_pt"}
+    kept = {k: v for k, v in changed.items() if k[0] == "L1Jet_pt"}
+    assert min(b for _, b in jets) < 10 <= min(b for _, b in kept)
+    assert all(kept[k] == v for k, v in jets.items() if k[1] > 10)
+    assert max(b for h, b in changed if h == "axo_score_v4" and b < 1000) < max(b for h, b in plain if h == "axo_score_v4" and b < 1000)
+    with pytest.raises(ValueError):
+        Request.from_dict(text | {"save_branches": True})
+    with pytest.warns(UserWarning, match="object_cleanin"):
+        Request.from_dict(text | {"object_cleanin": cuts})

@@ -73,13 +73,13 @@ class Axis:
         return Axis(name, self.bins, self.lo, self.hi, self.transform)
 
 
-def score_axis(detector: str, version: str) -> Axis:
-    """Score axes: 1000 bins from 0 to the detector's maximum for that version."""
+def score_axis(detector: str, version: str, top: float | None = None) -> Axis:
+    """Score axes: 1000 bins from 0 to ``top``, by default the detector's maximum for that version."""
     tops = {("axo", "v3"): 3000.0, ("axo", "v4"): 4000.0, ("cicada", "2024"): 256.0, ("cicada", "2025"): 256.0}
     key = (detector.lower(), str(version))
-    if key not in tops:
+    if top is None and key not in tops:
         raise ValueError(f"no score axis for {detector} {version}")
-    return Axis(f"{detector.lower()}_score_{version}", 1000, 0.0, tops[key])
+    return Axis(f"{detector.lower()}_score_{version}", 1000, 0.0, float(tops[key] if top is None else top))
 
 
 # Default kinematic axes: name, bins, lower edge, upper edge.  The mult axis is

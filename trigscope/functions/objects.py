@@ -176,14 +176,18 @@ PREPARED_PREFIX = "_cleaned_"
 PREPARED_FIELDS = ("pt", "eta", "phi")
 
 
-def with_cleaned(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+Cuts = dict[str, dict[str, tuple[float | None, float | None]]]
+
+
+def with_cleaned(df: DataFrame, names: list[str] | tuple[str, ...], cuts: Cuts | None = None) -> DataFrame:
     """Add each collection's cleaned (pt, eta, phi) array as a column, computed once per row.
 
     Histograms that read the same cleaned collection then share one filter instead
     of repeating it; Catalyst keeps this projection separate because its
-    expressions are not cheap and are referenced more than once.
+    expressions are not cheap and are referenced more than once.  ``cuts`` replaces the
+    built-in cuts of all collections; one that it lacks is not cut.
     """
-    cols = [cleaned(df, n, list(PREPARED_FIELDS)).alias(PREPARED_PREFIX + n) for n in names
+    cols = [cleaned(df, n, list(PREPARED_FIELDS), cuts=None if cuts is None else cuts.get(n, {})).alias(PREPARED_PREFIX + n) for n in names
             if PREPARED_PREFIX + n not in df.columns]
     return df.select("*", *cols) if cols else df
 

@@ -102,7 +102,8 @@ def ranked_values(df: DataFrame, name: str, rank: int, var: str) -> Values:
     return field_values(F.slice(kept, rank + 1, 1), var)
 
 
-def pair_values(df: DataFrame, t1: str, t2: str, var: str, in_time_only: bool = False) -> Values:
+def pair_values(df: DataFrame, t1: str, t2: str, var: str, in_time_only: bool = False,
+                cuts: O.Cuts | None = None) -> Values:
     if var not in PAIR_VARS:
         raise ValueError(f"unknown pair variable {var!r}")
-    return field_values(leading_pair(df, t1, t2, in_time_only=in_time_only), var)
+    return field_values(leading_pair(df, t1, t2, in_time_only=in_time_only, cuts=cuts), var)

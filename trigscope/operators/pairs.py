@@ -20,14 +20,15 @@ def _pair_fields(df: DataFrame, name: str) -> tuple[list[str], str | None, str |
     return fields, mass, charge
 
 
-def pair_candidates(df: DataFrame, name: str, in_time_only: bool = False) -> Column:
+def pair_candidates(df: DataFrame, name: str, in_time_only: bool = False, cuts: O.Cuts | None = None) -> Column:
     """Objects of ``name`` eligible for pairing: cleaning cuts, and ``bx == 0`` only if asked.
 
     Hardware objects keep their mass at 0; online and offline objects use their
     ``mass`` (or ``m``) field.
     """
     fields, _, _ = _pair_fields(df, name)
-    return O.cleaned(df, name, fields, in_time=in_time_only and O.is_l1(name))
+    return O.cleaned(df, name, fields, in_time=in_time_only and O.is_l1(name),
+                     cuts=None if cuts is None else cuts.get(name, {}))
 
 
 def opposite_charge(df: DataFrame, name: str, o1: Column, o2: Column) -> Column:
@@ -39,7 +40,7 @@ def opposite_charge(df: DataFrame, name: str, o1: Column, o2: Column) -> Column:
 
 
 def leading_pair(df: DataFrame, t1: str, t2: str, *, in_time_only: bool = False,
-                 charge_rule: bool = True) -> Column:
+                 charge_rule: bool = True, cuts: O.Cuts | None = None) -> Column:
     """The pair of an event as a 0-or-1 element array of pair observables.
 
     Same type: the first and second kept objects; for a muon type (name holding
@@ -48,7 +49,7 @@ def leading_pair(df: DataFrame, t1: str, t2: str, *, in_time_only: bool = False,
     """
     _, m1, _ = _pair_fields(df, t1)
     _, m2, _ = _pair_fields(df, t2)
-    a = pair_candidates(df, t1, in_time_only)
+    a = pair_candidates(df, t1, in_time_only, cuts)
     if t1 == t2:
         def build(arr):
             o1, o2 = F.get(arr, 0), F.get(arr, 1)
@@ -58,7 +59,7 @@ def leading_pair(df: DataFrame, t1: str, t2: str, *, in_time_only: bool = False,
             return F.filter(F.transform(F.array(F.struct(o1.alias("l1"), o2.alias("l2"))), lambda p: F.when(
                 ok, K.pair_observables(p["l1"], p["l2"], m1, m2))), lambda p: p.isNotNull())
         return let(a, build).cast(PAIR_ARRAY)
-    b = pair_candidates(df, t2, in_time_only)
+    b = pair_candidates(df, t2, in_time_only, cuts)
 
     def build2(ab):
         o1, o2 = F.get(ab["a"], 0), F.get(ab["b"], 0)

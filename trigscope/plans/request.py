@@ -8,6 +8,7 @@ request is immutable: selection labels derived from it never leak between runs.
 from __future__ import annotations
 
 import json
+import warnings
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,6 +20,9 @@ from ..operators import observables as V
 from ..operators.histograms import Hist
 from ..operators.selections import ANY_L1, has_bit
 
+# Keys of request files about where files lie and how a run is carried out; they change no result.
+RUN_KEYS = ("json_filename", "coffea_step_size", "coffea_files_per_batch", "coffea_max_chunks", "do_preprocessing",
+            "preprocessing_file", "visualize_task_graph", "save_hists", "branch_writing_path")
 DEFAULT_TRIGGERS = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "DST_PFScouting_ZeroBias")
 
 
@@ -45,10 +49,24 @@ class Request:
     histograms_2d: tuple[dict[str, str], ...] = ()
     objects_max_i: dict[str, int] = field(default_factory=dict)
     n_files: int = -1
+    # Cuts per collection and field, (lower, upper), both strict; None for the built-in cuts.
+    object_cleaning: O.Cuts | None = None
+    # Upper ends of the score axes per detector ("AXO", "CICADA") and version.
+    anomaly_score_max: dict[str, dict[str, float]] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, d: dict[str, Any]) -> "Request":
+        """A request from the keys of a request file; unknown keys have no effect, with a warning."""
+        if d.get("save_branches"):
+            raise ValueError("save_branches: a study saves histograms; write_pair_skims writes the pair candidates")
         known = {k: v for k, v in d.items() if k in cls.__dataclass_fields__}
+        if unknown := sorted(set(d) - set(known) - {*RUN_KEYS, "save_branches"}):
+            warnings.warn("request keys without effect: " + ", ".join(unknown), stacklevel=2)
+        if known.get("object_cleaning") is not None:
+            known["object_cleaning"] = {name: {f: tuple(bounds) for f, bounds in (cuts or {}).items()}
+                                        for name, cuts in known["object_cleaning"].items()}
+        known["anomaly_score_max"] = {detector: {str(v): float(top) for v, top in (tops or {}).items()}
+                                      for detector, tops in (known.get("anomaly_score_max") or {}).items()}
         if "dataset_name" in known and isinstance(known["dataset_name"], str):
             known["dataset_name"] = (known["dataset_name"],)
         for k in ("triggers", "axo_versions", "cicada_versions", "dataset_name"):
@@ -74,16 +92,19 @@ class Request:
     def max_rank(self, name: str) -> int:
         return int(self.objects_max_i.get(name, V.MAX_RANK.get(name, V.DEFAULT_MAX_RANK)))
 
+    def score_max(self, detector: str, version: str) -> float | None:
+        return self.anomaly_score_max.get(detector, {}).get(version)
+
     def levels(self) -> list[str]:
         return list(self.objects.keys())
 
 
 def _event_sources(df: DataFrame, req: Request, var: str, levels: list[str]) -> list[tuple[str, Axis, Any, Any]]:
     if var == "axo_score":
-        return [(f"axo_score_{v}", score_axis("axo", v), V.event_values(df, "l1", var, axo_version=v), None)
+        return [(f"axo_score_{v}", score_axis("axo", v, req.score_max("AXO", v)), V.event_values(df, "l1", var, axo_version=v), None)
                 for v in req.axo_versions]
     if var == "cicada_score":
-        return [(f"cicada_score_{v}", score_axis("cicada", v), V.event_values(df, "l1", var, cicada_version=v), None)
+        return [(f"cicada_score_{v}", score_axis("cicada", v, req.score_max("CICADA", v)), V.event_values(df, "l1", var, cicada_version=v), None)
                 for v in req.cicada_versions]
     return [(V.event_hist_name(lvl, var), AXES[var] if var in AXES else axis_for("ht" if var == "pt" else var),
              V.event_values(df, lvl, var), None) for lvl in levels]
@@ -120,7 +141,7 @@ def _sources(df: DataFrame, req: Request, category: str, var: str, level: str |
                 axis = axis_for("mass" if var.startswith("minv_") else var)
                 if var.startswith("minv_"):
                     axis = AXES[var]
-                values = V.pair_values(df, t1, t2, "mass" if var.startswith("minv_") else var)
+                values = V.pair_values(df, t1, t2, "mass" if var.startswith("minv_") else var, cuts=req.object_cleaning)
                 out.append((f"{t1}_{t2}_{var}", axis, values, (t1, t2), "pair"))
     else:
         raise ValueError(f"unknown histogram category {category!r}")

@@ -77,7 +77,8 @@ def _raw_events(spark: SparkSession, root: str, req: Request) -> DataFrame:
 
 def _prepared(spark: SparkSession, root: str, req: Request, raw: DataFrame | None = None) -> DataFrame:
     raw = _raw_events(spark, root, req) if raw is None else raw
-    return O.with_cleaned(requested_events(spark, root, raw, req), ("L1Jet", "L1EG"))
+    names = dict.fromkeys(t for types in req.objects.values() for t in types)
+    return O.with_cleaned(requested_events(spark, root, raw, req), list(names), req.object_cleaning)
 
 
 def selection(spark: SparkSession, root: str, ev: DataFrame, req: Request, path: str) -> Column:
