@@ -214,6 +214,14 @@ def test_toxicity_learns_stems_and_survives_missing_labels(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).stems == tuple(toxicity.base_stems())
 
 
+def test_stems_with_a_few_clean_sightings_are_learned(spark):
+    # Invented texts: the made-up stem "grumb" is in half of the toxic texts and in one of a hundred clean ones.
+    rows = [(i, i % 2, "tree river " + ("grumbo" if i % 4 == 1 or i % 200 == 0 else "stone")) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert toxicity.Grammar(model).weight("grumbo") > 0
+
+
 def test_pages_are_laid_out():
     page = """<title>gone</title><h1>Head &amp; tail</h1>one<p>two<br>three<ul><li>a<li>b</ul><ol start=9><li>x<li>y</ol>
     <table><tr><th>Name<th>Qty<tr><td>Apples<td>3</table><p hidden>secret<div style="display:none">gone</div><script>"</p>"</script>end"""

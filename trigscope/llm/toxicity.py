@@ -34,6 +34,9 @@ TARGETS = {"you", "your", "he", "she", "they", "him", "her", "them", "du", "ihr"
 NEGATIONS = {"not", "no", "never", "nobody", "isn't", "aren't", "nicht", "kein", "keine", "pas", "jamais", "nunca"}
 REPORTS = {"said", "says", "called", "quoted", "wrote", "reported", "claimed", "sagte", "schrieb", "dijo", "escribió"}
 PRIOR_WEIGHT = 3.0
+# A stem is learned if its log odds (toxic against clean) are likely above LEAST_ODDS. It weighs what they exceed
+# NEUTRAL_ODDS by, so that chance sightings of weak stems in a long text don't add up to an insult.
+LEAST_ODDS, NEUTRAL_ODDS, MOST_WEIGHT = 2.5, 1.5, 6.0
 
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -176,17 +179,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000, max
         return ToxicityModel(tuple(base_stems()))
     counts = sample.mapInArrow(count, "stem string, n_toxic long, n_clean long").groupBy("stem").agg(F.sum("n_toxic").alias("a"), F.sum("n_clean").alias("b"))
     odds = F.log((F.col("a") + 0.5) / (toxic + 1)) - F.log((F.col("b") + 0.5) / (clean + 1))
-    # A stem counts when it is all but absent from clean texts and not just one group of copies' own word.
-    telling = counts.where((F.col("a") >= max(4, 0.015 * toxic)) & (F.col("b") <= 0.005 * F.col("a") * max(1.0, clean / toxic)))
-    rows = telling.select("stem", "a", odds.alias("weight")).where("weight > 2.5").orderBy(F.desc("a"), F.length("stem"), "stem").limit(max_stems).collect()
+    # One standard error below the estimate: the bound rises towards the true odds as the sample grows.
+    likely = odds - F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
+    telling = counts.where(F.col("a") >= max(4, 0.005 * toxic)).select("stem", "a", odds.alias("odds"), likely.alias("likely")).where(F.col("likely") > LEAST_ODDS)
+    rows = telling.orderBy(F.desc("a"), F.length("stem"), "stem").limit(max_stems).collect()
     stems = {word: (symbol, weight) for word, symbol, weight in base_stems()}
     listed = tuple(stems)
-    for row in rows:
-        stem, weight = row["stem"], min(6.0, row["weight"])
+    for row in sorted(rows, key=lambda row: (len(row["stem"]), row["stem"])):
+        stem = row["stem"]
+        weight, least = (min(MOST_WEIGHT, row[c] - NEUTRAL_ODDS) for c in ("odds", "likely"))
+        shorter = [stems[stem[:n]][1] for n in range(4, len(stem)) if stem[:n] in stems]
         if stem in listed:
             stems[stem] = (stems[stem][0], weight)
-        elif not any(word.startswith(stem) for word in listed) and not any(stem[:n] in stems for n in range(4, len(stem))):
-            stems[stem] = ("i", weight)  # the shortest stem stands for those that begin with it
+        elif not any(word.startswith(stem) for word in listed) and (not shorter or least > shorter[-1]):
+            stems[stem] = ("i", weight)  # a shorter stem stands for those that begin with it, unless they tell more
     model = ToxicityModel(tuple((word, symbol, weight) for word, (symbol, weight) in sorted(stems.items())))
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
