@@ -222,6 +222,16 @@ def test_stems_with_a_few_clean_sightings_are_learned(spark):
     assert toxicity.Grammar(model).weight("grumbo") > 0
 
 
+def test_the_threshold_does_not_depend_on_the_sample(spark):
+    # Invented texts: a single insult is in a tenth of the 900 clean texts and in half of the 100 toxic ones.
+    rows = [(i, int(i < 100), "tree river" + " idiot" * (2 if i < 50 else i < 100 or i % 10 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    for per_class in (1000, 100):
+        model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), per_class)
+        grammar = toxicity.Grammar(model)
+        assert grammar.score("idiot") < 0.5 < grammar.score("idiot idiot")
+
+
 def test_pages_are_laid_out():
     page = """<title>gone</title><h1>Head &amp; tail</h1>one<p>two<br>three<ul><li>a<li>b</ul><ol start=9><li>x<li>y</ol>
     <table><tr><th>Name<th>Qty<tr><td>Apples<td>3</table><p hidden>secret<div style="display:none">gone</div><script>"</p>"</script>end"""

@@ -152,9 +152,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000, max
     ``labels`` has doc_id and toxic (0 or 1; null rows are skipped).  At most
     ``per_class`` labelled rows of each class are used, picked by a hash of doc_id, and at most
     ``max_stems`` stems kept; both bound what is broadcast and what reaches the driver.
+    The line is fitted as if to all labels: a sampled row counts for its share of its class.
     Without rows of both classes the plain word list is used as it is.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+    labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(per_class).unionAll(known.where("toxic = 0").orderBy(order, "doc_id").limit(per_class))
     sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "toxicity-sample")
@@ -200,18 +202,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000, max
         return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(weights, pa.float64())], names=["toxic", "weight"])
 
     points = map_slices(sample, weigh, "toxic int, weight double").collect()
-    slope, offset = fit_line(np.array([r["weight"] for r in points]), np.array([r["toxic"] for r in points], dtype=float))
+    stands_for = [max(1.0, labelled[r["toxic"]] / per_class) for r in points]
+    slope, offset = fit_line(np.array([r["weight"] for r in points]), np.array([r["toxic"] for r in points], dtype=float), np.array(stands_for))
     return ToxicityModel(model.stems, slope, offset)
 
 
-def fit_line(weight: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of one variable by Newton steps, drawn a little towards the plain word list's line."""
+def fit_line(weight: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of one variable by Newton steps, drawn a little towards the plain word list's line.
+
+    Each text counts as often as ``stands_for`` says.
+    """
     x = np.stack([weight, np.ones_like(weight)], axis=1)
     w = np.array([1.0, -4.0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        gradient = x.T @ (p - toxic) + 1e-2 * (w - [1.0, -4.0])
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        gradient = x.T @ (stands_for * (p - toxic)) + 1e-2 * (w - [1.0, -4.0])
+        hessian = (x * (stands_for * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
         w = w - np.clip(np.linalg.solve(hessian, gradient), -2, 2)
     return max(0.05, float(w[0])), float(w[1])
 
