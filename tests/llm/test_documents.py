@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from sentencepiece import SentencePieceProcessor
 
-from trigscope.llm import decontamination, html_text, kd_shards, paragraph_sketch, sentencepiece_codec, simhash, substring_dedup, suffix_dedup, token_cache, toxicity
+from trigscope.llm import decontamination, html_text, kd_shards, paragraph_sketch, passages, sentencepiece_codec, simhash, substring_dedup, suffix_dedup, token_cache, toxicity
 from trigscope.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, ids string"
@@ -45,7 +45,13 @@ def texts():
     return dict(enumerate(text or "" for text in invented_texts()))
 
 
-def test_word_repeats_match_brute_force(docs, texts):
+@pytest.fixture(params=[passages.CROWD, 1], ids=["whole", "split"])
+def crowd(request, monkeypatch):
+    """Passages an anchor may have before its windows are dealt one by one."""
+    monkeypatch.setattr(passages, "CROWD", request.param)
+
+
+def test_word_repeats_match_brute_force(docs, texts, crowd):
     seen, expected = set(), {}
     for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -61,7 +67,7 @@ def test_word_repeats_match_brute_force(docs, texts):
     assert {r.ids for r in cut} == {"taken"}
 
 
-def test_byte_repeats_match_brute_force(docs, texts):
+def test_byte_repeats_match_brute_force(docs, texts, crowd):
     seen, expected = set(), {}
     for doc_id, text in texts.items():
         raw = text.encode()
@@ -76,6 +82,20 @@ def test_byte_repeats_match_brute_force(docs, texts):
     assert {r.doc_id: (r.n_symbols, bytes(r.text), len(r.removed)) for r in cut} == expected
 
 
+def test_a_common_line_does_not_fill_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWD", 50)
+    line = " ".join(f"common{i}" for i in range(12))
+    texts = [" ".join([*(f"a{n}x{i}" for i in range(15)), line, *(f"b{n}x{i}" for i in range(15))]) for n in range(300)]
+    blocks = passages.pack_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+
+    def match(found):
+        assert np.unique(found.anchor, return_counts=True)[1].max() <= 50
+        return substring_dedup.known_windows(found)
+
+    rule = passages.Repeats(20, 6, True, substring_dedup.word_hashes, np.uint64)
+    assert all(not r.windows for r in passages.repeated_windows(blocks, rule, match).collect())
+
+
 def test_rows_without_id_and_repeated_rows_stay(spark):
     text = " ".join(f"word{i}" for i in range(40))
     odd = spark.createDataFrame([(None, text), (3, text), (3, text), (1, "short")], "doc_id long, text string")

@@ -9,7 +9,9 @@ share an anchor and form one passage.  The work goes in four steps:
 2. Blocks send their anchors to buckets by hash; a bucket answers with those that occur twice.
 3. Blocks send the passages with such anchors, and the text they need, to the same kind
    of bucket. Copies of one passage are merged there, and a matcher decides which
-   windows of the different passages occurred earlier.
+   windows of the different passages occurred earlier.  An anchor with very many different
+   passages, such as one in a short line that a tenth of all documents share, is split:
+   its windows travel one by one to buckets chosen by a hash of the whole window.
 4. Blocks receive the repeated windows and cut them out.
 
 A block sends each passage once, whatever the number of its documents that hold it, so
@@ -31,10 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigscope.llm.batches import by_bytes, written
-from trigscope.llm.rolling import BYTE_VALUES, PrefixHash, sliding_min
+from trigscope.llm.rolling import BYTE_VALUES, PrefixHash, mixed, sliding_min
 
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 8 << 20
+CROWD = 4096  # different passages of one anchor that still go to one bucket, about a megabyte
 LAST_ID = np.iinfo(np.int64).max
 
 # Different passages in order of appearance -> for each of their windows, whether it occurred earlier.
@@ -90,6 +93,12 @@ class PassageSet:
         found.digest = hashes.ranges(begin, found.offsets[1:])
         return found
 
+    def windows(self, rows: np.ndarray) -> PassageSet:
+        """Every window of some of a block's passages as a passage of its own, under its own hash instead of an anchor."""
+        start = spans(self.start[rows], self.count[rows])
+        digest = PrefixHash(self.rule.values(self.symbols)).ranges(start, start + self.rule.window)
+        return PassageSet(self.rule, mixed(digest), digest, np.repeat(self.doc_id[rows], self.count[rows]), start, np.ones_like(start), np.zeros(len(start), bool), self.symbols)
+
     def take(self, rows: np.ndarray) -> PassageSet:
         fields = (getattr(self, f)[rows] for f in ("anchor", "digest", "doc_id", "start", "count", "loops"))
         return PassageSet(self.rule, *fields, self.symbols[spans(self.offsets[rows], self.length[rows])])
@@ -170,59 +179,91 @@ def by_bucket(anchor: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarra
 def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFrame:
     """``block`` and ``windows``: packed (start, count) pairs of windows that occurred earlier."""
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
+    buckets, crowd = 1 + total // BUCKET_BYTES, CROWD
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, docs in rows_of(batches, "block", "docs"):
             found = passages(*unpack(docs)[1:], rule)
             anchor, place, times = np.unique(found.anchor, return_inverse=True, return_counts=True)
             np.add.at(times, place, found.loops)
-            rows = [(bucket, block, shortened(anchor[own]), np.packbits(times[own] > 1).tobytes()) for bucket, own in by_bucket(anchor, buckets)]
+            twice = times > 1
+            shared = np.flatnonzero(twice[place])
+            different = np.bincount(place[shared[np.unique(found.digest[shared], return_index=True)[1]]], minlength=len(anchor)).astype(np.int32)
+            rows = [(bucket, block, shortened(anchor[own]), np.packbits(twice[own]).tobytes(), different[own][twice[own]].tobytes()) for bucket, own in by_bucket(anchor, buckets)]
             yield batch_of(rows, ANCHORS)
 
     def answer(group: pa.Table) -> pa.Table:
         parts = [lengthened(a) for a in group["anchors"].to_pylist()]
         anchor = np.concatenate(parts)
         again = np.concatenate([flags(twice, len(part)) for twice, part in zip(group["twice"].to_pylist(), parts)])
+        different = np.ones(len(anchor), np.int64)
+        different[again] = np.frombuffer(b"".join(group["different"].to_pylist()), np.int32)
         order = np.argsort(anchor)
         same = anchor[order][1:] == anchor[order][:-1]
         again[order[1:][same]] = True
         again[order[:-1][same]] = True
-        said = [np.packbits(part).tobytes() for part in np.split(again, np.cumsum([len(p) for p in parts])[:-1])]
-        return pa.table({"block": group["block"], "bucket": group["bucket"], "again": pa.array(said, pa.binary())})
-
-    asked = blocks.select("block", "docs").mapInArrow(send_anchors, "bucket int, block long, anchors binary, twice binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, again binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "again")).alias("answers"))
+        crowded = np.empty(len(anchor), bool)
+        number = np.concatenate([[0], np.cumsum(~same)])
+        crowded[order] = (np.bincount(number, different[order]) > crowd)[number]
+        ends = np.cumsum([len(p) for p in parts])[:-1]
+        said = [np.packbits(part).tobytes() for part in np.split(again, ends)]
+        split = [np.packbits(part).tobytes() if part.any() else None for part in np.split(crowded, ends)]
+        return pa.table({"block": group["block"], "bucket": group["bucket"], "again": pa.array(said, pa.binary()), "crowded": pa.array(split, pa.binary())})
+
+    asked = blocks.select("block", "docs").mapInArrow(send_anchors, "bucket int, block long, anchors binary, twice binary, different binary")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, again binary, crowded binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "again", "crowded")).alias("answers"))
 
     def send_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, docs, said in rows_of(batches, "block", "docs", "answers"):
             found = passages(*unpack(docs)[1:], rule)
-            again = {a["bucket"]: a["again"] for a in said}
+            answer_of = {a["bucket"]: a for a in said}
             anchor = np.unique(found.anchor)
-            repeated = np.zeros(len(anchor), bool)
+            repeated, crowded = np.zeros((2, len(anchor)), bool)
             for bucket, own in by_bucket(anchor, buckets):
-                repeated[own] = flags(again[bucket], len(own))
+                repeated[own] = flags(answer_of[bucket]["again"], len(own))
+                if answer_of[bucket]["crowded"]:
+                    crowded[own] = flags(answer_of[bucket]["crowded"], len(own))
             first, _ = earliest(found, rule.within_document)
-            first = first[repeated[np.searchsorted(anchor, found.anchor[first])]]
-            rows = []
-            for bucket, own in by_bucket(found.anchor[first], buckets):
-                own = first[own]
-                text = found.symbols[spans(found.start[own], found.length[own])]
-                rows.append((bucket, block, found.doc_id[own].tobytes(), found.start[own].astype(np.int32).tobytes(), found.count[own].astype(np.int32).tobytes(), zstandard.compress(text.tobytes(), 3)))
+            place = np.searchsorted(anchor, found.anchor[first])
+            rows = letters(block, found, first[repeated[place] & ~crowded[place]])
+            if crowded.any():
+                single = found.windows(first[crowded[place]])
+                once, copies = earliest(single, rule.within_document)
+                rows += letters(block, single, once)
+                if len(copies):  # these are decided here and only pass through a bucket
+                    start = single.start[copies]
+                    new = np.flatnonzero(np.diff(start, prepend=-2) > 1)
+                    rows.append((block % buckets, block, None, start[new].astype(np.int32).tobytes(), np.diff(new, append=len(start)).astype(np.int32).tobytes(), None))
             yield batch_of(rows, PASSAGES)
 
+    def letters(block: int, found: PassageSet, chosen: np.ndarray) -> list[tuple]:
+        rows = []
+        for bucket, own in by_bucket(found.anchor[chosen], buckets):
+            own = chosen[own]
+            text = found.symbols[spans(found.start[own], found.length[own])]
+            rows.append((bucket, block, found.doc_id[own].tobytes(), found.start[own].astype(np.int32).tobytes(), found.count[own].astype(np.int32).tobytes(), zstandard.compress(text.tobytes(), 3)))
+        return rows
+
     def decide(group: pa.Table) -> pa.Table:
         def joined(column: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(group[column].to_pylist()), kind)
 
+        decided = group.filter(pc.is_null(group["symbols"]))
+        done = batch_of([(b, start + count) for b, start, count in zip(*(decided[c].to_pylist() for c in ("block", "start", "count")))], WINDOWS)
+        group = group.filter(pc.is_valid(group["symbols"]))
+        if not len(group):
+            return pa.Table.from_batches([done])
         texts = b"".join(zstandard.decompress(t) for t in group["symbols"].to_pylist())
         found = PassageSet.received(rule, joined("doc_id", np.int64), joined("start", np.int32), joined("count", np.int32), np.frombuffer(texts, rule.kind))
         block = np.repeat(group["block"].to_numpy(), [len(x) // 8 for x in group["doc_id"].to_pylist()])
         first, copies = earliest(found, rule.within_document)
         # A passage alone under its anchor has nothing to be compared with, unless it repeats itself.
+        # Neither have single windows among themselves, as equal ones are copies.
         _, number, share = np.unique(found.anchor[first], return_inverse=True, return_counts=True)
-        open_ = first[(share[number] > 1) | found.loops[first]]
+        longest = np.zeros(len(share), np.int64)
+        np.maximum.at(longest, number, found.count[first])
+        open_ = first[((share[number] > 1) | found.loops[first]) & (longest[number] > 1)]
         open_ = open_[np.lexsort((found.start[open_], block[open_], found.doc_id[open_]))]
         some = found.take(open_)
         seen = match(some) if len(open_) else np.zeros(0, bool)
@@ -235,13 +276,13 @@ def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFr
         owner = np.concatenate([block[copies], block[open_][passage[new]]])
         order = np.argsort(owner, kind="stable")
         parts = [p for p in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(p)]
-        return pa.Table.from_batches([batch_of([(int(owner[p[0]]), np.stack([start[p], count[p]]).astype(np.int32).tobytes()) for p in parts], WINDOWS)])
+        return pa.Table.from_batches([done, batch_of([(int(owner[p[0]]), np.stack([start[p], count[p]]).astype(np.int32).tobytes()) for p in parts], WINDOWS)])
 
     sent = blocks.select("block", "docs").join(answers, "block").mapInArrow(send_passages, "bucket int, block long, doc_id binary, start binary, count binary, symbols binary")
     return sent.groupBy("bucket").applyInArrow(decide, "block long, windows binary")
 
 
-ANCHORS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("anchors", pa.binary()), ("twice", pa.binary())])
+ANCHORS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("anchors", pa.binary()), ("twice", pa.binary()), ("different", pa.binary())])
 PASSAGES = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), *((f, pa.binary()) for f in ("doc_id", "start", "count", "symbols"))])
 WINDOWS = pa.schema([("block", pa.int64()), ("windows", pa.binary())])
 
