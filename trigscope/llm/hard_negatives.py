@@ -310,8 +310,8 @@ def mine_hard_negatives(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY,
 
     windows = {
         "target": F.col("positive_id"),
-        "low": F.expr("{0} div 100 + int({0} % 100 > 0)".format(f"(positive_score * {low_percent})")),  # rounded up
-        "high": F.expr("{0} div 100 - int({0} % 100 < 0)".format(f"(positive_score * {high_percent})")),  # rounded down
+        "low": F.expr("{0} div 100 + int({0} % 100 > 0)".format(f"(cast(positive_score as decimal(20)) * {low_percent})")),  # rounded up
+        "high": F.expr("{0} div 100 - int({0} % 100 < 0)".format(f"(cast(positive_score as decimal(20)) * {high_percent})")),  # rounded down
     }
     asked = anchors.join(liked, anchors["vec_id"] == liked["anchor_id"]).withColumns(windows)
     found = index.best(asked.select("vec_id", "label", "vector", "target", "low", "high"), False, negatives)
