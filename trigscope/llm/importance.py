@@ -195,7 +195,8 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     without documents the result is empty.
     """
     weights = target_weights(docs, bucket_gains(bucket_counts(docs), bucket_counts(target)))
-    scored = weights.withColumn("score", F.col("weight") + gumbel_noise(seed)).withColumn("short", F.col("n_words") < min_words)
+    # Finding the ranges reads the scores once more, so they are written before.
+    scored = written(weights.withColumn("score", F.col("weight") + gumbel_noise(seed)).withColumn("short", F.col("n_words") < min_words), "document-scores")
     order = [F.col("short"), F.col("score").desc(), F.col("doc_id").asc_nulls_last()]
     # Sorted rows are written before they are numbered, so a lost executor can't change their order.
     placed = scored.repartitionByRange(*order).sortWithinPartitions(*order)
