@@ -51,7 +51,13 @@ def crowd(request, monkeypatch):
     monkeypatch.setattr(passages, "CROWD", request.param)
 
 
-def test_word_repeats_match_brute_force(docs, texts, crowd):
+@pytest.fixture(params=[passages.PART_BYTES, 1], ids=["one part", "many parts"])
+def part(request, monkeypatch):
+    """Bytes that a bucket matches at a time."""
+    monkeypatch.setattr(passages, "PART_BYTES", request.param)
+
+
+def test_word_repeats_match_brute_force(docs, texts, crowd, part):
     seen, expected = set(), {}
     for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -67,7 +73,7 @@ def test_word_repeats_match_brute_force(docs, texts, crowd):
     assert {r.ids for r in cut} == {"taken"}
 
 
-def test_byte_repeats_match_brute_force(docs, texts, crowd):
+def test_byte_repeats_match_brute_force(docs, texts, crowd, part):
     seen, expected = set(), {}
     for doc_id, text in texts.items():
         raw = text.encode()

@@ -37,6 +37,7 @@ from trigscope.llm.rolling import BYTE_VALUES, PrefixHash, mixed, sliding_min
 
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 8 << 20
+PART_BYTES = 1 << 20  # of symbols that a bucket matches at a time
 CROWD = 4096  # different passages of one anchor that still go to one bucket, about a megabyte
 LAST_ID = np.iinfo(np.int64).max
 
@@ -93,6 +94,11 @@ class PassageSet:
         found.digest = hashes.ranges(begin, found.offsets[1:])
         return found
 
+    @classmethod
+    def together(cls, sets: list[PassageSet]) -> PassageSet:
+        fields = ("anchor", "digest", "doc_id", "start", "count", "loops", "symbols")
+        return cls(sets[0].rule, *(np.concatenate([getattr(s, f) for s in sets]) for f in fields))
+
     def windows(self, rows: np.ndarray) -> PassageSet:
         """Every window of some of a block's passages as a passage of its own, under its own hash instead of an anchor."""
         start = spans(self.start[rows], self.count[rows])
@@ -167,6 +173,24 @@ def earliest(found: PassageSet, within_document: bool) -> tuple[np.ndarray, np.n
     return np.sort(order[~copy]), np.sort(order[copy])
 
 
+def open_parts(found: PassageSet, first: np.ndarray, part_bytes: int) -> Iterator[np.ndarray]:
+    """Passages that must be matched, in parts of bounded size; those that share an anchor stay together.
+
+    A passage alone under its anchor has nothing to be compared with, unless it repeats itself.
+    Neither have single windows among themselves, as equal ones are copies.
+    """
+    _, number, share = np.unique(found.anchor[first], return_inverse=True, return_counts=True)
+    longest = np.zeros(len(share), np.int64)
+    np.maximum.at(longest, number, found.count[first])
+    chosen = np.flatnonzero(((share[number] > 1) | found.loops[first]) & (longest[number] > 1))
+    sizes = np.bincount(number[chosen], found.length[first[chosen]], len(share)) * np.dtype(found.rule.kind).itemsize
+    part = (np.cumsum(sizes) // part_bytes)[number[chosen]]
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(own):
+            yield first[chosen[own]]
+
+
 def by_bucket(anchor: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Buckets that anchors belong to, with the anchors' places in order."""
     bucket = ((anchor >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
@@ -179,7 +203,7 @@ def by_bucket(anchor: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarra
 def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFrame:
     """``block`` and ``windows``: packed (start, count) pairs of windows that occurred earlier."""
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets, crowd = 1 + total // BUCKET_BYTES, CROWD
+    buckets, crowd, part_bytes = 1 + total // BUCKET_BYTES, CROWD, PART_BYTES
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, docs in rows_of(batches, "block", "docs"):
@@ -246,34 +270,31 @@ def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFr
         return rows
 
     def decide(group: pa.Table) -> pa.Table:
-        def joined(column: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(group[column].to_pylist()), kind)
-
         decided = group.filter(pc.is_null(group["symbols"]))
         done = batch_of([(b, start + count) for b, start, count in zip(*(decided[c].to_pylist() for c in ("block", "start", "count")))], WINDOWS)
         group = group.filter(pc.is_valid(group["symbols"]))
         if not len(group):
             return pa.Table.from_batches([done])
-        texts = b"".join(zstandard.decompress(t) for t in group["symbols"].to_pylist())
-        found = PassageSet.received(rule, joined("doc_id", np.int64), joined("start", np.int32), joined("count", np.int32), np.frombuffer(texts, rule.kind))
-        block = np.repeat(group["block"].to_numpy(), [len(x) // 8 for x in group["doc_id"].to_pylist()])
+        # Each letter is hashed by itself, so that the bucket's symbols are held but once.
+        sets, owner = [], []
+        for row in range(len(group)):
+            block, doc_id, start, count, symbols = (group[c][row].as_py() for c in ("block", "doc_id", "start", "count", "symbols"))
+            sets.append(PassageSet.received(rule, np.frombuffer(doc_id, np.int64), np.frombuffer(start, np.int32), np.frombuffer(count, np.int32), np.frombuffer(zstandard.decompress(symbols), rule.kind)))
+            owner.append(np.full(len(sets[-1].start), block))
+        found, block = PassageSet.together(sets), np.concatenate(owner)
+        del sets, owner
         first, copies = earliest(found, rule.within_document)
-        # A passage alone under its anchor has nothing to be compared with, unless it repeats itself.
-        # Neither have single windows among themselves, as equal ones are copies.
-        _, number, share = np.unique(found.anchor[first], return_inverse=True, return_counts=True)
-        longest = np.zeros(len(share), np.int64)
-        np.maximum.at(longest, number, found.count[first])
-        open_ = first[((share[number] > 1) | found.loops[first]) & (longest[number] > 1)]
-        open_ = open_[np.lexsort((found.start[open_], block[open_], found.doc_id[open_]))]
-        some = found.take(open_)
-        seen = match(some) if len(open_) else np.zeros(0, bool)
-        # Neighbouring windows of one passage become one run.
-        where = np.flatnonzero(seen)
-        passage = np.repeat(np.arange(len(open_)), some.count)[where]
-        new = np.flatnonzero(np.concatenate([np.ones(min(1, len(where)), bool), (np.diff(where) > 1) | (np.diff(passage) > 0)]))
-        start = np.concatenate([found.start[copies], spans(some.start, some.count)[where[new]]])
-        count = np.concatenate([found.count[copies], np.diff(np.concatenate([new, [len(where)]]))])
-        owner = np.concatenate([block[copies], block[open_][passage[new]]])
+        runs = [(block[copies], found.start[copies], found.count[copies])]
+        for part in open_parts(found, first, part_bytes):
+            part = part[np.lexsort((found.start[part], block[part], found.doc_id[part]))]
+            some = found.take(part)
+            seen = match(some)
+            # Neighbouring windows of one passage become one run.
+            where = np.flatnonzero(seen)
+            passage = np.repeat(part, some.count)[where]
+            new = np.flatnonzero(np.concatenate([np.ones(min(1, len(where)), bool), (np.diff(where) > 1) | (np.diff(passage) != 0)]))
+            runs.append((block[passage[new]], spans(some.start, some.count)[where[new]], np.diff(np.concatenate([new, [len(where)]]))))
+        owner, start, count = (np.concatenate(column) for column in zip(*runs))
         order = np.argsort(owner, kind="stable")
         parts = [p for p in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(p)]
         return pa.Table.from_batches([done, batch_of([(int(owner[p[0]]), np.stack([start[p], count[p]]).astype(np.int32).tobytes()) for p in parts], WINDOWS)])

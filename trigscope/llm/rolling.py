@@ -9,16 +9,23 @@ INVERSE = pow(BASE, -1, 1 << 64)
 # Random values for the 256 bytes, so that similar bytes don't give similar sums.
 BYTE_VALUES = np.random.default_rng(2029).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+KEPT_POWERS = 1 << 21  # longer tables are made anew, so that a worker doesn't hold them for good
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def power_table(factor: int, n: int) -> np.ndarray:
+    steps = np.full(n, factor, dtype=np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps, out=steps)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse modulo 2^64."""
+    if n > KEPT_POWERS:
+        return power_table(BASE, n), power_table(INVERSE, n)
     if len(_powers[0]) < n:
-        for i, factor in enumerate((BASE, INVERSE)):
-            steps = np.full(n, factor, dtype=np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
+        _powers[:] = power_table(BASE, n), power_table(INVERSE, n)
     return _powers[0][:n], _powers[1][:n]
 
 
