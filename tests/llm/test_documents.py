@@ -219,7 +219,7 @@ def test_tiles_never_overlap():
 
 
 def test_clauses_weigh_negation_and_reports():
-    grammar = toxicity.Grammar(toxicity.ToxicityModel(tuple(toxicity.base_stems())))
+    grammar = toxicity.Grammar(toxicity.ToxicityModel((("idiot", "i", 3.0),)))
     weight = {t: grammar.weight(t) for t in ("You are an idiot.", "An idiot.", "You are not an idiot.", "He said idiot.", "Nothing here.", "", None)}
     plain, aimed = weight["An idiot."], weight["You are an idiot."]
     assert weight["You are not an idiot."] < plain < aimed and weight["He said idiot."] < plain
@@ -229,7 +229,7 @@ def test_clauses_weigh_negation_and_reports():
 def test_toxicity_learns_stems_and_survives_missing_labels(spark):
     rnd = random.Random(5)
     # Invented texts in which the made-up stem "grumb" marks the toxic ones.
-    calm = lambda: [rnd.choice(["tree", "river", "stone", "cloud", "meadow"]) for _ in range(20)]
+    calm = lambda: [rnd.choice(["tree", "river", "stone", "cloud", "meadow"]) + str(rnd.randrange(30)) for _ in range(20)]
     rows = [(i, " ".join(calm() + ([f"grumb{rnd.choice('aeiou')}"] * 2 if i % 4 == 0 else []))) for i in range(200)]
     docs = spark.createDataFrame(rows + [(200, None), (201, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(150, None)], "doc_id long, toxic int")
@@ -242,20 +242,32 @@ def test_toxicity_learns_stems_and_survives_missing_labels(spark):
 
 def test_stems_with_a_few_clean_sightings_are_learned(spark):
     # Invented texts: the made-up stem "grumb" is in half of the toxic texts and in one of a hundred clean ones.
-    rows = [(i, i % 2, "tree river " + ("grumbo" if i % 4 == 1 or i % 200 == 0 else "stone")) for i in range(800)]
+    rows = [(i, i % 2, f"tree river {i} " + ("grumbo" if i % 4 == 1 or i % 200 == 0 else "stone")) for i in range(800)]
     table = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
     model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     assert toxicity.Grammar(model).weight("grumbo") > 0
 
 
+def test_words_of_copied_texts_are_not_taken_for_insults(spark):
+    # Invented texts: "grumb" marks toxic texts, and one of these was copied thirty times with small changes.
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choice("aeioukrst") for _ in range(9))
+    copied = [word() for _ in range(60)] + ["grumbo"]
+    texts = [" ".join([*(word() for _ in range(20)), "grumbo"]) for _ in range(60)] + [" ".join([*copied, str(i)]) for i in range(30)]
+    rows = [(i, 1, text) for i, text in enumerate(texts)] + [(100 + i, 0, " ".join(word() for _ in range(20))) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    grammar = toxicity.Grammar(toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    assert grammar.weight("grumbo") > 0 == grammar.weight(" ".join(copied[:-1]))
+
+
 def test_the_threshold_does_not_depend_on_the_sample(spark):
-    # Invented texts: a single insult is in a tenth of the 900 clean texts and in half of the 100 toxic ones.
-    rows = [(i, int(i < 100), "tree river" + " idiot" * (2 if i < 50 else i < 100 or i % 10 == 0)) for i in range(1000)]
+    # Invented texts: a single threat is in a tenth of the 900 clean texts and in half of the 100 toxic ones.
+    rows = [(i, int(i < 100), f"tree river {i}" + " strangle" * (2 if i < 50 else i < 100 or i % 10 == 0)) for i in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
     for per_class in (1000, 100):
         model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), per_class)
         grammar = toxicity.Grammar(model)
-        assert grammar.score("idiot") < 0.5 < grammar.score("idiot idiot")
+        assert grammar.score("strangle") < 0.5 < grammar.score("strangle strangle")
 
 
 def test_pages_are_laid_out():

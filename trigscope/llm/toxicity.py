@@ -7,8 +7,8 @@ more when it is aimed at somebody, little when it is negated or when somebody el
 words are reported.  They are composed into one table, so a clause is scored in one
 pass.  A text's clause weights are summed and turned into a probability.
 
-The lexicon starts from a few plain words and learns word stems from labelled texts,
-so it follows languages and wordings for which nobody wrote a list.
+The lexicon starts from a few plain threats.  Insults are word stems learned from labelled
+texts, so it follows languages and wordings for which nobody wrote a list.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from itertools import product
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigscope.llm.batches import by_bytes, map_slices, read_documents, written
 from trigscope.sources.tables import read_table
 
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 THREATS = ("destroy", "hurt", "kill", "punch", "shoot", "stab", "strangle")
 TARGETS = {"you", "your", "he", "she", "they", "him", "her", "them", "du", "ihr", "sie", "tu", "vous", "il", "usted", "él"}
 NEGATIONS = {"not", "no", "never", "nobody", "isn't", "aren't", "nicht", "kein", "keine", "pas", "jamais", "nunca"}
@@ -137,7 +137,7 @@ def grammar_of(model: ToxicityModel) -> Grammar:
 
 
 def base_stems() -> list[tuple[str, str, float]]:
-    return [(w, "i", PRIOR_WEIGHT) for w in INSULTS] + [(w, "h", PRIOR_WEIGHT) for w in THREATS]
+    return [(w, "h", PRIOR_WEIGHT) for w in THREATS]
 
 
 def text_stems(text: str | None) -> set[str]:
@@ -146,14 +146,21 @@ def text_stems(text: str | None) -> set[str]:
     return {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= n}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000, max_stems: int = 2_000) -> ToxicityModel:
+def sketch(text: str | None) -> int:
+    """Smallest hash among a text's runs of three words, which near copies mostly share."""
+    words = (text or "").lower().split()
+    return min(xxhash.xxh3_64_intdigest(" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))) >> 1
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000) -> ToxicityModel:
     """Learn stems and the score's line from labelled texts.
 
     ``labels`` has doc_id and toxic (0 or 1; null rows are skipped).  At most
-    ``per_class`` labelled rows of each class are used, picked by a hash of doc_id, and at most
-    ``max_stems`` stems kept; both bound what is broadcast and what reaches the driver.
+    ``per_class`` labelled rows of each class are used, picked by a hash of doc_id.  A learned stem
+    is in at least one of 200 toxic texts, so their length bounds how many reach the driver.
+    Near copies count once for the stems: otherwise the chance words of a copied text would look telling.
     The line is fitted as if to all labels: a sampled row counts for its share of its class.
-    Without rows of both classes the plain word list is used as it is.
+    Without rows of both classes only the plain threats count.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -161,6 +168,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000, max
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(per_class).unionAll(known.where("toxic = 0").orderBy(order, "doc_id").limit(per_class))
     sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "toxicity-sample")
 
+    def sketched(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sketches = pa.array(map(sketch, batch.column("text").to_pylist()), pa.int64())
+        return pa.RecordBatch.from_arrays([*batch.columns, sketches], names=["toxic", "text", "sketch"])
+
+    different = map_slices(sample, sketched, "toxic int, text string, sketch long").groupBy("toxic", "sketch").agg(F.min("text").alias("text"))
+    different = written(different, "toxicity-different")
+
     def count(batches):
         seen: Counter = Counter()
         toxic_seen: Counter = Counter()
@@ -175,16 +189,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000, max
             names=["stem", "n_toxic", "n_clean"],
         )
 
-    sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["toxic"]: r["n"] for r in different.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return ToxicityModel(tuple(base_stems()))
-    counts = sample.mapInArrow(count, "stem string, n_toxic long, n_clean long").groupBy("stem").agg(F.sum("n_toxic").alias("a"), F.sum("n_clean").alias("b"))
+    counts = different.mapInArrow(count, "stem string, n_toxic long, n_clean long").groupBy("stem").agg(F.sum("n_toxic").alias("a"), F.sum("n_clean").alias("b"))
     odds = F.log((F.col("a") + 0.5) / (toxic + 1)) - F.log((F.col("b") + 0.5) / (clean + 1))
     # One standard error below the estimate: the bound rises towards the true odds as the sample grows.
     likely = odds - F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
     telling = counts.where(F.col("a") >= max(4, 0.005 * toxic)).select("stem", "a", odds.alias("odds"), likely.alias("likely")).where(F.col("likely") > LEAST_ODDS)
-    rows = telling.orderBy(F.desc("a"), F.length("stem"), "stem").limit(max_stems).collect()
+    rows = telling.collect()
     stems = {word: (symbol, weight) for word, symbol, weight in base_stems()}
     listed = tuple(stems)
     for row in sorted(rows, key=lambda row: (len(row["stem"]), row["stem"])):
