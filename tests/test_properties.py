@@ -118,9 +118,11 @@ def test_a_yaml_request_drives_a_study(spark, folder):
     histograms_1d:
       per_event: [ht]
       per_object_type: [mult]
-    unknown_option: ignored
+    coffea_step_size: 200000
     """
     req = Request.from_dict(yaml.safe_load(text))
+    with pytest.raises(ValueError, match="unknown_option"):
+        Request.from_dict(yaml.safe_load(text) | {"unknown_option": 1})
     assert req.triggers == ("DST_PFScouting_ZeroBias",) and req.objects == {"l1": ("L1Jet",)}
     out = studies.study_default(spark, folder, req)
     assert {r["hist"] for r in out.select("hist").distinct().collect()} == {"l1_ht", "L1Jet_mult"}
@@ -224,7 +226,5 @@ def test_a_request_sets_its_cuts_and_score_axes(spark, folder):
     assert min(b for _, b in jets) < 10 <= min(b for _, b in kept)
     assert all(kept[k] == v for k, v in jets.items() if k[1] > 10)
     assert max(b for h, b in changed if h == "axo_score_v4" and b < 1000) < max(b for h, b in plain if h == "axo_score_v4" and b < 1000)
-    with pytest.raises(ValueError):
-        Request.from_dict(text | {"save_branches": True})
-    with pytest.warns(UserWarning, match="object_cleanin"):
+    with pytest.raises(ValueError, match="object_cleanin"):
         Request.from_dict(text | {"object_cleanin": cuts})

@@ -12,6 +12,8 @@ from ..functions.objects import let
 PAIR_ARRAY = ("array<struct<mass:double,pt:double,eta:double,phi:double,deltaR:double,obj1_pt:double,"
               "obj1_eta:double,obj1_phi:double,obj2_pt:double,obj2_eta:double,obj2_phi:double>>")
 
+PREPARED_PREFIX = "_pair_"
+
 
 def _pair_fields(df: DataFrame, name: str) -> tuple[list[str], str | None, str | None]:
     mass = None if O.is_l1(name) else O.mass_field(df, name)
@@ -31,6 +33,12 @@ def pair_candidates(df: DataFrame, name: str, in_time_only: bool = False, cuts:
                      cuts=None if cuts is None else cuts.get(name, {}))
 
 
+def with_pairs(df: DataFrame, pairings: list[tuple[str, str]], cuts: O.Cuts | None = None) -> DataFrame:
+    """Add each pairing's leading pair as a column, so that its histograms share one computation per event."""
+    cols = {PREPARED_PREFIX + f"{a}_{b}": leading_pair(df, a, b, cuts=cuts) for a, b in dict.fromkeys(pairings)}
+    return df.select("*", *[pair.alias(name) for name, pair in cols.items()]) if cols else df
+
+
 def opposite_charge(df: DataFrame, name: str, o1: Column, o2: Column) -> Column:
     """Charges sum to zero; ``charge`` where stored, else from ``hwCharge``."""
     field = O.charge_field(df, name)
@@ -45,8 +53,12 @@ def leading_pair(df: DataFrame, t1: str, t2: str, *, in_time_only: bool = False,
 
     Same type: the first and second kept objects; for a muon type (name holding
     ``Mu``) the pair exists only if their charges sum to zero, and a third muon is
-    never tried.  Different types: the first kept object of each.
+    never tried.  Different types: the first kept object of each.  A pair that
+    :func:`with_pairs` added to ``df`` is taken from there.
     """
+    prepared = PREPARED_PREFIX + f"{t1}_{t2}"
+    if prepared in df.columns and charge_rule and not in_time_only:
+        return F.col(prepared)
     _, m1, _ = _pair_fields(df, t1)
     _, m2, _ = _pair_fields(df, t2)
     a = pair_candidates(df, t1, in_time_only, cuts)

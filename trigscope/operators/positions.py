@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_output_dir
+
 
 def positions(df: DataFrame, group: list[str], order: list[str], name: str = "pos",
               partitions: int | None = None) -> DataFrame:
@@ -28,3 +30,23 @@ def positions(df: DataFrame, group: list[str], order: list[str], name: str = "po
     out = ranged.join(F.broadcast(offsets), ["_pid", *group])
     return out.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("int")).drop(
         "_pid", "_mid", "_first", "_off")
+
+
+def running_totals(df: DataFrame, group: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the rows before each one, within its ``group`` in ``order``.
+
+    Sorted rows are written with their partition, so a lost executor can't change their order.  Each task then
+    sums its own rows, on top of what the partitions before it hold of the same group.
+    """
+    spark = df.sparkSession
+    out = new_output_dir(spark, "running_totals")
+    keys = [F.col(c) for c in group]
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+    ranged.write.parquet(out)
+    ranged = spark.read.schema(ranged.schema).parquet(out)
+    parts = ranged.groupBy(*group, "_pid").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*group, "_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return summed.join(parts, [*group, "_pid"]).withColumn(name, F.col("_before") + F.col("_inside")).drop("_pid", "_before", "_inside")

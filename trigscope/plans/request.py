@@ -8,7 +8,6 @@ request is immutable: selection labels derived from it never leak between runs.
 from __future__ import annotations
 
 import json
-import warnings
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -22,7 +21,7 @@ from ..operators.selections import ANY_L1, has_bit
 
 # Keys of request files about where files lie and how a run is carried out; they change no result.
 RUN_KEYS = ("json_filename", "coffea_step_size", "coffea_files_per_batch", "coffea_max_chunks", "do_preprocessing",
-            "preprocessing_file", "visualize_task_graph", "save_hists", "branch_writing_path")
+            "preprocessing_file", "visualize_task_graph", "save_hists", "branch_writing_path", "note")
 DEFAULT_TRIGGERS = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "DST_PFScouting_ZeroBias")
 
 
@@ -53,15 +52,15 @@ class Request:
     object_cleaning: O.Cuts | None = None
     # Upper ends of the score axes per detector ("AXO", "CICADA") and version.
     anomaly_score_max: dict[str, dict[str, float]] = field(default_factory=dict)
+    # Whether the observables of the pairings are saved with their event ids, next to the histograms.
+    save_branches: bool = False
 
     @classmethod
     def from_dict(cls, d: dict[str, Any]) -> "Request":
-        """A request from the keys of a request file; unknown keys have no effect, with a warning."""
-        if d.get("save_branches"):
-            raise ValueError("save_branches: a study saves histograms; write_pair_skims writes the pair candidates")
+        """A request from the keys of a request file.  An unknown key is an error: a misspelt cut would change the results."""
         known = {k: v for k, v in d.items() if k in cls.__dataclass_fields__}
-        if unknown := sorted(set(d) - set(known) - {*RUN_KEYS, "save_branches"}):
-            warnings.warn("request keys without effect: " + ", ".join(unknown), stacklevel=2)
+        if unknown := sorted(set(d) - set(known) - set(RUN_KEYS)):
+            raise ValueError("unknown request keys: " + ", ".join(unknown))
         if known.get("object_cleaning") is not None:
             known["object_cleaning"] = {name: {f: tuple(bounds) for f, bounds in (cuts or {}).items()}
                                         for name, cuts in known["object_cleaning"].items()}

@@ -20,9 +20,10 @@ from ..operators import curves as C
 from ..operators import observables as V
 from ..operators import selections as SEL
 from ..operators.histograms import Hist, fill, values_of
+from ..operators.pairs import leading_pair, with_pairs
 from ..sources import results as R
 from ..sources.manifests import manifest_files
-from ..sources.tables import read_table, read_back
+from ..sources.tables import EVENT_KEY, distinct_events, read_table, table_path
 from .common import l1nano, scouting
 from .request import Request, hists_1d, hists_2d, validate
 from .histograms import hist_1d_sql
@@ -36,16 +37,57 @@ EFFICIENCY_PROBES = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "D
 PURITY_TRIGGERS = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "L1_AXO_Nominal", "L1_CICADA_Medium")
 
 
-def run_study(spark: SparkSession, events: DataFrame, req: Request, selections: list[tuple[str, Column]],
-              hists: list[Hist], out: str | None = None, started: _dt.datetime | None = None) -> tuple[DataFrame, dict]:
-    """Fill and save one study.  Returns the saved histogram rows (read back) and the table paths."""
+def axis_rows(hists: list[Hist]) -> list[tuple]:
+    """Axis definitions of the filled histograms, as saved next to their contents."""
+    axes = {(h.name, dim): axis for h in hists for dim, axis in (("x", h.x_axis), ("y", h.y_axis)) if axis is not None}
+    return [(*key, a.name, a.bins, float(a.lo), float(a.hi), a.transform) for key, a in axes.items()]
+
+
+def run_study(spark: SparkSession, root: str, req: Request, started: _dt.datetime | None = None) -> str:
+    """Validate a request, fill what it asks for in one pass and save it; returns the folder of the saved runs."""
     started = started or _dt.datetime.now(_dt.timezone.utc)
-    filled = fill(events, selections, hists, cutflow=True, materialize=True)
+    extra = (req.orthogonal_trigger,) if req.module == "efficiency" else ()
+    ev = _checked(spark, root, req, extra_paths=extra)
+    selections, hists = requested_selections(spark, root, ev, req), _default_hists(ev, req)
+    filled = fill(ev, selections, hists, cutflow=True, materialize=True)
     h = filled.hists.select("dataset", "trigger", "hist", "object", "bin_x", "bin_y",
                             F.col("n").cast("double").alias("sumw"), F.col("n").cast("double").alias("sumw2"))
-    paths = R.save_run(spark, h, filled.cutflow, req.to_json(), req.module, started, out)
-    saved = read_back(spark, paths["hists"])
-    return saved, paths
+    out = R.save_run(spark, h, filled.cutflow, axis_rows(hists), req.to_json(), req.module, started)
+    if req.save_branches:
+        pair_branches(ev, selections, req).write.partitionBy("trigger").parquet(table_path(out, "pair_branches"))
+    return out
+
+
+def pair_branches(ev: DataFrame, selections: list[tuple[str, Column]], req: Request) -> DataFrame:
+    """Observables of each requested pairing in every event a selection takes, with the event's identity."""
+    pairings = [pair for pairs in req.diobject_pairings.values() for pair in pairs]
+    if not pairings:
+        raise ValueError("save_branches needs diobject_pairings")
+    found = F.concat(*[F.transform(leading_pair(ev, a, b, cuts=req.object_cleaning), lambda p, name=f"{a}_{b}": F.struct(
+        F.lit(name).alias("pairing"), p.alias("pair"))) for a, b in pairings])
+    taken = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in selections]))
+    rows = distinct_events(ev.select("dataset", *EVENT_KEY, taken.alias("_taken"), found.alias("_found")))
+    rows = rows.select("dataset", *EVENT_KEY, F.explode("_taken").alias("trigger"), "_found")
+    return rows.select("dataset", "trigger", *EVENT_KEY, F.inline("_found")).select(
+        "dataset", "trigger", *EVENT_KEY, "pairing", "pair.*")
+
+
+def requested_selections(spark: SparkSession, root: str, ev: DataFrame, req: Request) -> list[tuple[str, Column]]:
+    """Labels and predicates of a request's module.
+
+    ``default`` takes each trigger.  ``efficiency`` takes the orthogonal trigger and its overlap with each probe
+    (plain probes are not filled).  ``purity`` takes each trigger and its events that no conventional L1 bit took.
+    """
+    chosen = {t: selection(spark, root, ev, req, t) for t in req.triggers}
+    if req.module == "efficiency":
+        o = req.orthogonal_trigger
+        ortho = selection(spark, root, ev, req, o)
+        return [(o, ortho)] + [(SEL.orthogonal_label(o, t), ortho & cond) for t, cond in chosen.items()]
+    if req.module == "purity":
+        return [row for t, cond in chosen.items() for row in ((t, cond), (SEL.pure_label(t), SEL.pure(ev, t, cond)))]
+    if req.module != "default":
+        raise ValueError(f"unknown module {req.module!r}")
+    return list(chosen.items())
 
 
 def _default_hists(ev: DataFrame, req: Request) -> list[Hist]:
@@ -78,7 +120,9 @@ def _raw_events(spark: SparkSession, root: str, req: Request) -> DataFrame:
 def _prepared(spark: SparkSession, root: str, req: Request, raw: DataFrame | None = None) -> DataFrame:
     raw = _raw_events(spark, root, req) if raw is None else raw
     names = dict.fromkeys(t for types in req.objects.values() for t in types)
-    return O.with_cleaned(requested_events(spark, root, raw, req), list(names), req.object_cleaning)
+    cleaned = O.with_cleaned(requested_events(spark, root, raw, req), list(names), req.object_cleaning)
+    pairings = [tuple(pair) for pairs in req.diobject_pairings.values() for pair in pairs]
+    return with_pairs(cleaned, pairings, req.object_cleaning)
 
 
 def selection(spark: SparkSession, root: str, ev: DataFrame, req: Request, path: str) -> Column:
@@ -107,38 +151,87 @@ def _checked(spark: SparkSession, root: str, req: Request, extra_paths: tuple[st
     return _prepared(spark, root, req, raw)
 
 
+def _study(spark: SparkSession, root: str, req: Request) -> DataFrame:
+    return R.saved_rows(spark, run_study(spark, root, req), "saved_hists").select(*_columns(req))
+
+
 def study_default(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
     """Cutflow and the request's histograms under each trigger, saved under dataset and run label."""
-    req = req or Request()
-    ev = _checked(spark, root, req)
-    sels = [(p, selection(spark, root, ev, req, p)) for p in req.triggers]
-    saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*_columns(req))
+    return _study(spark, root, (req or Request()).with_(module="default"))
 
 
 def study_efficiency(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
-    """Histograms for the orthogonal trigger and for its overlap with each probe (plain probes are not filled)."""
-    req = req or Request(module="efficiency", triggers=EFFICIENCY_PROBES)
-    o = req.orthogonal_trigger
-    ev = _checked(spark, root, req, extra_paths=(o,))
-    ortho = selection(spark, root, ev, req, o)
-    sels = [(o, ortho)] + [(SEL.orthogonal_label(o, t), ortho & selection(spark, root, ev, req, t))
-                           for t in req.triggers]
-    saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*_columns(req))
+    """Histograms for the orthogonal trigger and for its overlap with each probe trigger, saved like the default study."""
+    return _study(spark, root, (req or Request(triggers=EFFICIENCY_PROBES)).with_(module="efficiency"))
 
 
 def study_purity(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
-    """Histograms for each trigger and for its events that no conventional L1 bit took; the
-    same predicate of the trigger (stored or emulated) serves both selections."""
-    req = req or Request(module="purity", triggers=PURITY_TRIGGERS)
-    ev = _checked(spark, root, req)
-    sels = []
-    for t in req.triggers:
-        bit = selection(spark, root, ev, req, t)
-        sels += [(t, bit), (SEL.pure_label(t), SEL.pure(ev, t, bit))]
-    saved, _ = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    return saved.select(*_columns(req))
+    """Histograms for each trigger and for its events that no conventional L1 bit took, saved like the default study."""
+    return _study(spark, root, (req or Request(triggers=PURITY_TRIGGERS)).with_(module="purity"))
+
+
+# Pair observables and the observables of single objects that a full request fills.
+PAIR_HISTS = ("mass", "deltaR", "pt", "eta", "phi", "obj1_pt", "obj1_eta", "obj1_phi", "obj2_pt", "obj2_eta", "obj2_phi")
+CUSTOM_REQUEST = {
+    "module": "default",
+    "triggers": ["DST_PFScouting_AXONominal", "DST_PFScouting_ZeroBias"],
+    "objects": {"l1": ["L1Jet"], "scouting": ["ScoutingMuonVtx"]},
+    "diobject_pairings": {"l1": [["L1Jet", "L1Jet"]], "scouting": [["ScoutingMuonVtx", "ScoutingMuonVtx"]]},
+    "histograms_1d": {"per_event": ["axo_score"], "per_object_type": ["ht", "mult", "pt", "eta", "phi"],
+                      "per_object": ["pt", "eta", "phi"], "per_diobject_pair": list(PAIR_HISTS)},
+    "objects_max_i": {"L1Jet": 10, "ScoutingMuonVtx": 4},
+    "object_cleaning": {"L1Jet": {"pt": [30, 999.5], "eta": [-2.5, 2.5]},
+                        "ScoutingMuonVtx": {"pt": [5, None], "eta": [-2.4, 2.4]}},
+    "anomaly_score_max": {"AXO": {"v4": 400}},
+    "save_branches": True,
+}
+
+
+def study_custom_request(spark: SparkSession, root: str, request: dict | None = None) -> DataFrame:
+    """A study from a full request: its own cuts, score range, ranked objects and pairs, whose observables are saved too.
+
+    ``request`` has the keys of a request file.  The default looks at hardware jets and online muons above
+    stricter cuts than the built-in ones.
+    """
+    return _study(spark, root, Request.from_dict(CUSTOM_REQUEST if request is None else request))
+
+
+# Adjacent bins merged in the report, by histogram.
+REPORT_REBIN = {"l1_ht": 5, "l1_met": 2}
+REPORT_COLUMNS = ("dataset", "module", "trigger", "hist", "bin_x", "n", "k", "share", "err_lo", "err_hi")
+
+
+def study_curves(spark: SparkSession, out: str, factors: dict[str, int] | None = None) -> DataFrame:
+    """Efficiency or purity of every trigger in each bin of each 1D histogram of the saved runs in ``out``.
+
+    Which labels belong together follows from the saved requests.  Each run's labels are paired in one
+    aggregate, without joining the contents to themselves.
+    """
+    contents = C.rebin_1d(R.saved_contents(spark, out), R.axes(read_table(spark, out, "hist_axes")), factors or {})
+    runs = read_table(spark, out, "hist_runs")
+    request = F.from_json("request", "struct<triggers: array<string>, orthogonal_trigger: string>")
+    runs = runs.where(F.col("module").isin("efficiency", "purity")).select("run_id", "dataset", "module", request.alias("r"))
+    efficiency = F.col("module") == "efficiency"
+    base = lambda t: F.when(efficiency, F.col("r.orthogonal_trigger")).otherwise(t)
+    part = lambda t: F.when(efficiency, F.concat("r.orthogonal_trigger", F.lit("_"), t)).otherwise(F.concat(F.lit(SEL.pure_label("")), t))
+    # Every label counts as whole (part = 0) or part (part = 1) for one or more triggers.
+    roles = F.transform("r.triggers", lambda t: F.array(
+        F.struct(base(t).alias("label"), t.alias("trigger"), F.lit(0).alias("part")),
+        F.struct(part(t).alias("label"), t.alias("trigger"), F.lit(1).alias("part"))))
+    roles = runs.select("run_id", "dataset", "module", F.inline(F.flatten(roles)))
+    rows = contents.withColumnRenamed("trigger", "label").join(roles, ["run_id", "label"])
+    total = lambda part: F.sum(F.when(F.col("part") == part, F.col("sumw")).otherwise(0.0))
+    curves = rows.groupBy("run_id", "dataset", "module", "trigger", "hist", "object", "bin_x").agg(total(0).alias("n"), total(1).alias("k"))
+    share, lo, hi = C.ratio_with_errors(F.col("k"), F.col("n"))
+    return curves.where(F.col("n") > 0).withColumns({"share": share, "err_lo": lo, "err_hi": hi})
+
+
+def saved_study_report(spark: SparkSession, root: str) -> DataFrame:
+    """From events to curves through storage: save the efficiency and purity studies, read them back, give every curve."""
+    folders = [run_study(spark, root, Request(module="efficiency", triggers=EFFICIENCY_PROBES)),
+               run_study(spark, root, Request(module="purity", triggers=PURITY_TRIGGERS))]
+    efficiency, purity = (study_curves(spark, out, REPORT_REBIN).select(*REPORT_COLUMNS) for out in folders)
+    return efficiency.unionByName(purity)
 
 
 def emulated_trigger_study(spark: SparkSession, root: str) -> DataFrame:
@@ -206,18 +299,13 @@ def purity_study_curves(spark: SparkSession, root: str,
                     (F.lit(100.0) * F.col("k") / F.col("n")).alias("purity"))
 
 
-def save_results(spark: SparkSession, root: str) -> DataFrame:
-    """Run the default study for every dataset and save each as a run; one summary row per saved run."""
-    req = Request()
-    ev = _checked(spark, root, req)
-    sels = [(p, selection(spark, root, ev, req, p)) for p in req.triggers]
-    _, paths = run_study(spark, ev, req, sels, _default_hists(ev, req))
-    h = read_back(spark, paths["hists"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_hist_rows"))
-    c = read_back(spark, paths["cutflow"]).groupBy("dataset", "run_label").agg(F.count(F.lit(1)).alias("n_cutflow_rows"))
-    runs = spark.read.parquet(paths["runs"]).select("dataset", "run_label", "module")
-    return (runs.join(h, ["dataset", "run_label"], "left").join(c, ["dataset", "run_label"], "left")
-            .select("dataset", "run_label", "module", F.coalesce("n_hist_rows", F.lit(0)).cast("bigint").alias("n_hist_rows"),
-                    F.coalesce("n_cutflow_rows", F.lit(0)).cast("bigint").alias("n_cutflow_rows")))
+def save_results(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """Run the default study for ``dataset`` (for each one if none is named) and save it; one summary row per saved run."""
+    out = run_study(spark, root, Request(dataset_name=None if dataset is None else (dataset,)))
+    rows = lambda table: read_table(spark, out, table).groupBy("run_id").agg(F.count("*").alias(table))
+    runs = read_table(spark, out, "hist_runs").join(rows("saved_hists"), "run_id", "left").join(rows("saved_cutflows"), "run_id", "left")
+    return runs.select("dataset", "run_label", "module", F.coalesce("saved_hists", F.lit(0)).cast("bigint").alias("n_hist_rows"),
+                       F.coalesce("saved_cutflows", F.lit(0)).cast("bigint").alias("n_cutflow_rows"))
 
 
 # ---------------------------------------------------------------- DuckDB restatements

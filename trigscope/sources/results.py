@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir
-from .tables import read_back, read_table
+from .tables import read_table, table_path
 
+AXIS_SCHEMA = "hist string, dim string, axis_name string, bins int, lo double, hi double, transform string"
 CONTENT_KEY = ("run_id", "trigger", "hist", "object", "bin_x", "bin_y")
 
 
@@ -47,24 +49,33 @@ def run_label(moment: _dt.datetime) -> str:
     return moment.astimezone(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-def save_run(spark: SparkSession, hists: DataFrame, cutflow: DataFrame, request_json: str, module: str,
-             started: _dt.datetime, out: str | None = None) -> dict[str, str]:
-    """Write one study's results under its dataset and run label.
+def save_run(spark: SparkSession, hists: DataFrame, cutflow: DataFrame, axis_rows: list[tuple], request_json: str,
+             module: str, started: _dt.datetime, out: str | None = None) -> str:
+    """Save one study's results and return their folder.
 
-    ``hists`` and ``cutflow`` carry a ``dataset`` column.  Histograms and cutflow
-    are written partitioned by dataset and run label; the runs table records the
-    request text with each (dataset, run label).  Returns the three table paths.
+    ``hists`` and ``cutflow`` carry a ``dataset`` column; each dataset becomes a run of its own.  The folder
+    holds ``hist_runs``, ``saved_hists``, ``saved_cutflows`` and ``hist_axes`` in the layout of the input tables,
+    so every job over saved runs works on it.  Contents and cutflows lie under dataset, module and run label.
     """
     out = out or new_output_dir(spark, "results")
     label = run_label(started)
-    paths = {"hists": f"{out}/hists", "cutflow": f"{out}/cutflow", "runs": f"{out}/runs"}
-    tagged_h = hists.withColumn("run_label", F.lit(label))
-    tagged_c = cutflow.withColumn("run_label", F.lit(label))
-    tagged_h.write.partitionBy("dataset", "run_label").parquet(paths["hists"])
-    tagged_c.write.partitionBy("dataset", "run_label").parquet(paths["cutflow"])
-    runs = (read_back(spark, paths["cutflow"]).select("dataset", "run_label").distinct()
-            .select("dataset", "run_label", F.lit(module).alias("module"),
-                    F.lit(started.astimezone(_dt.timezone.utc)).cast("timestamp").alias("started_at"),
-                    F.lit(request_json).alias("request")))
-    runs.write.parquet(paths["runs"])
-    return paths
+    # One number for each dataset, module and save; runs saved elsewhere get other numbers.
+    run_id = F.shiftrightunsigned(F.xxhash64("dataset", F.lit(module), F.lit(label), F.lit(uuid.uuid4().hex)), 1)
+    under = {"of_dataset": F.col("dataset"), "of_module": F.lit(module), "of_run_label": F.lit(label)}
+    for name, rows in (("saved_cutflows", cutflow), ("saved_hists", hists)):
+        placed = rows.withColumns({"run_id": run_id, **under}).drop("dataset")
+        placed.write.partitionBy(*under).parquet(table_path(out, name))
+    runs = cutflow.select("dataset").distinct().select(
+        run_id.alias("run_id"), "dataset", F.lit(label).alias("run_label"),
+        F.lit(started.astimezone(_dt.timezone.utc)).cast("timestamp").alias("started_at"),
+        F.lit(module).alias("module"), F.lit(request_json).alias("request"))
+    runs.write.parquet(table_path(out, "hist_runs"))
+    spark.createDataFrame(axis_rows, AXIS_SCHEMA).coalesce(1).write.parquet(table_path(out, "hist_axes"))
+    return out
+
+
+def saved_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """A table of a saved study with the dataset, module and run label of each row's run."""
+    rows = read_table(spark, out, table).drop("of_dataset", "of_module", "of_run_label")
+    runs = read_table(spark, out, "hist_runs").select("run_id", "dataset", "module", "run_label")
+    return rows.join(runs, "run_id")
