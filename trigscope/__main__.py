@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from .plans import events, files, histograms, monitoring, pairs, saved, scan, selections, studies
+from .plans import events, files, histograms, monitoring, pairs, reruns, saved, scan, selections, studies
 
-MODULES = (histograms, events, selections, pairs, saved, scan, files, studies, monitoring)
+MODULES = (histograms, events, selections, pairs, saved, scan, files, studies, monitoring, reruns)
 
 
 def jobs() -> dict[str, Callable]:

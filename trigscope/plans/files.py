@@ -38,12 +38,30 @@ def _census(spark: SparkSession, root: str) -> DataFrame:
 
 def file_census(spark: SparkSession, root: str) -> DataFrame:
     """Events per listed file with status ok, bad (empty or unreadable) or missing; the ok list is saved."""
-    census = _census(spark, root)
+    return spark.read.parquet(save_census(spark, root) + "/census")
+
+
+def save_census(spark: SparkSession, root: str, checks: DataFrame | None = None) -> str:
+    """Write the census and the list of usable files, which later scans can take; returns their folder.
+
+    With ``checks`` (check_id, path, checked_at, error) a file is usable only if its newest check, if it has
+    any, found no error.
+    """
     out = new_output_dir(spark, "census")
-    census.write.parquet(out + "/census")
-    saved = spark.read.parquet(out + "/census")
-    saved.filter(F.col("status") == "ok").select("dataset", "path").write.parquet(out + "/ok_files")
-    return saved
+    _census(spark, root).write.parquet(out + "/census")
+    ok = spark.read.parquet(out + "/census").filter(F.col("status") == "ok").select("dataset", "path")
+    if checks is not None:
+        newest = checks.groupBy(F.regexp_replace("path", r"^\s+|\s+$", "").alias("path")).agg(
+            F.max(F.struct("checked_at", "check_id", "error")).alias("c"))
+        ok = ok.join(newest.where("c.error is not null"), "path", "left_anti").select("dataset", "path")
+    ok.write.parquet(out + "/ok_files")
+    return out
+
+
+def from_listed_files(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose ``source_file`` is in a saved file list; white space around paths doesn't matter."""
+    names = listed.select(F.regexp_replace("path", r"^\s+|\s+$", "").alias("_path")).distinct()
+    return rows.join(names, F.regexp_replace("source_file", r"^\s+|\s+$", "") == F.col("_path"), "left_semi")
 
 
 def scan_tolerant(spark: SparkSession, root: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import fits as FT
 from ..operators import pullfit as PF
-from ..sources.tables import read_back
+from ..sources.tables import read_back, read_table
 from ..session import new_output_dir
 from ..sources.candidates import candidates as _candidates
 from ..sources.candidates import dataset_triggers
 from .common import scouting
+from .files import from_listed_files, save_census
 from .pairs import emu_pairs
 
 KEY = ["dataset", "trigger", "hyp"]
@@ -66,7 +69,10 @@ def mass_window_join(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates")))
 
 
-def _scan(spark: SparkSession, root: str, grid: FT.Grid | None = None) -> DataFrame:
+def _scan(spark: SparkSession, root: str, grid: FT.Grid | None = None, scanned: DataFrame | None = None) -> DataFrame:
+    """The fits of every window, or those of a saved scan table."""
+    if scanned is not None:
+        return scanned
     grid = grid or FT.crystal_ball_grid()
     return FT.scan(spark, _masses(spark, root), dataset_triggers(spark, root), grid)
 
@@ -111,9 +117,9 @@ def fit_gaussian_signal(spark: SparkSession, root: str) -> DataFrame:
     return _scan(spark, root, FT.gaussian_grid()).select(*SCAN_COLUMNS)
 
 
-def local_significance(spark: SparkSession, root: str) -> DataFrame:
+def local_significance(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
     """q = 2 (nll_b - nll_sb), clamped at 0, and z = sqrt(q) per window."""
-    res = _scan(spark, root)
+    res = _scan(spark, root, scanned=scanned)
     q = F.when(F.col("nll_sb").isNotNull(), F.greatest(F.lit(0.0), F.lit(2.0) * (F.col("nll_b") - F.col("nll_sb"))))
     return res.select(*KEY, q.alias("q"), F.sqrt(q).alias("z"))
 
@@ -122,9 +128,9 @@ def _pull(s, s_err):
     return F.when(s_err.isNotNull() & (s_err != 0), s / F.when(s_err != 0, s_err))
 
 
-def yield_significance(spark: SparkSession, root: str) -> DataFrame:
+def yield_significance(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
     """Signed pull s / s_err of the fitted signal yield per window."""
-    res = _scan(spark, root)
+    res = _scan(spark, root, scanned=scanned)
     return res.select(*KEY, _pull(F.col("s"), F.col("s_err")).alias("pull"))
 
 
@@ -146,15 +152,15 @@ def asimov_with_error(s, b, sigma_b):
     return F.when(v == 0, asimov(s, b)).otherwise(general)
 
 
-def asimov_significance(spark: SparkSession, root: str) -> DataFrame:
+def asimov_significance(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
     """Expected discovery significance per window from the fitted signal and background yields."""
-    res = _scan(spark, root)
+    res = _scan(spark, root, scanned=scanned)
     return res.select(*KEY, asimov(F.col("s"), F.col("b")).alias("z"))
 
 
-def asimov_with_uncertainty(spark: SparkSession, root: str) -> DataFrame:
+def asimov_with_uncertainty(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
     """Expected significance per window with the fitted background error as its uncertainty."""
-    res = _scan(spark, root)
+    res = _scan(spark, root, scanned=scanned)
     return res.select(*KEY, asimov_with_error(F.col("s"), F.col("b"), F.col("b_err")).alias("z"))
 
 
@@ -198,11 +204,11 @@ def fit_goodness(spark: SparkSession, root: str, n_bins: int = 100) -> DataFrame
             .select(*KEY, (F.col("cb") / ndf).alias("chi2_ndf_b"), (F.col("csb") / ndf).alias("chi2_ndf_sb")))
 
 
-def pull_distribution(spark: SparkSession, root: str) -> DataFrame:
+def pull_distribution(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
     """Density of the signal pulls of the scan per dataset and trigger, with a fitted Gaussian.
 
     Each group holds at most one pull per hypothesis (100), so it is fitted in one task."""
-    res = _scan(spark, root)
+    res = _scan(spark, root, scanned=scanned)
     pulls = res.select("dataset", "trigger", _pull(F.col("s"), F.col("s_err")).alias("pull"))
     return pulls.groupBy("dataset", "trigger").applyInPandas(PF.fit_pulls, PF.PULL_SCHEMA)
 
@@ -221,6 +227,55 @@ def emu_scan_from_events(spark: SparkSession, root: str) -> DataFrame:
                        "status")
 
 
+UP_CROSSING = 0.5  # level of u^2 whose up-crossings are counted
+
+
+def upper_tail(z: float) -> float:
+    """Probability of a standard normal above z, precise to the smallest double."""
+    return 0.5 * math.erfc(z / math.sqrt(2.0))
+
+
+def global_significance(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
+    """The strongest excess of each dataset and trigger, and how likely background alone gives one anywhere.
+
+    The local probability is corrected for having searched all masses by the number of times the significance
+    rises through a low level between neighbouring hypotheses.  ``scanned`` is a saved scan table.
+    """
+    res = resonance_scan(spark, root) if scanned is None else scanned
+    u = F.when((F.col("s") > 0) & F.col("z").isNotNull(), F.col("z")).otherwise(0.0)
+    rows = res.select("dataset", "trigger", "hyp", "mass", u.alias("u"))
+    before = F.lag("u").over(Window.partitionBy("dataset", "trigger").orderBy("hyp"))  # one row for each hypothesis
+    up = (F.col("u") * F.col("u") > UP_CROSSING) & (before * before <= UP_CROSSING)
+    best = rows.withColumn("up", up).groupBy("dataset", "trigger").agg(
+        F.max(F.struct("u", (-F.col("hyp")).alias("first"), "mass")).alias("b"), F.count_if("up").cast("int").alias("n_up"))
+    rows = best.select("dataset", "trigger", (-F.col("b.first")).alias("hyp"), F.col("b.mass").alias("mass"), F.col("b.u").alias("z_local"), "n_up")
+    tail = F.udf(upper_tail, "double", useArrow=False)  # on one row for each dataset and trigger
+    rows = rows.withColumn("p_local", tail("z_local"))
+    crossed = F.col("n_up") * F.exp(-(F.col("z_local") * F.col("z_local") - UP_CROSSING) / 2)
+    return rows.select("dataset", "trigger", "hyp", "mass", "z_local", "p_local", "n_up", F.least(F.lit(1.0), F.col("p_local") + crossed).alias("p_global"))
+
+
+def pair_skim_scan_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Resonance scan of all electron-muon pairs next to that of pairs from files that can be read.
+
+    The usable files are listed first, and the second scan takes them from the saved list.  Both scans are
+    fitted together, as groups of their own, and the scan table is written.
+    """
+    usable = spark.read.parquet(save_census(spark, root, read_table(spark, root, "file_checks")) + "/ok_files")
+    out = new_output_dir(spark, "scan_by_file")
+    emu_pairs(scouting(spark, root), more=("source_file",)).write.parquet(out + "/pairs")
+    pairs = spark.read.parquet(out + "/pairs")
+    part = lambda rows, name: rows.withColumn("trigger", F.concat(F.lit(name), "trigger"))
+    both = part(pairs, "all:").unionByName(part(from_listed_files(pairs, usable), "ok:"))
+    present = pairs.select("dataset", "trigger").distinct()
+    cands = both.filter(~F.isnan("e_mu_mass")).select("dataset", "trigger", F.col("e_mu_mass").alias("x"))
+    res = resonance_scan_table(spark, cands, part(present, "all:").unionByName(part(present, "ok:")))
+    res.write.parquet(out + "/scan")
+    res = spark.read.parquet(out + "/scan").withColumns({"part": F.substring_index("trigger", ":", 1), "trigger": F.expr("substring(trigger, locate(':', trigger) + 1)")})
+    of = lambda name, column: F.max(F.when(F.col("part") == name, F.col(column))).alias(f"{column}_{name}")
+    return res.groupBy("dataset", "trigger", "hyp", "mass").agg(*[of(name, c) for name in ("all", "ok") for c in ("n", "s", "nll_b", "nll_sb", "z")])
+
+
 # ---------------------------------------------------------------- DuckDB restatements
 
 _CANDIDATES_SQL = " UNION ALL ".join(

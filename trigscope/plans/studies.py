@@ -50,6 +50,8 @@ def run_study(spark: SparkSession, root: str, req: Request, started: _dt.datetim
     ev = _checked(spark, root, req, extra_paths=extra)
     selections, hists = requested_selections(spark, root, ev, req), _default_hists(ev, req)
     filled = fill(ev, selections, hists, cutflow=True, materialize=True)
+    if filled.cutflow.isEmpty():
+        raise ValueError("no events match the request")
     h = filled.hists.select("dataset", "trigger", "hist", "object", "bin_x", "bin_y",
                             F.col("n").cast("double").alias("sumw"), F.col("n").cast("double").alias("sumw2"))
     out = R.save_run(spark, h, filled.cutflow, axis_rows(hists), req.to_json(), req.module, started)
@@ -63,8 +65,11 @@ def pair_branches(ev: DataFrame, selections: list[tuple[str, Column]], req: Requ
     pairings = [pair for pairs in req.diobject_pairings.values() for pair in pairs]
     if not pairings:
         raise ValueError("save_branches needs diobject_pairings")
-    found = F.concat(*[F.transform(leading_pair(ev, a, b, cuts=req.object_cleaning), lambda p, name=f"{a}_{b}": F.struct(
-        F.lit(name).alias("pairing"), p.alias("pair"))) for a, b in pairings])
+
+    def named(a: str, b: str) -> Column:
+        return F.transform(leading_pair(ev, a, b, cuts=req.object_cleaning), lambda p: F.struct(F.lit(f"{a}_{b}").alias("pairing"), p.alias("pair")))
+
+    found = F.concat(*[named(a, b) for a, b in pairings])
     taken = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in selections]))
     rows = distinct_events(ev.select("dataset", *EVENT_KEY, taken.alias("_taken"), found.alias("_found")))
     rows = rows.select("dataset", *EVENT_KEY, F.explode("_taken").alias("trigger"), "_found")
@@ -336,6 +341,20 @@ STUDY_EFFICIENCY_SQL = hist_1d_sql(_rows_sql(
 STUDY_PURITY_SQL = hist_1d_sql(_rows_sql(
     [row for t in PURITY_TRIGGERS for row in ((t, bit(t)), (f"pure_L1_{t}", f"{bit(t)} AND NOT {_ANY_L1_SQL}"))]),
     weights=True)
+_MERGED_BIN = ("CASE WHEN hist = 'l1_ht' THEN CASE WHEN bin_x < 0 THEN -1 WHEN bin_x >= 200 THEN 40 ELSE bin_x // 5 END "
+               "WHEN hist = 'l1_met' THEN CASE WHEN bin_x < 0 THEN -1 WHEN bin_x >= 100 THEN 50 ELSE bin_x // 2 END ELSE bin_x END")
+SAVED_STUDY_REPORT_SQL = f"""
+WITH c AS (SELECT 'efficiency' AS module, * FROM ({STUDY_EFFICIENCY_SQL}) UNION ALL SELECT 'purity', * FROM ({STUDY_PURITY_SQL})),
+m AS (SELECT module, dataset, trigger AS label, hist, CAST({_MERGED_BIN} AS INTEGER) AS bin_x, sum(sumw) AS c FROM c GROUP BY ALL),
+t AS (SELECT 'efficiency' AS module, t AS trigger, 'L1_ZeroBias' AS whole, 'L1_ZeroBias_' || t AS part FROM (SELECT unnest({list(EFFICIENCY_PROBES)}) AS t)
+      UNION ALL SELECT 'purity', t, t, 'pure_L1_' || t FROM (SELECT unnest({list(PURITY_TRIGGERS)}) AS t)),
+r AS (SELECT m.dataset, m.module, t.trigger, m.hist, m.bin_x, m.c AS n, coalesce(k.c, 0) AS k
+      FROM m JOIN t ON m.module = t.module AND m.label = t.whole
+      LEFT JOIN m k ON k.module = m.module AND k.dataset = m.dataset AND k.label = t.part AND k.hist = m.hist AND k.bin_x = m.bin_x)
+SELECT *, 100 * k / n AS share, least(100 * sqrt(k / n * (1 - k / n) / n), 100 * k / n) AS err_lo,
+       least(100 * sqrt(k / n * (1 - k / n) / n), 100 - 100 * k / n) AS err_hi
+FROM r
+"""
 EMULATED_TRIGGER_STUDY_SQL = hist_1d_sql(_rows_sql([
     ("DST_PFScouting_AXONominal", _emulated_sql("axol1tl_score_v4", "AXONominal", "v4")),
     ("DST_PFScouting_AXOVTight", _emulated_sql("axol1tl_score_v4", "AXOVTight", "v4")),
