@@ -275,14 +275,17 @@ def repeated_windows(blocks: DataFrame, rule: Repeats, match: Matcher) -> DataFr
         group = group.filter(pc.is_valid(group["symbols"]))
         if not len(group):
             return pa.Table.from_batches([done])
-        # Each letter is hashed by itself, so that the bucket's symbols are held but once.
-        sets, owner = [], []
+        # Letters are hashed a few at a time, so that only the bucket's symbols are held, not what is derived from each.
+        sets, letters, held = [], [], 0
         for row in range(len(group)):
-            block, doc_id, start, count, symbols = (group[c][row].as_py() for c in ("block", "doc_id", "start", "count", "symbols"))
-            sets.append(PassageSet.received(rule, np.frombuffer(doc_id, np.int64), np.frombuffer(start, np.int32), np.frombuffer(count, np.int32), np.frombuffer(zstandard.decompress(symbols), rule.kind)))
-            owner.append(np.full(len(sets[-1].start), block))
-        found, block = PassageSet.together(sets), np.concatenate(owner)
-        del sets, owner
+            letters.append([group[c][row].as_py() for c in ("doc_id", "start", "count")] + [zstandard.decompress(group["symbols"][row].as_py())])
+            if row == len(group) - 1 or (held := held + len(letters[-1][3])) > part_bytes:
+                doc_id, start, count, symbols = (np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*letters), (np.int64, np.int32, np.int32, rule.kind)))
+                sets.append(PassageSet.received(rule, doc_id, start, count, symbols))
+                letters, held = [], 0
+        found = PassageSet.together(sets)
+        block = np.repeat(group["block"].to_numpy(), [len(x) // 8 for x in group["doc_id"].to_pylist()])
+        del sets
         first, copies = earliest(found, rule.within_document)
         runs = [(block[copies], found.start[copies], found.count[copies])]
         for part in open_parts(found, first, part_bytes):
