@@ -58,3 +58,7 @@ def test_saved_run_joins_broadcast_the_small_tables(spark, data_root):
     assert "BroadcastHashJoin" in plan
     # the runs table is read pruned to the two columns the join and the module filter need
     assert all(s == "struct<run_id:bigint,module:string>" for s in _read_schemas(plan, "hist_runs"))
+
+
+def test_any_conventional_trigger_is_pushed_to_the_scan(spark, folder):
+    assert "PushedFilters: [Or(" in _plan(selections.select_any_l1(spark, folder))

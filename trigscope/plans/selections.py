@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +67,8 @@ def emulate_cicada_trigger(spark: SparkSession, root: str, path: str = "L1_CICAD
 def select_any_l1(spark: SparkSession, root: str) -> DataFrame:
     """Events with at least one conventional L1 bit set."""
     ev = scouting(spark, root)
-    return _passing(ev, SEL.any_conventional_l1(ev))
+    # A plain OR of the bits reaches the Parquet reader, unlike the array test that studies use.
+    return _passing(ev, reduce(or_, [SEL.stored_bit(ev, b) for b in SEL.conventional_l1_bits(ev)], F.lit(False)))
 
 
 def select_pure(spark: SparkSession, root: str, path: str = "DST_PFScouting_AXONominal") -> DataFrame:
