@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from trigscope.llm import decontamination, html_text, kd_shards, paragraph_sketch, passages, sentencepiece_codec, simhash, substring_dedup, suffix_dedup, token_cache, toxicity
 from trigscope.llm.components import connected_components
+from trigscope.llm.rolling import mixed
 
 SCHEMA = "doc_id long, text string, lang string, source string, ids string"
 
@@ -218,6 +220,46 @@ def test_tiles_never_overlap():
             assert len(covered) == len(set(covered))
 
 
+def tiles_by_brute_force(test, text, minimum):
+    """Marks the longest match of unmarked words, first in the text, then in the test, until none is left."""
+    test, text, found = list(test), list(text), []
+    while True:
+        best = (0, 0, 0)
+        for j in range(len(text)):
+            for i in range(len(test)):
+                n = 0
+                while i + n < len(test) and j + n < len(text) and test[i + n] is not None and test[i + n] == text[j + n]:
+                    n += 1
+                best = max(best, (n, -j, -i))
+        n, j, i = best[0], -best[1], -best[2]
+        if n < minimum:
+            return found
+        found.append((i, j, n))
+        test[i : i + n] = text[j : j + n] = [None] * n
+
+
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_tiles_match_brute_force(letters):
+    rnd = np.random.default_rng(letters)
+    for _ in range(40):
+        test, text = (mixed(rnd.integers(0, letters, rnd.integers(0, 30)).astype(np.uint64)) for _ in range(2))
+        assert decontamination.tiles(test, text, 3) == tiles_by_brute_force(test.tolist(), text.tolist(), 3)
+
+
+def test_tiles_of_one_repeated_word():
+    same = np.ones(20_000, np.uint64)
+    assert decontamination.tiles(same[:800], same) == [(0, 0, 800)]
+
+
+def test_short_items_and_unspaced_scripts(spark):
+    # Invented texts.
+    items = spark.createDataFrame([(1, "Blue iron gate"), (2, "春天的河水慢慢流过古老的石桥和村庄"), (3, "?!"), (4, None)], "item_id long, text string")
+    texts = ["a blue, iron gate stood", "blue gate of iron", "他说:春天的河水慢慢流过古老的石桥和村庄。", "春天的石桥", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.coverage) for r in decontamination.leaked_items(docs, items).collect()} == {(0, 1, 1.0), (2, 2, 1.0)}
+    assert decontamination.leaked_items(docs.limit(0), items).count() == 0
+
+
 def test_clauses_weigh_negation_and_reports():
     grammar = toxicity.Grammar(toxicity.ToxicityModel((("idiot", "i", 3.0),)))
     weight = {t: grammar.weight(t) for t in ("You are an idiot.", "An idiot.", "You are not an idiot.", "He said idiot.", "Nothing here.", "", None)}
@@ -279,6 +321,36 @@ def test_pages_are_laid_out():
     assert html_text.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_cells_keep_their_lines():
+    page = "<table><tr><td><p>a</p><ul><li>b<li>c</ul><td>d<br>e<tr><td><td>x</table>"
+    assert html_text.visible_text(page) == "a    d\n- b  e\n- c\n     x"
+    inner = "<table><td>k<td>v<tr><td>long<td>w</table>"
+    assert html_text.visible_text(f"<table><tr><td>{inner}</table>") == "k     v\nlong  w"
+    assert html_text.visible_text(f"<table><tr><td>{inner}<td>z</table>") == "k v     z\nlong w"
+
+
+def test_pages_of_any_shape_stay_small_and_fast():
+    hidden = "<div>" * 2000 + "<p hidden>" + "<span>" * 1000 + "secret" + "</span>" * 1000 + "</p>seen"
+    assert html_text.visible_text(hidden) == "seen"
+    began = time.process_time()
+    for page in (
+        "<table><tr><td>" + "w " * 20000 + "<td>b" + "<tr><td>a<td>b" * 1000 + "</table>",
+        "<a title=\"x>" * 10001,
+        "<a x=\">\" " * 10000,
+        "<a " * 20000,
+        "<script>" + "</script " * 10000,
+        "<table><tr><td>a<td>" * 3000 + "z<br>" * 3000,
+        "<button><p>" + "<div>" * 10000 + "x",
+    ):
+        assert len(html_text.visible_text(page)) <= 2 * len(page)
+    assert time.process_time() - began < 10
+
+
+def test_quotes_in_tags():
+    assert html_text.visible_text("<a title='1>2'>x</a> <b title=\"it's>y</b> z") == "x y z"
+    assert html_text.visible_text("a < b <i class=don't>c</i>") == "a < b c"
+
+
 def test_clashing_columns_and_empty_tables(spark, docs):
     pages = spark.createDataFrame([(1, "<b>x</b>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {1: "x", 2: ""}
