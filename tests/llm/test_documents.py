@@ -183,12 +183,27 @@ def test_sketches_tell_how_many_pieces_differ(texts):
     values = list(texts.values())
     left, right = paragraph_sketch.pieces(values), paragraph_sketch.pieces(values[1:] + values[:1])
     sets = lambda found: [set(found.digest[found.text == i].tolist()) for i in range(len(values))]
-    assert paragraph_sketch.differing(left, right).tolist() == [len(a ^ b) for a, b in zip(sets(left), sets(right))]
-    assert paragraph_sketch.likeness(left, left).min() == 1
+    for found, expected in zip(paragraph_sketch.differing(left, right), ([a - b for a, b in zip(sets(left), sets(right))], [b - a for a, b in zip(sets(left), sets(right))])):
+        assert sets(found) == expected
+        assert found.count.tolist() == list(map(len, expected))
+    near, lacks, adds = paragraph_sketch.comparison(left, left)
+    assert set(near.to_pylist()) == {1.0} and not any(lacks.to_pylist()) and not any(adds.to_pylist())
     prints = paragraph_sketch.fingerprints(left)
     assert prints[5] == prints[6] != prints[7]
 
 
+def test_versions_tell_which_pieces_changed(spark):
+    # Invented versions of three documents.
+    rows = [(1, "one line\nsecond line", "one line\nanother line\nsecond line", "x"), (2, None, "", "x"), (None, "gone", None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, later string, fingerprint string")
+    found = {r.doc_id: r for r in paragraph_sketch.compare_versions(table, {"later": "later"}).collect()}
+    digest = lambda text: set(paragraph_sketch.pieces([text]).digest.view(np.int64).tolist())
+    assert set(found[1].later_adds) == digest("one line\nanother line\nsecond line") - digest("one line\nsecond line") and not found[1].later_lacks
+    assert found[2].near_later == 1 and found[2].fingerprint == found[2].later_fingerprint
+    assert set(found[None].later_lacks) == digest("gone") and found[None].near_later == 0
+    assert paragraph_sketch.compare_versions(table.limit(0), {"later": "later"}).count() == 0
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts):
     rows = kd_shards.kd_shards(docs, 4).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t in texts.items()}

@@ -22,6 +22,7 @@ from trigscope.llm.rolling import BYTE_VALUES, PrefixHash, mixed
 
 CELLS = 15  # of a stored fingerprint: three tables of five
 PIECE_WORDS = 8
+PLACE_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -62,7 +63,7 @@ def pieces(texts: list[str]) -> Pieces:
 def places(text: np.ndarray, digest: np.ndarray, cells: int) -> list[np.ndarray]:
     """The three cells of each digest, one in each third of its text's table."""
     third = cells // 3
-    return [text * cells + i * third + (digest >> np.uint64(20 * i) & np.uint64(0xFFFFF)).astype(np.int64) % third for i in range(3)]
+    return [text * cells + i * third + (mixed(digest * factor) % np.uint64(third)).astype(np.int64) for i, factor in enumerate(PLACE_FACTORS)]
 
 
 def fill(table: np.ndarray, text: np.ndarray, digest: np.ndarray, sign: np.ndarray | int, cells: int) -> None:
@@ -82,18 +83,19 @@ def fingerprints(found: Pieces) -> list[str]:
     return [base64.b64encode(cells.tobytes()).decode() for cells in each]
 
 
-def differing(a: Pieces, b: Pieces) -> np.ndarray:
-    """How many pieces only one of the two texts has, for each pair, recovered by peeling."""
-    total = np.zeros(len(a.count), np.int64)
-    waiting, cells = np.arange(len(total)), CELLS
+def differing(a: Pieces, b: Pieces) -> tuple[Pieces, Pieces]:
+    """The pieces that only the first text of each pair has, and those that only the second has, recovered by peeling."""
+    pairs = len(a.count)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    waiting, cells = np.arange(pairs), CELLS
     while len(waiting):
-        number = np.full(len(total), -1)
+        number = np.full(pairs, -1)
         number[waiting] = np.arange(len(waiting))
         table = np.zeros((3, len(waiting) * cells), np.uint64)
         for side, sign in ((a, 1), (b, -1)):
             own = number[side.text] >= 0
             fill(table, number[side.text[own]], side.digest[own], sign, cells)
-        recovered = np.zeros(len(waiting), np.int64)
+        peeled = found[:1]
         while True:
             count, key, check = table
             sign = count.astype(np.int64)
@@ -106,35 +108,45 @@ def differing(a: Pieces, b: Pieces) -> np.ndarray:
             text, sign = single // cells, sign[single]
             _, once = np.unique(np.stack([text.astype(np.uint64), digest]), axis=1, return_index=True)
             fill(table, text[once], digest[once], -sign[once], cells)
-            np.add.at(recovered, text[once], 1)
+            peeled.append((text[once], digest[once], sign[once]))
         solved = ~table.reshape(3, len(waiting), cells).any(axis=(0, 2))
-        total[waiting[solved]] = recovered[solved]
+        text, digest, sign = map(np.concatenate, zip(*peeled))
+        done = solved[text]
+        found.append((waiting[text[done]], digest[done], sign[done]))
         waiting, cells = waiting[~solved], cells * 2
-    return total
+    text, digest, sign = map(np.concatenate, zip(*found))
+    order = np.lexsort((digest, text))
+    text, digest, sign = text[order], digest[order], sign[order]
+    return tuple(Pieces(text[sign == s], digest[sign == s], np.bincount(text[sign == s], minlength=pairs)) for s in (1, -1))
 
 
-def likeness(a: Pieces, b: Pieces) -> np.ndarray:
-    """Share of pieces that two texts have in common, 0 to 1; two texts without pieces are alike."""
-    both = a.count + b.count
-    return np.where(both == 0, 1.0, 1 - differing(a, b) / np.maximum(both, 1))
+def comparison(a: Pieces, b: Pieces) -> list[pa.Array]:
+    """Share of pieces that two texts have in common (1 if neither has any), and the digests that only one has."""
+    both, only = a.count + b.count, differing(a, b)
+    near = np.where(both == 0, 1.0, 1 - (only[0].count + only[1].count) / np.maximum(both, 1))
+    return [pa.array(near), *(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(o.count)]).astype(np.int32), o.digest.view(np.int64)) for o in only)]
 
 
 def compare_versions(docs: DataFrame, versions: dict[str, str], text: str = "text") -> DataFrame:
     """Fingerprints of ``text`` and of other versions of it in the same row, and how alike they are.
 
     ``versions`` maps columns with another text to a name; for each the result has
-    ``<name>_fingerprint`` and ``near_<name>``.  The columns with texts are dropped, all others
-    kept; a column with a clashing name is replaced.  Null texts count as empty.
+    ``<name>_fingerprint``, ``near_<name>`` (0 to 1), and the digests of the pieces that differ: ``<name>_lacks`` holds
+    those that only ``text`` has and ``<name>_adds`` those that only the other version has.  The columns with texts are
+    dropped, all others kept; a column with a clashing name is replaced.  Null texts count as empty.
     """
-    added = ["fingerprint", *(f"{n}_fingerprint" for n in versions.values()), *(f"near_{n}" for n in versions.values())]
+    names = list(versions.values())
+    added = {"fingerprint": "string"} | {f"{n}_fingerprint": "string" for n in names}
+    for n in names:
+        added |= {f"near_{n}": "double", f"{n}_lacks": "array<bigint>", f"{n}_adds": "array<bigint>"}
     kept = [f for f in docs.schema if f.name not in {text, *versions, *added}]
 
     def run(batches):
         for piece in by_bytes(batches, text, 1 << 20):
             read = lambda column: pieces([t or "" for t in piece.column(column).to_pylist()])
             own, others = read(text), [read(column) for column in versions]
-            values = [*map(fingerprints, (own, *others)), *(likeness(own, other) for other in others)]
+            values = [*map(fingerprints, (own, *others)), *(column for other in others for column in comparison(own, other))]
             yield pa.RecordBatch.from_arrays([*(piece.column(f.name) for f in kept), *map(pa.array, values)], names=[*(f.name for f in kept), *added])
 
-    ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{a} {'double' if a.startswith('near_') else 'string'}" for a in added]
+    ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{name}` {kind}" for name, kind in added.items()]
     return docs.select(*(f.name for f in kept), text, *versions).mapInArrow(run, ", ".join(ddl))
