@@ -60,5 +60,10 @@ def test_saved_run_joins_broadcast_the_small_tables(spark, data_root):
     assert all(s == "struct<run_id:bigint,module:string>" for s in _read_schemas(plan, "hist_runs"))
 
 
+def test_emulated_triggers_push_their_working_points(spark, folder):
+    assert "GreaterThan(axol1tl_score_v4," in _plan(selections.emulate_axo_trigger(spark, folder))
+    assert "GreaterThan(CICADA2024_CICADAScore," in _plan(selections.emulate_cicada_trigger(spark, folder))
+
+
 def test_any_conventional_trigger_is_pushed_to_the_scan(spark, folder):
     assert "PushedFilters: [Or(" in _plan(selections.select_any_l1(spark, folder))

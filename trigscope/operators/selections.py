@@ -101,6 +101,9 @@ def seed_of(path: str, detector: str) -> str:
 
 
 def score_above(score: Column, cut: float) -> Column:
-    """Strictly above a working point; null and NaN scores fail (NaN > x is true in Spark)."""
+    """Strictly above a working point; null and NaN scores fail (NaN > x is true in Spark).
+
+    Never null, and a plain conjunction, so that a filter's comparison reaches the Parquet reader.
+    """
     s = score.cast("double")
-    return F.coalesce(~F.isnan(s) & (s > F.lit(float(cut))), F.lit(False))
+    return s.isNotNull() & ~F.isnan(s) & (s > F.lit(float(cut)))

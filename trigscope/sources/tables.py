@@ -16,9 +16,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_schemas: dict[tuple[str, str], StructType] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table; files with different columns are combined by column name."""
-    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
+    """One input table; files with different columns are combined by column name.
+
+    The combined columns are found once for each table and application, since that takes a look into
+    every file; columns that files added later bring along are not seen until the next application.
+    """
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _schemas:
+        _schemas[key] = spark.read.option("mergeSchema", "true").parquet(path).schema
+    return spark.read.schema(_schemas[key]).parquet(path)
 
 
 def distinct_events(df: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
