@@ -39,6 +39,27 @@ def test_manifest_paths_lose_all_white_space_and_empty_lists_stay(spark, tmp_pat
     assert {r.dataset: r.n_listed for r in files.scan_tolerant(spark, str(tmp_path)).collect()} == {"full": 1, "empty": 0}
 
 
+def test_damaged_parts_are_skipped_and_reported(spark, tmp_path):
+    # Invented events; one part is cut short and another holds no Parquet at all.
+    body = json.dumps({"d": {"files": ["/s/a.root", "/s/b.root", "/s/c.root"]}})
+    spark.createDataFrame([("m", body)], "manifest_name string, body string").write.parquet(str(tmp_path / "manifests.parquet"))
+    spark.createDataFrame([(f"/s/{f}.root", 9) for f in "abc"], "path string, size_bytes long").write.parquet(str(tmp_path / "file_listing.parquet"))
+    schema = "source_file string, run long, luminosityBlock long, event long"
+    spark.createDataFrame([("/s/a.root", 1, 1, i) for i in (1, 2, 2)], schema).coalesce(1).write.parquet(str(tmp_path / "l1nano_events.parquet"))
+    events = tmp_path / "scouting_events.parquet"
+    for name, first in (("a", 3), ("b", 5)):
+        spark.createDataFrame([(f"/s/{name}.root", 1, 1, first)], schema).coalesce(1).write.mode("append").parquet(str(events))
+    (cut,) = [p for p in events.glob("part-*") if b"/s/b.root" in p.read_bytes()]
+    cut.write_bytes(cut.read_bytes()[:-20])
+    (events / "part-junk.parquet").write_bytes(b"not a table")
+    for crc in events.glob(".*.crc"):
+        crc.unlink()
+    (row,) = files.scan_tolerant(spark, str(tmp_path)).collect()
+    assert (row.n_listed, row.n_read, row.n_skipped, row.n_events) == (3, 1, 2, 3)
+    damaged = spark.read.parquet(files.save_tolerant_scan(spark, str(tmp_path)) + "/damaged_parts")
+    assert {os.path.basename(r.path) for r in damaged.collect()} == {cut.name, "part-junk.parquet"}
+
+
 def test_short_paths_have_no_dataset(spark):
     listing = spark.createDataFrame([("x.root",), ("/set/run/a.root",)], "path string")
     assert [(r.dataset, r.path) for r in manifest_from_listing(listing).collect()] == [("set", "/set/run/a.root")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 from ..sources import manifests as M
-from ..sources.tables import EVENT_KEY, read_back, read_table
+from ..sources.tables import EVENT_KEY, L1NANO, SCOUTING, read_back, read_damaged, read_table, table_parts
 from .common import l1nano, scouting
 
 
@@ -24,10 +24,13 @@ def manifest_build(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, out).select("dataset", "file_pos", "path", "object_path")
 
 
-def _census(spark: SparkSession, root: str) -> DataFrame:
+def _census(spark: SparkSession, root: str, file_events: DataFrame | None = None) -> DataFrame:
+    """Every listed file with its events and status; ``file_events`` takes the place of reading the event tables."""
+    if file_events is None:
+        file_events = M.file_events([scouting(spark, root), l1nano(spark, root)], EVENT_KEY)
     files = M.manifest_files(read_table(spark, root, "manifests")).select("dataset", "path").distinct()
     listing = read_table(spark, root, "file_listing").select("path", "size_bytes")
-    counts = M.events_per_file([scouting(spark, root), l1nano(spark, root)], EVENT_KEY)
+    counts = M.events_per_file(file_events)
     j = (files.join(listing.withColumn("_listed", F.lit(True)), "path", "left")
          .join(counts.withColumnRenamed("source_file", "path"), "path", "left"))
     n = F.coalesce("n_events", F.lit(0)).cast("bigint")
@@ -67,18 +70,10 @@ def from_listed_files(rows: DataFrame, listed: DataFrame) -> DataFrame:
 def scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset: listed files, files read, files skipped and distinct events read; skips never fail.
 
-    The run writes three tables in a fresh folder: ``files`` (the census), ``events``
-    (the distinct events read from usable files) and ``skipped`` (one row per missing
-    or unreadable file with its status); the summary is computed from what was written.
+    The summary is computed from the tables that :func:`save_tolerant_scan` writes.
     """
-    out = new_output_dir(spark, "tolerant_scan")
-    _census(spark, root).write.parquet(out + "/files")
+    out = save_tolerant_scan(spark, root)
     census = spark.read.parquet(out + "/files")
-    ok = census.filter(F.col("status") == "ok").select("dataset", F.col("path").alias("source_file"))
-    ev = (scouting(spark, root).select("source_file", *EVENT_KEY)
-          .unionByName(l1nano(spark, root).select("source_file", *EVENT_KEY)))
-    ev.join(ok, "source_file").select("dataset", *EVENT_KEY).distinct().write.parquet(out + "/events")
-    census.filter(F.col("status") != "ok").select("dataset", "path", "status").write.parquet(out + "/skipped")
     report = census.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_listed"), F.count_if(F.col("status") == "ok").alias("n_read"))
     n_ev = spark.read.parquet(out + "/events").groupBy("dataset").agg(F.count(F.lit(1)).alias("n_events"))
@@ -90,6 +85,27 @@ def scan_tolerant(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"))
 
 
+def save_tolerant_scan(spark: SparkSession, root: str) -> str:
+    """Read what can be read of the event tables, each once, and write it to a fresh folder, which is returned.
+
+    It holds ``files`` (the census), ``events`` (the distinct events of usable files), ``skipped`` (missing and
+    unreadable listed files with their status) and ``damaged_parts`` (Parquet parts of the event tables that gave no
+    row, with their size).  What a part gives before its damaged spot is kept.
+    """
+    out = new_output_dir(spark, "tolerant_scan")
+    tables = [read_damaged(spark, root, name).select("source_file", *EVENT_KEY, "part") for name in (SCOUTING, L1NANO)]
+    tables[0].unionByName(tables[1]).distinct().write.parquet(out + "/read")
+    read = spark.read.parquet(out + "/read")
+    parts = table_parts(spark, root, SCOUTING).unionByName(table_parts(spark, root, L1NANO))
+    parts.join(read.select("part").distinct(), "part", "left_anti").select("path", "size_bytes").write.parquet(out + "/damaged_parts")
+    _census(spark, root, M.file_events([read], EVENT_KEY)).write.parquet(out + "/files")
+    census = spark.read.parquet(out + "/files")
+    ok = census.filter(F.col("status") == "ok").select("dataset", F.col("path").alias("source_file"))
+    read.join(ok, "source_file").select("dataset", *EVENT_KEY).distinct().write.parquet(out + "/events")
+    census.filter(F.col("status") != "ok").select("dataset", "path", "status").write.parquet(out + "/skipped")
+    return out
+
+
 def scan_tolerant_report(spark: SparkSession, root: str) -> DataFrame:
     """The per-file skip report that accompanies :func:`scan_tolerant`."""
     return _census(spark, root).filter(F.col("status") != "ok").select("dataset", "path", "status")

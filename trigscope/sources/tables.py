@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # An event is named by these three columns; rows equal in them are copies.
@@ -32,6 +33,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(_schemas[key]).parquet(path)
 
 
+def read_damaged(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One input table without what can't be read of its Parquet parts; ``part`` is the hash of each row's part."""
+    found = spark.read.option("ignoreCorruptFiles", "true").option("mergeSchema", "true").parquet(table_path(root, name))
+    return found.withColumn("part", F.xxhash64("_metadata.file_path"))
+
+
+def table_parts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``part`` (as above), ``path`` and ``size_bytes`` of every part of a table, found without opening them."""
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+    return parts.select(F.xxhash64("_metadata.file_path").alias("part"), "path", F.col("length").alias("size_bytes"))
+
+
 def distinct_events(df: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
     """One row per event key.
 
