@@ -3,6 +3,9 @@
 Toxic documents go, one document of each near-duplicate group stays, byte strings that
 an earlier document holds are cut out, documents with leaked benchmark items go, and the
 rest is encoded for training.
+
+Every stage keeps documents with null or empty texts (as toxic, repeated or leaked they can't count, but of several
+only one stays as near copies) and documents without a doc_id, and returns an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigscope.llm.batches import read_documents, written
-from trigscope.llm.decontamination import leaked_items
+from trigscope.llm.decontamination import TILE_WORDS, leaked_items
 from trigscope.llm.sentencepiece_codec import encode_and_decode
 from trigscope.llm.simhash import MAX_BITS, SHINGLE_WORDS, similar_documents
 from trigscope.llm.suffix_dedup import remove_repeated_bytes
@@ -44,8 +47,12 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = written(leaked_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "benchmark-leaks")
+    """Documents that hold no benchmark item.
+
+    A match shorter than ``TILE_WORDS`` words, as items like a single word give, is no reason to drop a document.
+    """
+    found = leaked_items(docs, read_table(spark, sf_dir, "benchmark")).where(F.col("longest") >= TILE_WORDS)
+    leaks = written(found.select("doc_id").distinct(), "benchmark-leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
