@@ -33,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):

@@ -14,6 +14,7 @@ JOBS = {
     "score_working_points": (monitoring.score_working_points, monitoring.SCORE_WORKING_POINTS_SQL),
     "emulation_check": (monitoring.emulation_check, monitoring.EMULATION_CHECK_SQL),
     "trigger_stability": (monitoring.trigger_stability, monitoring.TRIGGER_STABILITY_SQL),
+    "trigger_overlap": (monitoring.trigger_overlap, monitoring.TRIGGER_OVERLAP_SQL),
     "saved_run_drift": (monitoring.saved_run_drift, monitoring.SAVED_RUN_DRIFT_SQL),
 }
 
@@ -57,3 +58,13 @@ def test_proportional_contents_do_not_drift(spark, tmp_path):
     found = {r.run_id: (r.previous_run_id, r.chi2, r.ndf) for r in monitoring.saved_run_drift(spark, str(tmp_path)).collect()}
     assert found.pop(1) == (0, 0.0, 2) and found.pop(3) == (2, None, None)
     assert found[2][0] == 1 and found[2][1] == pytest.approx((2 * 9 - 63 * 2) ** 2 / (2 * 63 * 11) + (2 * 21) ** 2 / (2 * 63 * 21) + (2 * 33) ** 2 / (2 * 63 * 33))
+
+
+def test_a_trigger_missing_from_the_menu_is_no_refusal(spark, tmp_path):
+    # Invented events: b is missing from the menu of two events that a took; c never fires together with a.
+    rows = [(1, 1, i, "d", a, b, c) for i, (a, b, c) in enumerate([(True, True, False), (True, None, False), (True, None, False), (True, False, False), (False, True, True)])]
+    schema = "run int, luminosityBlock int, event long, dataset string, L1_a boolean, L1_b boolean, L1_c boolean"
+    spark.createDataFrame(rows + rows[:1], schema).write.parquet(str(tmp_path / "scouting_events.parquet"))
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "l1nano_events.parquet"))
+    found = {(r.trigger[-1] + r.other[-1]): (r.n, r.n_both, r.share) for r in monitoring.trigger_overlap(spark, str(tmp_path)).collect()}
+    assert found == {"ab": (2, 1, 50.0), "ac": (4, 0, 0.0), "ba": (2, 1, 50.0), "bc": (2, 1, 50.0), "ca": (1, 0, 0.0), "cb": (1, 1, 100.0)}
