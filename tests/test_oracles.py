@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_frame
-from trigscope.plans import events, files, histograms, pairs, saved, scan, selections, studies
+from trigscope.plans import events, files, histograms, pairs, saved, scan, selections, store, studies
 
 EVENT_CASES = [
     ("l1jet_ht_by_trigger", histograms.l1jet_ht_by_trigger, histograms.L1JET_HT_BY_TRIGGER_SQL),
@@ -68,6 +68,8 @@ EVENT_CASES = [
     ("write_pair_skims", pairs.write_pair_skims, pairs.WRITE_PAIR_SKIMS_SQL),
     ("study_default", studies.study_default, studies.STUDY_DEFAULT_SQL),
     ("study_efficiency", studies.study_efficiency, studies.STUDY_EFFICIENCY_SQL),
+    ("study_pileup", studies.study_pileup, studies.STUDY_PILEUP_SQL),
+    ("build_event_store", store.build_event_store, store.BUILD_EVENT_STORE_SQL),
     ("study_purity", studies.study_purity, studies.STUDY_PURITY_SQL),
     ("emulated_trigger_study", studies.emulated_trigger_study, studies.EMULATED_TRIGGER_STUDY_SQL),
     ("l1nano_score_study", studies.l1nano_score_study, studies.L1NANO_SCORE_STUDY_SQL),

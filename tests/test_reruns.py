@@ -104,3 +104,14 @@ def test_every_saved_histogram_name_can_be_rerun(spark, folder):
     by_object = reruns.fill(online, [("t", reruns.SEL.stored_bit(online, "DST_PFScouting_ZeroBias"))], reruns.named_hists(online, "object_pt", axes["object_pt"])).hists
     wanted = histograms.hist_by_object(spark, folder).where("trigger = 'DST_PFScouting_ZeroBias'")
     assert rows(by_object, "dataset", "object", "bin_x", "n") == rows(wanted, "dataset", "object", "bin_x", "n")
+
+
+def test_the_pileup_study_counts_the_entries_of_the_efficiency_study(spark, folder):
+    out, means = studies.save_pileup_study(spark, folder, Request(module="efficiency", triggers=studies.EFFICIENCY_PROBES))
+    entries = means.groupBy("dataset", "trigger", "hist").agg(F.sum("n").cast("double").alias("n"))
+    saved_entries = studies.study_efficiency(spark, folder).groupBy("dataset", "trigger", "hist").agg(F.sum("sumw").alias("n"))
+    assert entries.join(saved_entries.withColumnRenamed("n", "m"), ["dataset", "trigger", "hist"], "full").where("not n <=> m and hist not like 'axo%'").count() == 0
+    taken = spark.read.parquet(out + "/events").where("trigger = 'L1_ZeroBias'").agg(F.sum("n_events")).first()[0]
+    assert taken == duckdb_frame(folder, "SELECT count(DISTINCT (run, luminosityBlock, event)) FROM scouting_events WHERE L1_ZeroBias").rows[0][0]
+    with pytest.raises(ValueError, match="L1_Missing"):
+        studies.save_pileup_study(spark, folder, Request(module="efficiency", triggers=("L1_Missing",)))

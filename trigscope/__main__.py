@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from .plans import anomalies, events, files, histograms, monitoring, pairs, reruns, saved, scan, selections, studies
+from .plans import anomalies, events, files, histograms, monitoring, pairs, reruns, saved, scan, selections, store, studies
 
-MODULES = (histograms, events, selections, pairs, saved, scan, files, studies, monitoring, reruns, anomalies)
+MODULES = (histograms, events, selections, pairs, saved, scan, files, studies, monitoring, reruns, anomalies, store)
 
 
 def jobs() -> dict[str, Callable]:

@@ -194,9 +194,10 @@ def _object_fills(coll: str) -> str:
                 FROM ev LEFT JOIN {coll}_kept k USING (run, luminosityBlock, event) GROUP BY ALL)"""
 
 
-def hist_1d_sql(selection_rows: str = _TRIGGER_ROWS, weights: bool = False) -> str:
+def hist_1d_sql(selection_rows: str = _TRIGGER_ROWS, weights: bool = False, entry=bin_sql, select: str | None = None) -> str:
     """The default fifteen 1D histograms under the selections of ``selection_rows``
-    (dataset, trigger, run, luminosityBlock, event over ``ev``); ``weights`` gives sumw, sumw2."""
+    (dataset, trigger, run, luminosityBlock, event over ``ev``); ``weights`` gives sumw, sumw2.
+    ``entry`` turns a value into what is counted, and ``select`` takes the place of the counting."""
     parts = [f"""
 l1_obj AS (SELECT run, luminosityBlock, event, unnest(L1Jet_pt) AS pt, unnest(L1Jet_bx) AS bx FROM ev
            UNION ALL SELECT run, luminosityBlock, event, unnest(L1EG_pt), unnest(L1EG_bx) FROM ev
@@ -208,25 +209,25 @@ etsum AS (SELECT run, luminosityBlock, event, unnest(L1EtSum_pt) AS pt, unnest(L
                  unnest(L1EtSum_bx) AS bx FROM ev)"""]
     parts += [_object_fills("L1Jet"), _object_fills("L1EG")]
     fills = [
-        f"SELECT run, luminosityBlock, event, 'axo_score_v4' AS hist, {bin_sql('axol1tl_score_v4', 1000, 0.0, 4000.0)} AS b FROM ev WHERE axol1tl_score_v4 IS NOT NULL",
-        f"SELECT run, luminosityBlock, event, 'l1_ht', {bin_sql('pt', 200, 0.0, 4000.0)} FROM etsum WHERE bx = 0 AND typ = 1",
-        f"SELECT run, luminosityBlock, event, 'l1_met', {bin_sql('pt', 100, 0.0, 1000.0)} FROM etsum WHERE bx = 0 AND typ = 2",
-        f"SELECT run, luminosityBlock, event, 'l1_mult', {bin_sql('mult', 200, 0.0, 201.0)} FROM l1_sums",
-        f"SELECT run, luminosityBlock, event, 'l1_pt', {bin_sql('pt', 500, 0.0, 5000.0)} FROM l1_sums",
+        f"SELECT run, luminosityBlock, event, 'axo_score_v4' AS hist, {entry('axol1tl_score_v4', 1000, 0.0, 4000.0)} AS b FROM ev WHERE axol1tl_score_v4 IS NOT NULL",
+        f"SELECT run, luminosityBlock, event, 'l1_ht', {entry('pt', 200, 0.0, 4000.0)} FROM etsum WHERE bx = 0 AND typ = 1",
+        f"SELECT run, luminosityBlock, event, 'l1_met', {entry('pt', 100, 0.0, 1000.0)} FROM etsum WHERE bx = 0 AND typ = 2",
+        f"SELECT run, luminosityBlock, event, 'l1_mult', {entry('mult', 200, 0.0, 201.0)} FROM l1_sums",
+        f"SELECT run, luminosityBlock, event, 'l1_pt', {entry('pt', 500, 0.0, 5000.0)} FROM l1_sums",
     ]
     for c in ("L1Jet", "L1EG"):
         fills += [
-            f"SELECT run, luminosityBlock, event, '{c}_ht', {bin_sql('ht', 200, 0.0, 4000.0)} FROM {c}_sums",
-            f"SELECT run, luminosityBlock, event, '{c}_mult', {bin_sql('mult', 200, 0.0, 201.0)} FROM {c}_sums",
-            f"SELECT run, luminosityBlock, event, '{c}_pt', {bin_sql('pt', 500, 0.0, 5000.0)} FROM {c}_kept",
-            f"SELECT run, luminosityBlock, event, '{c}_eta', {bin_sql('eta', 50, -5.0, 5.0)} FROM {c}_kept",
-            f"SELECT run, luminosityBlock, event, '{c}_phi', {bin_sql('phi', 30, -4.0, 4.0)} FROM {c}_kept",
+            f"SELECT run, luminosityBlock, event, '{c}_ht', {entry('ht', 200, 0.0, 4000.0)} FROM {c}_sums",
+            f"SELECT run, luminosityBlock, event, '{c}_mult', {entry('mult', 200, 0.0, 201.0)} FROM {c}_sums",
+            f"SELECT run, luminosityBlock, event, '{c}_pt', {entry('pt', 500, 0.0, 5000.0)} FROM {c}_kept",
+            f"SELECT run, luminosityBlock, event, '{c}_eta', {entry('eta', 50, -5.0, 5.0)} FROM {c}_kept",
+            f"SELECT run, luminosityBlock, event, '{c}_phi', {entry('phi', 30, -4.0, 4.0)} FROM {c}_kept",
         ]
     return (f"WITH ev AS ({DISTINCT_SCOUTING}),\n" + ",\n".join(p.strip() for p in parts)
             + ",\nfills AS (" + "\nUNION ALL ".join(fills) + f"),\nsel AS ({selection_rows})\n"
-            + "SELECT sel.dataset, sel.trigger, fills.hist, fills.b AS bin_x, "
-            + ("CAST(count(*) AS DOUBLE) AS sumw, CAST(count(*) AS DOUBLE) AS sumw2\n" if weights else "count(*) AS n\n")
-            + "FROM sel JOIN fills USING (run, luminosityBlock, event) GROUP BY ALL")
+            + (select or "SELECT sel.dataset, sel.trigger, fills.hist, fills.b AS bin_x, "
+               + ("CAST(count(*) AS DOUBLE) AS sumw, CAST(count(*) AS DOUBLE) AS sumw2\n" if weights else "count(*) AS n\n")
+               + "FROM sel JOIN fills USING (run, luminosityBlock, event) GROUP BY ALL"))
 
 
 HIST_1D_SQL = hist_1d_sql()

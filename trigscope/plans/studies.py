@@ -9,8 +9,10 @@ partitioned by dataset and run label together with the request text.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import objects as O
@@ -21,6 +23,7 @@ from ..operators import observables as V
 from ..operators import selections as SEL
 from ..operators.histograms import Hist, fill, values_of
 from ..operators.pairs import leading_pair, with_pairs
+from ..session import checkpoint_root, new_output_dir
 from ..sources import results as R
 from ..sources.manifests import manifest_files
 from ..sources.tables import EVENT_KEY, distinct_events, read_table, table_path
@@ -31,6 +34,7 @@ from .selections import CONVENTIONAL_L1_SQL, THRESHOLDS, emulated_axo, emulated_
 from .sql_text import DISTINCT_L1NANO, DISTINCT_SCOUTING, KEY, bin_sql, bit, kept_sql, value_sql
 from .common import DEFAULT_TRIGGERS
 
+VERTICES = "nScoutingPrimaryVertex"
 HIST_COLUMNS = ["dataset", "trigger", "hist", "bin_x", "sumw", "sumw2"]
 EFFICIENCY_PROBES = ("DST_PFScouting_AXONominal", "DST_PFScouting_AXOVTight", "DST_PFScouting_ZeroBias",
                      "L1_AXO_Nominal", SEL.ANY_L1)
@@ -239,6 +243,49 @@ def saved_study_report(spark: SparkSession, root: str) -> DataFrame:
     return efficiency.unionByName(purity)
 
 
+def study_pileup(spark: SparkSession, root: str, req: Request | None = None) -> DataFrame:
+    """How the request's 1D observables change with the number of recorded vertices, under the efficiency study's selections."""
+    return save_pileup_study(spark, root, (req or Request(triggers=EFFICIENCY_PROBES)).with_(module="efficiency"))[1]
+
+
+def save_pileup_study(spark: SparkSession, root: str, req: Request, started: _dt.datetime | None = None) -> tuple[str, DataFrame]:
+    """Save the means of every observable by selection and number of vertices; returns the folder and the saved rows.
+
+    ``means`` and ``events`` (events by dataset, selection and vertices) lie under dataset and run label.  Entries are
+    summed for each set of selections that events pass, in one pass, and those few sums are then dealt to the selections.
+    """
+    ev = _checked(spark, root, req, extra_paths=(req.orthogonal_trigger,))
+    if VERTICES not in ev.columns:
+        raise ValueError(f"events lack column(s) ['{VERTICES}']")
+    selections, hists = requested_selections(spark, root, ev, req), hists_1d(ev, req)
+    entries = [F.transform(h.values.array(), lambda v: F.struct(F.lit(i).alias("h"), v.alias("v"))) for i, h in enumerate(hists)]
+    # Each event enters once more under -1, which counts the events themselves.
+    entries.append(F.array(F.struct(F.lit(-1).alias("h"), F.lit(0.0).alias("v"))))
+    passed = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in selections]))
+    taken = ev.where(reduce(or_, [cond for _, cond in selections]))
+    events = distinct_events(taken.select("dataset", *EVENT_KEY, F.col(VERTICES).cast("int").alias("vertices"), passed.alias("_passed"), F.concat(*entries).alias("_entries")))
+    values = events.select("dataset", "vertices", "_passed", F.inline("_entries")).where("v is not null and not isnan(v)")
+    sums = values.groupBy("dataset", "vertices", "_passed", "h").agg(F.count("*").alias("n"), F.avg("v").alias("mean"), (F.var_pop("v") * F.count("*")).alias("squares"))
+    checkpoint_root(spark)
+    sums = sums.checkpoint()
+    # Squared deviations add up once each part's are taken from the common mean.
+    key = ["dataset", "trigger", "h", "vertices"]
+    parts = sums.select("dataset", "vertices", "h", "n", "mean", "squares", F.explode("_passed").alias("trigger"))
+    one = Window.partitionBy(*key)  # one row for each set of selections
+    parts = parts.withColumn("all", F.sum(F.col("n") * F.col("mean")).over(one) / F.sum("n").over(one))
+    deviations = F.sum(F.col("squares") + F.col("n") * F.pow(F.col("mean") - F.col("all"), 2))
+    rows = parts.groupBy(*key).agg(F.sum("n").alias("n"), F.first("all").alias("mean"), deviations.alias("d")).select(
+        *key, "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("d") / (F.col("n") - 1) / F.col("n"))).alias("err"))
+    out, label = new_output_dir(spark, "pileup"), F.lit(R.run_label(started or _dt.datetime.now(_dt.timezone.utc)))
+    names = F.array(*[F.lit(h.name) for h in hists])
+    means = rows.where("h >= 0").select("dataset", "trigger", F.get(names, F.col("h")).alias("hist"), "vertices", "n", "mean", "err")
+    counts = rows.where("h < 0").select("dataset", "trigger", "vertices", F.col("n").alias("n_events"))
+    for name, table in (("events", counts), ("means", means)):
+        table.withColumn("run_label", label).write.partitionBy("dataset", "run_label").parquet(f"{out}/{name}")
+    saved = means.withColumn("run_label", label)
+    return out, spark.read.schema(saved.schema).parquet(f"{out}/means").select(*means.columns)
+
+
 def emulated_trigger_study(spark: SparkSession, root: str) -> DataFrame:
     """The default study with the AXO paths replaced by the v4 score above their working points."""
     return study_default(spark, root, Request(use_axo_emulated_score=True, axo_version_trig="v4"))
@@ -334,10 +381,17 @@ def _emulated_sql(score: str, seed: str, version: str, column: str = "threshold"
 
 
 STUDY_DEFAULT_SQL = hist_1d_sql(_rows_sql([(p, bit(p)) for p in DEFAULT_TRIGGERS]), weights=True)
-STUDY_EFFICIENCY_SQL = hist_1d_sql(_rows_sql(
+_EFFICIENCY_ROWS = _rows_sql(
     [("L1_ZeroBias", bit("L1_ZeroBias"))]
     + [(f"L1_ZeroBias_{t}", f"{bit('L1_ZeroBias')} AND {_ANY_L1_SQL if t == SEL.ANY_L1 else bit(t)}")
-       for t in EFFICIENCY_PROBES]), weights=True)
+       for t in EFFICIENCY_PROBES])
+STUDY_EFFICIENCY_SQL = hist_1d_sql(_EFFICIENCY_ROWS, weights=True)
+STUDY_PILEUP_SQL = hist_1d_sql(_EFFICIENCY_ROWS, entry=lambda x, *axis: value_sql(x), select=f"""
+SELECT sel.dataset, sel.trigger, fills.hist, ev.{VERTICES} AS vertices, count(*) AS n, avg(fills.b) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(fills.b) / sqrt(count(*)) END AS err
+FROM sel JOIN fills USING (run, luminosityBlock, event) JOIN ev USING (run, luminosityBlock, event)
+WHERE NOT isnan(fills.b) GROUP BY ALL
+""")
 STUDY_PURITY_SQL = hist_1d_sql(_rows_sql(
     [row for t in PURITY_TRIGGERS for row in ((t, bit(t)), (f"pure_L1_{t}", f"{bit(t)} AND NOT {_ANY_L1_SQL}"))]),
     weights=True)
