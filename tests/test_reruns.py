@@ -1,5 +1,6 @@
 """Saved studies: read back as curves, run again from their requests, and written with pair observables."""
 
+import datetime
 import glob
 import json
 import os
@@ -115,3 +116,35 @@ def test_the_pileup_study_counts_the_entries_of_the_efficiency_study(spark, fold
     assert taken == duckdb_frame(folder, "SELECT count(DISTINCT (run, luminosityBlock, event)) FROM scouting_events WHERE L1_ZeroBias").rows[0][0]
     with pytest.raises(ValueError, match="L1_Missing"):
         studies.save_pileup_study(spark, folder, Request(module="efficiency", triggers=("L1_Missing",)))
+
+
+def test_a_refresh_adds_the_events_of_new_files_once(spark, folder, tmp_path):
+    """A run over older files, refreshed, equals a run over all of them; the next refresh adds nothing."""
+    names, dataset = ["axo_score_v4", "l1_ht", "L1Jet_pt", "L1EG_mult"], "scout_2024F"
+    every = read_table(spark, folder, "scouting_events").where(F.col("dataset") == dataset)
+    every = every.withColumn("source_file", F.concat("source_file", (F.col("event") % 4).cast("string")))  # as if from four files
+    files = sorted(r.source_file for r in every.select("source_file").distinct().collect())
+    old, new = files[::2], files[1::2]
+    assert old and new
+    (tmp_path / "old").mkdir()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        if os.path.basename(path) not in ("scouting_events.parquet", "hist_runs.parquet", "saved_hists.parquet", "file_listing.parquet"):
+            shutil.copy(path, tmp_path)
+            shutil.copy(path, tmp_path / "old")
+    every.write.parquet(str(tmp_path / "scouting_events.parquet"))
+    every.where(F.col("source_file").isin(old)).write.parquet(str(tmp_path / "old" / "scouting_events.parquet"))
+    started = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
+    before = studies.run_study(spark, str(tmp_path / "old"), Request(), started)
+    request = json.dumps({"dataset_name": dataset, "triggers": list(Request().triggers), "histograms": names})
+    read_table(spark, before, "hist_runs").withColumn("request", F.lit(request)).write.parquet(str(tmp_path / "hist_runs.parquet"))
+    read_table(spark, before, "saved_hists").where(F.col("hist").isin(names)).write.parquet(str(tmp_path / "saved_hists.parquet"))
+    # Made-up times of change: an hour before and after the run.
+    listing = [(f" {f}\n", started + datetime.timedelta(hours=1 if f in new else -1)) for f in files]
+    spark.createDataFrame(listing, "path string, modified_at timestamp").write.parquet(str(tmp_path / "file_listing.parquet"))
+    out, found = reruns.save_refreshed_results(spark, str(tmp_path))
+    whole = studies.R.saved_rows(spark, studies.run_study(spark, str(tmp_path), Request()), "saved_hists").where(F.col("hist").isin(names))
+    columns = ("dataset", "trigger", "hist", "bin_x", "total")
+    assert rows(found, *columns) == rows(whole.withColumnRenamed("sumw", "total"), *columns)
+    assert found.agg(F.sum("added")).first()[0] > 0
+    _, again = reruns.save_refreshed_results(spark, str(tmp_path), out)
+    assert again.where("added <> 0").count() == 0 and rows(again, *columns) == rows(found, *columns)
