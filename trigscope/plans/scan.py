@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import fits as FT
+from ..operators import limits as LM
 from ..operators import pullfit as PF
 from ..sources.tables import read_back, read_table
 from ..session import new_output_dir
@@ -227,6 +228,14 @@ def emu_scan_from_events(spark: SparkSession, root: str) -> DataFrame:
                        "status")
 
 
+def signal_upper_limits(spark: SparkSession, root: str) -> DataFrame:
+    """The largest signal yield each window still allows at 95% confidence, next to the one expected without a signal."""
+    limits = LM.upper_limits(spark, _masses(spark, root), dataset_triggers(spark, root), FT.crystal_ball_grid())
+    out = new_output_dir(spark, "limits")
+    limits.write.partitionBy("dataset", "trigger").parquet(out)
+    return read_back(spark, out).select(*limits.columns)
+
+
 UP_CROSSING = 0.5  # level of u^2 whose up-crossings are counted
 
 
