@@ -327,6 +327,16 @@ def test_the_threshold_does_not_depend_on_the_sample(spark):
         assert grammar.score("strangle") < 0.5 < grammar.score("strangle strangle")
 
 
+@pytest.mark.parametrize("clean", [[0] * 2000 + [9], [0] * 2000 + [100, 300, 700]])
+def test_the_score_finds_toxic_texts_whatever_a_few_clean_ones_hold(clean):
+    # Made-up counts: how often a text holds the invented insult "grumb"; a few clean texts hold it too.
+    toxic = [11 + i % 5 for i in range(400)]
+    stems = (("grumb", "i", 1.0),)
+    line = toxicity.fit_line(np.array(toxic + clean, float), np.array([1.0] * len(toxic) + [0.0] * len(clean)), np.ones(len(toxic + clean)))
+    grammar = toxicity.Grammar(toxicity.ToxicityModel(stems, *line))
+    assert all(grammar.score("grumb " * n) >= 0.5 for n in toxic) and grammar.score("") < 0.5
+
+
 def test_pages_are_laid_out():
     page = """<title>gone</title><h1>Head &amp; tail</h1>one<p>two<br>three<ul><li>a<li>b</ul><ol start=9><li>x<li>y</ol>
     <table><tr><th>Name<th>Qty<tr><td>Apples<td>3</table><p hidden>secret<div style="display:none">gone</div><script>"</p>"</script>end"""

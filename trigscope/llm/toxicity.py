@@ -37,6 +37,8 @@ PRIOR_WEIGHT = 3.0
 # A stem is learned if its log odds (toxic against clean) are likely above LEAST_ODDS. It weighs what they exceed
 # NEUTRAL_ODDS by, so that chance sightings of weak stems in a long text don't add up to an insult.
 LEAST_ODDS, NEUTRAL_ODDS, MOST_WEIGHT = 2.5, 1.5, 6.0
+# Slope and offset of the score's line without labels: a text of weight 4 scores one half.
+PLAIN_LINE = (4 / math.log(5), -4.0)
 
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -66,11 +68,11 @@ START = (0, 0, 0, 0)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Stems with their symbol and weight, and the line that turns a text's weight into a score."""
+    """Stems with their symbol and weight, and the line that turns the logarithm of a text's weight into a score."""
 
     stems: tuple[tuple[str, str, float], ...]
-    slope: float = 1.0
-    offset: float = -4.0
+    slope: float = PLAIN_LINE[0]
+    offset: float = PLAIN_LINE[1]
 
 
 class Grammar:
@@ -124,7 +126,7 @@ class Grammar:
         return sum(w for _, _, w in self.clauses(text or ""))
 
     def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.model.slope * self.weight(text) + self.model.offset))))
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.model.slope * math.log1p(self.weight(text)) + self.model.offset))))
 
 
 _grammars: dict[ToxicityModel, Grammar] = {}
@@ -222,17 +224,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8_000) ->
 
 
 def fit_line(weight: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of one variable by Newton steps, drawn a little towards the plain word list's line.
+    """Logistic regression on the logarithm of the weight, drawn a little towards the plain word list's line.
 
-    Each text counts as often as ``stands_for`` says.
+    Each text counts as often as ``stands_for`` says.  The logarithm keeps a few long clean texts with many chance
+    sightings from tilting the line.  Newton steps are halved until they improve the fit: whole steps can miss the
+    optimum for good where the weight tells the classes apart almost without fault.
     """
-    x = np.stack([weight, np.ones_like(weight)], axis=1)
-    w = np.array([1.0, -4.0])
-    for _ in range(30):
+    x = np.stack([np.log1p(weight), np.ones_like(weight)], axis=1)
+    plain = np.array(PLAIN_LINE)
+
+    def loss(w: np.ndarray) -> float:
+        return stands_for @ (np.logaddexp(0, x @ w) - toxic * (x @ w)) + 5e-3 * np.sum((w - plain) ** 2)
+
+    w = plain
+    for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        gradient = x.T @ (stands_for * (p - toxic)) + 1e-2 * (w - [1.0, -4.0])
+        gradient = x.T @ (stands_for * (p - toxic)) + 1e-2 * (w - plain)
         hessian = (x * (stands_for * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
-        w = w - np.clip(np.linalg.solve(hessian, gradient), -2, 2)
+        step = np.linalg.solve(hessian, gradient)
+        if gradient @ step < 1e-9:
+            break
+        while loss(w - step) > loss(w) - 1e-4 * (gradient @ step) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
     return max(0.05, float(w[0])), float(w[1])
 
 
