@@ -337,6 +337,18 @@ def test_the_score_finds_toxic_texts_whatever_a_few_clean_ones_hold(clean):
     assert all(grammar.score("grumb " * n) >= 0.5 for n in toxic) and grammar.score("") < 0.5
 
 
+@pytest.mark.parametrize("held", [10, 12, 14])
+def test_scores_add_up_to_the_number_of_toxic_texts(held):
+    # Made-up counts: how often a text holds the invented insult "grumb". One clean text holds it too, and each clean text stands for nine.
+    counts = np.array([11 + i % 25 for i in range(400)] + [0] * 400 + [held])
+    toxic = np.arange(len(counts)) < 400
+    stands_for = np.where(toxic, 1.0, 9.0)
+    line = toxicity.fit_line(counts.astype(float), toxic.astype(float), stands_for)
+    grammar = toxicity.Grammar(toxicity.ToxicityModel((("grumb", "i", 1.0),), *line))
+    scores = np.array([grammar.score("grumb " * n) for n in counts])
+    assert stands_for @ scores == pytest.approx(400, abs=1)
+
+
 def test_pages_are_laid_out():
     page = """<title>gone</title><h1>Head &amp; tail</h1>one<p>two<br>three<ul><li>a<li>b</ul><ol start=9><li>x<li>y</ol>
     <table><tr><th>Name<th>Qty<tr><td>Apples<td>3</table><p hidden>secret<div style="display:none">gone</div><script>"</p>"</script>end"""
