build_event_store: shuffle whole events only where a key may come again

Symptom: build_event_store shuffled four times the size of the raw event tables.
Evidence: copies were found by comparing rows as a whole, so every event travelled with all its lists although most come once; 502,000 rows (76 MB of Parquet) wrote and read 309 MB, 285 MB of it for that comparison.
Fix: a look at the keys alone finds the hash classes in which a key comes again, and only rows of those classes are compared. The list sent to every task holds a million classes at most, whatever the size of the tables; with many more repeated events than that, most rows are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1064 -> 1032 s, shuffle 3.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.65 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 621 -> 613 MB; at 6 GB of input CPU 4597 -> 4332 s, shuffle 17.88 -> 2.25 GB, spill 11.84 -> 0.00 GB, read 4.97 -> 9.83 GB, longest task 59 -> 68 s, peak JVM execution memory of a task 973 -> 862 MB; with hot keys, at 1 GB of input CPU 1056 -> 1087 s, shuffle 3.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.65 GB, longest task 29 -> 47 s, peak JVM execution memory of a task 621 -> 613 MB.

@@ -11,12 +11,14 @@ from pyspark.sql import types as T
 
 from ..functions import objects as O
 from ..session import new_output_dir
-from ..sources.tables import read_back
+from ..sources.tables import EVENT_KEY, read_back
 from .common import l1nano, scouting
 from .sql_text import KEY
 
 UNEVEN, NULLS = "lists of one collection differ in length", "a list holds a null"
 SOURCES = {"scouting": scouting, "l1nano": l1nano}
+# Events fall into this many classes by the hash of their key, which bounds the list of classes with repeated events.
+KEY_CLASSES = 1 << 20
 
 
 def collections(df: DataFrame) -> dict[str, list[str]]:
@@ -38,6 +40,23 @@ def fault(df: DataFrame) -> Column:
     return F.when(any_of(uneven), UNEVEN).when(any_of(nulls), NULLS)
 
 
+def without_copies(raw: DataFrame) -> DataFrame:
+    """Every distinct row once; ``n_rows`` tells how often it came.
+
+    Copies are equal in every column, but comparing whole rows shuffles whole events, and most come once.  A look at
+    the keys alone finds the classes in which a key comes again, and only rows of those classes are compared.  The
+    classes are few enough to send to every task at any table size.  Where repeated events outnumber them, most rows are compared.
+    """
+    key = F.xxhash64(*EVENT_KEY)
+    class_of = lambda k: F.pmod(k, F.lit(KEY_CLASSES))
+    repeated = raw.groupBy(key.alias("_key")).agg(F.count("*").alias("n")).where("n > 1").select(class_of(F.col("_key")).alias("_class")).distinct()
+    classed = raw.withColumn("_class", class_of(key))
+    single = classed.join(F.broadcast(repeated), "_class", "left_anti").select(*raw.columns, F.lit(1).cast("bigint").alias("n_rows"))
+    # Copies collapse within each task before the shuffle.
+    compared = classed.join(F.broadcast(repeated), "_class", "left_semi").groupBy(*raw.columns).agg(F.count("*").alias("n_rows"))
+    return single.unionByName(compared)
+
+
 def save_event_store(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     """Write every event of both tables once; returns the folder and an account of all raw rows by run.
 
@@ -47,8 +66,7 @@ def save_event_store(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     out, accounts = new_output_dir(spark, "event_store"), []
     for source, read in SOURCES.items():
         raw = read(spark, root)
-        # Copies are equal in every column, and collapse within each task before the shuffle.
-        events = raw.groupBy(*raw.columns).agg(F.count("*").alias("n_rows")).withColumn("fault", fault(raw))
+        events = without_copies(raw).withColumn("fault", fault(raw))
         events = events.withColumn("faulty", F.col("fault").isNotNull())
         events.write.partitionBy("faulty", "dataset").parquet(f"{out}/{source}")
         back = spark.read.schema(events.schema).parquet(f"{out}/{source}")
