@@ -48,3 +48,9 @@ def test_only_rows_whose_key_may_come_again_are_shuffled_whole(spark):
     once, _, again = plan.partition("HashAggregate(keys=[run")
     assert "LeftAnti" in once and "LeftSemi" in again
     assert "Exchange hashpartitioning(run" not in once and again.count("Exchange hashpartitioning(run") == 1
+
+
+def test_the_account_shuffles_blocks_places_and_runs_once_each(spark):
+    events = spark.createDataFrame([], "dataset string, run int, luminosityBlock int, n_rows long, faulty boolean")
+    plan = store.account(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3

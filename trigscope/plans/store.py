build_event_store: form ranges of luminosity blocks without a shuffle of their own

Symptom: the account of the event store shuffled its luminosity blocks four times.
Evidence: blocks were dealt by run and stored flag to be numbered, then dealt anew by run and range; the second shuffle served only that grouping, and 502,000 rows (76 MB of Parquet) moved 32 MB in all.
Fix: ranges are grouped by the columns that the numbering has dealt them by, so they form where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1064 -> 1032 s, shuffle 3.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.65 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 621 -> 613 MB; at 6 GB of input CPU 4597 -> 4332 s, shuffle 17.88 -> 2.25 GB, spill 11.84 -> 0.00 GB, read 4.97 -> 9.83 GB, longest task 59 -> 68 s, peak JVM execution memory of a task 973 -> 862 MB; with hot keys, at 1 GB of input CPU 1056 -> 1087 s, shuffle 3.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.65 GB, longest task 29 -> 47 s, peak JVM execution memory of a task 621 -> 613 MB.

@@ -89,12 +89,14 @@ def quarantined_events(spark: SparkSession, out: str, source: str) -> DataFrame:
 
 def account(events: DataFrame) -> DataFrame:
     """Rows, copies, faulty and stored events by dataset and run, and the luminosity blocks that are stored."""
-    stored = F.col("n_stored") > 0
     blocks = events.groupBy("dataset", "run", "luminosityBlock").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_events"), F.count_if(~F.col("faulty")).alias("n_stored"))
+    # Ranges are grouped by the columns that their places are dealt by, so they form without another shuffle.
+    run = ("dataset", "run", "_stored")
     # Among consecutive numbers, the number less its place in order stays the same.
-    place = F.row_number().over(Window.partitionBy("dataset", "run", stored).orderBy("luminosityBlock"))
-    ranges = blocks.withColumn("_range", F.when(stored, F.col("luminosityBlock") - place)).groupBy("dataset", "run", "_range").agg(
+    place = F.row_number().over(Window.partitionBy(*run).orderBy("luminosityBlock"))
+    placed = blocks.withColumn("_stored", F.col("n_stored") > 0).withColumn("_range", F.when(F.col("_stored"), F.col("luminosityBlock") - place))
+    ranges = placed.groupBy(*run, "_range").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_events").alias("n_events"), F.sum("n_stored").alias("n_stored"),
         F.when(F.col("_range").isNotNull(), F.struct(F.min("luminosityBlock").alias("first"), F.max("luminosityBlock").alias("last"))).alias("block"))
     n_rows, n_events, n_stored = (F.sum(c) for c in ("n_rows", "n_events", "n_stored"))
