@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from trigscope.operators.histograms import fill
 from trigscope.plans import histograms, saved, selections
+from trigscope.plans.common import DEFAULT_TRIGGERS, scouting, stored_selections
+from trigscope.plans.request import Request, hists_1d
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +70,10 @@ def test_emulated_triggers_push_their_working_points(spark, folder):
 
 def test_any_conventional_trigger_is_pushed_to_the_scan(spark, folder):
     assert "PushedFilters: [Or(" in _plan(selections.select_any_l1(spark, folder))
+
+
+def test_a_study_derives_each_events_fills_once(spark, folder):
+    ev = scouting(spark, folder)
+    plan = _plan(fill(ev, stored_selections(ev, DEFAULT_TRIGGERS), hists_1d(ev, Request()), cutflow=True).hists)
+    assert "transform(" in plan
+    assert not [line for line in plan.splitlines() if re.search(r"^\W*(\(\d+\) )?Filter .*transform\(", line)]

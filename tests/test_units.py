@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from trigscope.functions import objects as O
 from trigscope.functions.axes import AXES, Axis, circular_bin, log_bin, regular_bin, variable_bin
 from trigscope.operators import observables as V
-from trigscope.operators.histograms import Hist, fill, values_of
+from trigscope.operators.histograms import Hist, Values, fill, values_of
 from trigscope.operators.selections import stored_bit
 
 NAN = float("nan")
@@ -96,6 +96,17 @@ def test_fill_counts_copies_once_and_null_bits_as_false(jets):
                     ("e", "start"): 1, ("e", "DST_A"): 0, ("e", "DST_B"): 0}
 
 
+def test_events_without_entries_fill_nothing_and_still_count(spark):
+    rows = [("a", 1, 1, 1, True, None, None), ("a", 1, 1, 2, True, None, []), ("a", 1, 1, 3, True, None, [None]),
+            ("a", None, None, None, True, 3.0, [5.0, None]), ("a", None, None, None, True, 3.0, [5.0, None]), ("a", None, None, None, None, 3.0, [5.0])]
+    ev = spark.createDataFrame(rows, "dataset string, run int, luminosityBlock int, event long, DST_A boolean, score double, pts array<double>")
+    hists = [Hist.one_d("score", Axis("x", 10, 0.0, 10.0), values_of(F.col("score"))), Hist.one_d("pt", Axis("x", 10, 0.0, 10.0), Values(objects=F.col("pts")))]
+    sels = [("DST_A", stored_bit(ev, "DST_A"))]
+    for filled in (fill(ev, sels, hists), fill(ev, sels, hists, cutflow=True)):
+        assert sorted((r.hist, r.bin_x, r.n) for r in filled.hists.collect()) == [("pt", 5, 1), ("score", 3, 1)]
+    assert {r.selection: r.n_events for r in filled.cutflow.collect()} == {"start": 5, "DST_A": 4}
+
+
 def test_two_d_repeats_a_scalar_against_each_object(jets):
     h = Hist.two_d("score_pt", Axis("s", 4, 0.0, 16.0), values_of(F.col("axol1tl_score_v4")),
                    Axis("pt", 10, 0.0, 100.0), V.collection_values(jets, "L1Jet", "pt"))

saved_study_report: derive each event's histogram entries once

Symptom: saved_study_report spent most of its CPU time on deriving the histogram entries of its events, for both studies.
Evidence: the plan held the whole derivation twice. explode() adds a filter on the number of entries, and that filter moved below the removal of copies to the scan, where it derived all entries only to count them.
Fix: a fill with a cutflow, as every saved study has, gives each event a counter, so no event is without entries; it now uses explode_outer(), which adds no such filter.
Effect: at 1 GB of input CPU 626 -> 700 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 4000 -> 2351 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 67 -> 40 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1038 -> 671 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 51 -> 27 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -212,7 +212,10 @@ def fill(events: DataFrame, selections: list[tuple[str, Column]], hists: list[Hi
     derived = base.select(*group, *key_cols, passed.alias("_sel"), fills.alias("_fills"))
     if key:
         derived = distinct_events(derived, tuple(key_cols))
-    codes = (derived.select(*group, "_sel", F.explode("_fills").alias("_code")).filter(F.col("_code").isNotNull())
+    # With its counter no event is without fills.  explode() would still add a filter on their number, which moves
+    # down to the scan and derives every fill once more.
+    each = F.explode_outer("_fills") if cutflow else F.explode("_fills")
+    codes = (derived.select(*group, "_sel", each.alias("_code")).filter(F.col("_code").isNotNull())
              .groupBy(*group, "_sel", "_code").agg(F.count(F.lit(1)).alias("n")))
     h, bx, by = unpack(F.col("_code"))
     per_mask = codes.select(*group, "_sel", h.alias("h"), bx.alias("bx"), by.alias("by"), "n")
